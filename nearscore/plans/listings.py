@@ -88,26 +88,29 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     snapshot winning.  A late file never replaces a newer snapshot, and a
     listing missing from later files keeps its last values.  Returns the
     stored table.
+
+    If an earlier run stopped while replacing the table, the table has no
+    success marker; it is then rebuilt from all files of ``rows``, which the
+    order-independent merge rule makes equal to the incremental result.
     """
     files = rows.select(*FILE_KEY).distinct()
-    merged_before = store.exists(MERGED_FILES_LOG)
-    if merged_before:
-        done = store.read(MERGED_FILES_LOG, files.schema)
-        pending_files = files.join(done, list(FILE_KEY), "left_anti")
-        pending = rows.join(pending_files, list(FILE_KEY), "left_semi")
-    else:
-        pending_files, pending = files, rows
-    incoming = typed_listings(pending)
-    if store.exists(CURRENT_TABLE):
+    cols = schemas.CURRENT_LISTINGS.fieldNames()
+    order = ["src_date", "loaded_at"]
+    logged = store.exists(MERGED_FILES_LOG)
+    done = store.read(MERGED_FILES_LOG, files.schema) if logged else None
+    if store.is_complete(CURRENT_TABLE):
+        pending_files = files.join(done, list(FILE_KEY), "left_anti") if logged else files
+        incoming = typed_listings(rows.join(pending_files, list(FILE_KEY), "left_semi")).select(*cols)
         stored = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
-        incoming = incoming.select(*schemas.CURRENT_LISTINGS.fieldNames()).unionByName(stored)
-        # The new version is computed from the old one: materialise it before
-        # the old files are replaced.
-        merged = newest_per_key(incoming, ["listing_id"], ["src_date", "loaded_at"]).checkpoint()
+        # The new version is built from the stored one: materialise it in the
+        # checkpoint folder before the stored files are replaced.
+        merged = newest_per_key(incoming.unionByName(stored), ["listing_id"], order).checkpoint()
     else:
-        merged = newest_per_key(incoming, ["listing_id"], ["src_date", "loaded_at"])
-    pending_files = pending_files.checkpoint() if merged_before else pending_files
-    store.replace(merged.select(*schemas.CURRENT_LISTINGS.fieldNames()), CURRENT_TABLE)
+        pending_files = files
+        merged = newest_per_key(typed_listings(rows).select(*cols), ["listing_id"], order)
+    if logged:
+        pending_files = pending_files.join(done, list(FILE_KEY), "left_anti").checkpoint()
+    store.replace(merged.select(*cols), CURRENT_TABLE)
     store.append(pending_files, MERGED_FILES_LOG)
     return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
 

@@ -90,6 +90,18 @@ class TableStore:
         except AnalysisException:
             return False
 
+    def is_complete(self, name: str) -> bool:
+        """True when the table's last write committed (it left its success marker).
+
+        A whole-table overwrite removes the old files before writing the new
+        ones; a run that stopped in between leaves a table without the marker.
+        """
+        try:
+            self.spark.read.text(self.path(name) + "/_SUCCESS").schema
+            return True
+        except AnalysisException:
+            return False
+
     # -- writing -----------------------------------------------------------
 
     def replace(self, df: DataFrame, name: str) -> None:

@@ -25,15 +25,23 @@ from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 ORDER = ["src_date", "loaded_at"]
 
 
-def upsert_current(store: TableStore, incoming: DataFrame) -> None:
-    """Merge typed listing lines into the stored current-listings table."""
+def upsert_current(store: TableStore, incoming: DataFrame, history: DataFrame | None = None) -> None:
+    """Merge typed listing lines into the stored current-listings table.
+
+    ``history`` (typed lines of every file seen so far) is used only when an
+    earlier replace of the table stopped part way: the table is then rebuilt
+    from it, which the order-independent merge rule makes equal to the
+    incremental result.
+    """
     cols = schemas.CURRENT_LISTINGS.fieldNames()
     batch = newest_per_key(incoming.select(*cols), ["listing_id"], ORDER)
-    if store.exists(CURRENT_TABLE):
+    if store.is_complete(CURRENT_TABLE):
         stored = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
         # The new version is built from the stored one; materialise it before
         # the stored files are replaced.
         merged = newest_per_key(batch.unionByName(stored), ["listing_id"], ORDER).checkpoint()
+    elif store.exists(CURRENT_TABLE) and history is not None:
+        merged = newest_per_key(batch.unionByName(history.select(*cols)), ["listing_id"], ORDER)
     else:
         merged = batch
     store.replace(merged.select(*cols), CURRENT_TABLE)
@@ -59,7 +67,8 @@ def run_listing_stream(
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(store, typed_listings(batch))
+        history = typed_listings(spark.read.schema(schemas.LISTING_ROWS).parquet(landing_dir))
+        upsert_current(store, typed_listings(batch), history)
 
     query = (
         stream.writeStream.foreachBatch(merge_batch)

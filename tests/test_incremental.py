@@ -89,3 +89,18 @@ def test_request_stream_answers_each_request_once(spark, odd_dir):
     rows.where(F.col("requested_at") >= F.lit("2026-03-25")).repartition(3).write.parquet(landing, mode="append")
     answers = run_request_stream(spark, landing, ranked, store, checkpoint)
     assert_same_rows(answers, odd_dir, reference_sql()["search_request_answers"])
+
+
+def test_snapshot_merge_recovers_from_a_stopped_replace(spark, odd_dir):
+    store = _store(spark)
+    rows = inputs.listing_rows(spark, odd_dir)
+    listing_plans.merge_current_listings(store, rows.where(F.col("src_date") < F.lit("2025-09-01")))
+    # Leave the table as a replace that stopped part way would: no success
+    # marker and only some of its files.
+    table_dir = store.path(listing_plans.CURRENT_TABLE)
+    parts = sorted(f for f in os.listdir(table_dir) if f.startswith("part-"))
+    os.remove(os.path.join(table_dir, "_SUCCESS"))
+    for f in parts[: max(1, len(parts) // 2)]:
+        os.remove(os.path.join(table_dir, f))
+    merged = listing_plans.merge_current_listings(store, rows)
+    assert_same_rows(merged.drop("loaded_at"), odd_dir, reference_sql()["listing_snapshot_merge"])
