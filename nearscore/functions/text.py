@@ -45,12 +45,7 @@ def integer_text_to_int(c: Column) -> Column:
     values outside the 32-bit range give null.
     """
     t = strip_space(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_replace(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), r"^0+", "")
-    magnitude = F.when(digits == "", F.lit(0).cast("bigint")).when(
-        F.length(digits) <= 10, digits.try_cast("bigint")
-    )
-    value = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(
-        t.rlike(INTEGER_TEXT) & value.between(INT_MIN, INT_MAX), value.cast("int")
-    )
+    # Sign and whole digits; the fraction, if any, is dropped (truncation).
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    value = F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.when(t.rlike(INTEGER_TEXT) & value.between(INT_MIN, INT_MAX), value.cast("int"))

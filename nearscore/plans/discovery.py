@@ -80,3 +80,8 @@ def shared_cities_by_data(listing_rows: DataFrame, business_rows: DataFrame) ->
     return listing_counts.join(business_counts, "city", "inner").select(
         "city", F.col("listings").cast("bigint"), F.col("businesses").cast("bigint")
     )
+
+
+def discover_shared_cities(pages: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Cities with full listing files in the catalogue that the business file names."""
+    return shared_cities(catalog_cities(listing_file_links(page_links(pages))), business_cities(businesses))

@@ -15,6 +15,7 @@ from nearscore import schemas
 from nearscore.functions.geo import is_located
 from nearscore.functions.text import decimal_text_to_double, integer_text_to_int
 from nearscore.operators.keyed import newest_per_key
+from nearscore.sources import files
 from nearscore.sources.store import TableStore
 
 LISTINGS_TABLE = "listings"
@@ -62,6 +63,13 @@ def write_listings(store: TableStore, listings: DataFrame) -> DataFrame:
     return read_listings(store)
 
 
+def load_listing_files(store: TableStore, manifest: DataFrame) -> DataFrame:
+    """Load delivered listing CSV files (see :func:`files.read_listing_files`)
+    into the listings table; the cities in the manifest are replaced."""
+    rows = files.read_listing_files(store.spark, manifest)
+    return write_listings(store, typed_listings(rows))
+
+
 def read_listings(store: TableStore, city: str | None = None) -> DataFrame:
     where = {"city": city} if city is not None else None
     return store.read(LISTINGS_TABLE, schemas.LISTINGS, ["city"], where)

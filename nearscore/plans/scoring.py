@@ -86,10 +86,19 @@ def score_listings(
     categories.  ``scope``: the (city, category) pairs to score.  Zero
     scores are included.
     """
+    return score_listings_from_tokens(
+        listings, rated_tokens(businesses, min_stars, weights), scope, radius_m
+    )
+
+
+def score_listings_from_tokens(
+    listings: DataFrame, tokens: DataFrame, scope: DataFrame, radius_m: float = RADIUS_M
+) -> DataFrame:
+    """Scores from rated token occurrences (see :func:`rated_tokens` and
+    :func:`rated_tokens_from_tables`)."""
     pairs = scope.select("city", "category").distinct()
     in_scope = listings.join(pairs.select("city").distinct(), "city", "left_semi")
-    tokens = rated_tokens(businesses, min_stars, weights).join(pairs, ["city", "category"], "left_semi")
-    contributions = scored_pairs(in_scope, tokens, radius_m)
+    contributions = scored_pairs(in_scope, tokens.join(pairs, ["city", "category"], "left_semi"), radius_m)
     zeros = in_scope.select("listing_id", "city").join(pairs, "city").select(
         "listing_id", "city", "category", F.lit(0).cast("bigint").alias("weight")
     )
@@ -100,6 +109,38 @@ def score_listings(
     )
 
 
+def rated_tokens_from_tables(
+    businesses: DataFrame,
+    bridge: DataFrame,
+    points: DataFrame,
+    min_stars: float = MIN_STARS,
+    weights: dict[int, int] | None = None,
+) -> DataFrame:
+    """Rated token occurrences rebuilt from the normalised business tables.
+
+    The business table gives city and rating, the bridge one row per token
+    occurrence, and the point table the coordinates; businesses without a
+    point drop out, as they would for lack of coordinates.
+    """
+    w = bucket_weight(rating_bucket(F.col("stars")), weights)
+    rated = businesses.where(above_min_stars(F.col("stars"), min_stars)).select(
+        "business_id", "city", w.alias("weight")
+    ).where(F.col("weight") != 0)
+    located = points.select("business_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    return (
+        rated.join(located, "business_id")
+        .join(bridge.select("business_id", "category"), "business_id")
+        .select("business_id", "city", "latitude", "longitude", "category", "weight")
+    )
+
+
+def offered_scope(spark, cities: list[str], categories: list[str]) -> DataFrame:
+    """Every pairing of the given cities and categories: the scope of a run."""
+    c = spark.createDataFrame([(x,) for x in cities], "city string")
+    k = spark.createDataFrame([(x,) for x in categories], "category string")
+    return c.crossJoin(k)
+
+
 def sparse_scores(
     listings: DataFrame,
     businesses: DataFrame,
@@ -170,7 +211,10 @@ __all__ = [
     "pair_within_radius",
     "rated_tokens",
     "read_scores",
+    "offered_scope",
+    "rated_tokens_from_tables",
     "score_listings",
+    "score_listings_from_tokens",
     "score_matrix",
     "scored_pairs",
     "sparse_scores",

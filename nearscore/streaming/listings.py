@@ -52,7 +52,7 @@ def run_listing_stream(
     landing_dir: str,
     store: TableStore,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every listing file in ``landing_dir`` that the checkpoint has
     not seen, then stop; returns the stored current-listings table.
@@ -60,11 +60,10 @@ def run_listing_stream(
     Run it again (on a schedule, or after a failure) to pick up new files.
     """
     ensure_checkpoint_dir(spark)
-    stream = (
-        spark.readStream.schema(schemas.LISTING_ROWS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(schemas.LISTING_ROWS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         history = typed_listings(spark.read.schema(schemas.LISTING_ROWS).parquet(landing_dir))

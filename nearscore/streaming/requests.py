@@ -57,16 +57,15 @@ def run_request_stream(
     ranked: DataFrame,
     store: TableStore,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Answer every request file in ``landing_dir`` not yet processed, then
     stop; returns the answers table."""
     ensure_checkpoint_dir(spark)
-    stream = (
-        spark.readStream.schema(schemas.SEARCH_REQUESTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(schemas.SEARCH_REQUESTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_dir)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         append_answers(store, batch, ranked)

@@ -79,3 +79,27 @@ def test_partition_replace_leaves_other_partitions(spark):
     assert got == sorted([(1, "A", "Pubs", 9), (2, "B", "Pubs", 2), (3, "", "Pubs", 3), (4, "007", "Pubs", 4)], key=str)
     only_a = store.read("t", LISTING_SCORES, ["category", "city"], {"city": "A", "category": "Pubs"})
     assert [tuple(r) for r in only_a.collect()] == [(1, "A", "Pubs", 9)]
+
+
+def test_listing_files_take_city_and_date_from_the_manifest(spark):
+    from nearscore.plans.listings import load_listing_files, read_listings
+
+    base = _scratch()
+    header = "id,name,host_id,neighbourhood,latitude,longitude,room_type,price,minimum_nights,number_of_reviews,last_review\n"
+    # Listing files made up for the test; the second one's name has a space.
+    with open(os.path.join(base, "a.csv"), "w") as fh:
+        fh.write(header + '1,"Loft, ""big""\nview",7,,47.1,-122.5,Private room,$85.00,1,3,\n2,b,7,,,,Hotel room,85.9,1,,\n')
+    with open(os.path.join(base, "b c.csv"), "w") as fh:
+        fh.write(header + "3,c,8,,10,20,Shared room, 40 ,1,2,2024-01-01\n")
+    manifest = spark.createDataFrame(
+        [(os.path.join(base, "a.csv"), "Port Alder", "2025-01-01"), (os.path.join(base, "b c.csv"), "Vellmont", "2025-02-01")],
+        "path string, src_city string, src_date string",
+    )
+    store = TableStore(spark, os.path.join(base, "wh"))
+    load_listing_files(store, manifest)
+    got = sorted((r.listing_id, r.city, r.name, r.latitude, r.price, str(r.src_date)) for r in read_listings(store).collect())
+    assert got == [
+        (1, "Port Alder", 'Loft, "big"\nview', 47.1, None, "2025-01-01"),
+        (2, "Port Alder", "b", None, 85, "2025-01-01"),
+        (3, "Vellmont", "c", 10.0, 40, "2025-02-01"),
+    ]

@@ -43,3 +43,33 @@ def test_category_count_estimate_is_close(spark, odd_dir):
 def test_dictionary_ids_are_dense(spark, odd_dir):
     ids = sorted(r[0] for r in jobs.category_dictionary(spark, odd_dir).collect())
     assert ids == list(range(len(ids)))
+
+
+def test_scores_from_normalised_tables_equal_scores_from_raw_rows(spark, odd_dir):
+    from nearscore import schemas
+    from nearscore.plans import businesses as biz
+    from nearscore.plans import scoring
+    from nearscore.sources import inputs
+    from nearscore.sources.store import TableStore
+
+    store = TableStore.for_inputs(spark, odd_dir, "normalised-scores")
+    biz.normalise_businesses(store, inputs.business_rows(spark, odd_dir))
+    tokens = scoring.rated_tokens_from_tables(
+        store.read(biz.BUSINESSES_TABLE, schemas.BUSINESSES),
+        store.read(biz.BRIDGE_TABLE, schemas.CATEGORY_BRIDGE),
+        store.read(biz.POINTS_TABLE, schemas.BUSINESS_POINTS),
+    )
+    current = jobs._current(spark, odd_dir)
+    scope = inputs.search_scope(spark, odd_dir)
+    from_tables = scoring.score_listings_from_tokens(current, tokens, scope)
+    assert_same_rows(from_tables, odd_dir, reference_sql()["listing_scores"])
+
+
+def test_offered_scope_and_discovery_in_one_call(spark, odd_dir):
+    from nearscore.plans import discovery, scoring
+    from nearscore.sources import inputs
+
+    scope = scoring.offered_scope(spark, ["A", "B"], ["Pubs", "Shopping", "Italian"])
+    assert scope.count() == 6
+    one_call = discovery.discover_shared_cities(inputs.catalog_pages(spark, odd_dir), inputs.business_rows(spark, odd_dir))
+    assert sorted(one_call.collect()) == sorted(jobs.shared_cities(spark, odd_dir).collect())
