@@ -96,7 +96,7 @@ def score_resumable(
         batch_scope = spark.createDataFrame(batch, _PAIRS)
         scores = score_listings(listings, businesses, batch_scope, **score_options)
         store.replace_partitions(
-            scores.select(*schemas.LISTING_SCORES.fieldNames()), SCORES_TABLE, SCORE_PARTITIONS
+            scores.select(*schemas.LISTING_SCORES.fieldNames()), SCORES_TABLE, SCORE_PARTITIONS, rebalance=True
         )
         store.append(batch_scope, SCORED_PAIRS_LOG)
     return read_scores(store)

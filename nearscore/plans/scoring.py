@@ -191,9 +191,9 @@ def write_scores(store: TableStore, scores: DataFrame, replace_all: bool = False
     """
     rows = scores.select(*schemas.LISTING_SCORES.fieldNames())
     if replace_all:
-        store.replace_all_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS)
+        store.replace_all_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS, rebalance=True)
     else:
-        store.replace_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS)
+        store.replace_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS, rebalance=True)
 
 
 def read_scores(store: TableStore, city: str | None = None, category: str | None = None) -> DataFrame:

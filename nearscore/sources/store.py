@@ -108,10 +108,22 @@ class TableStore:
         """Write the whole table, replacing any earlier version."""
         df.write.mode("overwrite").parquet(self.path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Iterable[str]) -> None:
+    @staticmethod
+    def _keyed(df: DataFrame, cols: list[str], rebalance: bool) -> DataFrame:
+        keyed = df.select("*", *[F.col(c).cast("string").alias(PARTITION_PREFIX + c) for c in cols])
+        if rebalance:
+            # One shuffle so that each partition folder gets a few large files
+            # instead of one small file per task; adaptive execution splits a
+            # partition that holds too many rows across several tasks.
+            keyed = keyed.hint("rebalance", *[PARTITION_PREFIX + c for c in cols])
+        return keyed
+
+    def replace_partitions(
+        self, df: DataFrame, name: str, partition_by: Iterable[str], rebalance: bool = False
+    ) -> None:
         """Write ``df`` over the partitions it has rows for; keep all others."""
         cols = list(partition_by)
-        keyed = df.select("*", *[F.col(c).cast("string").alias(PARTITION_PREFIX + c) for c in cols])
+        keyed = self._keyed(df, cols, rebalance)
         (
             keyed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -119,10 +131,12 @@ class TableStore:
             .parquet(self.path(name))
         )
 
-    def replace_all_partitions(self, df: DataFrame, name: str, partition_by: Iterable[str]) -> None:
+    def replace_all_partitions(
+        self, df: DataFrame, name: str, partition_by: Iterable[str], rebalance: bool = False
+    ) -> None:
         """Write a new partitioned table, replacing any earlier version."""
         cols = list(partition_by)
-        keyed = df.select("*", *[F.col(c).cast("string").alias(PARTITION_PREFIX + c) for c in cols])
+        keyed = self._keyed(df, cols, rebalance)
         (
             keyed.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
