@@ -55,19 +55,28 @@ def rated_tokens(
     )
 
 
-def scored_pairs(listings: DataFrame, tokens: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """(listing_id, city, category, weight) for every listing near a rated token."""
-    probe = listings.select("listing_id", "city", "latitude", "longitude")
-    indexed = tokens.select(
+def scored_pairs(
+    listings: DataFrame, tokens: DataFrame, radius_m: float = RADIUS_M, probe: str = "listings"
+) -> DataFrame:
+    """(listing_id, city, category, weight) for every listing near a rated token.
+
+    ``probe`` names the side that is listed under every grid cell its radius
+    touches (up to eight rows per point); pick the smaller one.
+    """
+    if probe not in ("listings", "tokens"):
+        raise ValueError("probe must be 'listings' or 'tokens'")
+    places = listings.select("listing_id", "city", "latitude", "longitude")
+    rated = tokens.select(
         "city",
         F.col("latitude").alias("b_lat"),
         F.col("longitude").alias("b_lon"),
         "category",
         "weight",
     )
-    pairs = radius_join(
-        probe, indexed, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), distance_col=None
-    )
+    if probe == "listings":
+        pairs = radius_join(places, rated, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), distance_col=None)
+    else:
+        pairs = radius_join(rated, places, radius_m, on=["city"], probe_point=("b_lat", "b_lon"), distance_col=None)
     return pairs.select("listing_id", "city", "category", F.col("weight").cast("bigint").alias("weight"))
 
 
@@ -78,6 +87,7 @@ def score_listings(
     radius_m: float = RADIUS_M,
     min_stars: float = MIN_STARS,
     weights: dict[int, int] | None = None,
+    probe: str = "tokens",
 ) -> DataFrame:
     """Scores of every listing of a scope city for every category offered there.
 
@@ -87,18 +97,29 @@ def score_listings(
     scores are included.
     """
     return score_listings_from_tokens(
-        listings, rated_tokens(businesses, min_stars, weights), scope, radius_m
+        listings, rated_tokens(businesses, min_stars, weights), scope, radius_m, probe
     )
 
 
 def score_listings_from_tokens(
-    listings: DataFrame, tokens: DataFrame, scope: DataFrame, radius_m: float = RADIUS_M
+    listings: DataFrame,
+    tokens: DataFrame,
+    scope: DataFrame,
+    radius_m: float = RADIUS_M,
+    probe: str = "tokens",
 ) -> DataFrame:
     """Scores from rated token occurrences (see :func:`rated_tokens` and
-    :func:`rated_tokens_from_tables`)."""
+    :func:`rated_tokens_from_tables`).
+
+    Tokens restricted to the scope's categories and to businesses that can
+    add to a score are usually fewer than the listings, so they are the side
+    repeated per grid cell by default.
+    """
     pairs = scope.select("city", "category").distinct()
     in_scope = listings.join(pairs.select("city").distinct(), "city", "left_semi")
-    contributions = scored_pairs(in_scope, tokens.join(pairs, ["city", "category"], "left_semi"), radius_m)
+    contributions = scored_pairs(
+        in_scope, tokens.join(pairs, ["city", "category"], "left_semi"), radius_m, probe
+    )
     zeros = in_scope.select("listing_id", "city").join(pairs, "city").select(
         "listing_id", "city", "category", F.lit(0).cast("bigint").alias("weight")
     )
