@@ -24,6 +24,10 @@ LOAD_CITY = "Vellmont"
 SCORE_CITY = "Tavua Point"
 SCORE_CATEGORY = "Pubs"
 
+# The listings table, its per-city reloads and the delivery report share one
+# folder, so a city reload replaces that city inside the full table.
+LISTINGS_STORE = "listings"
+
 
 def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     ensure_checkpoint_dir(spark)
@@ -153,14 +157,14 @@ def shared_cities_by_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all listing lines, typed, into the listings table partitioned by city."""
-    store = _store(spark, data_dir, "listing_ingest")
+    store = _store(spark, data_dir, LISTINGS_STORE)
     typed = listings.typed_listings(inputs.listing_rows(spark, data_dir))
     return listings.write_listings(store, typed)
 
 
 def city_listing_load(spark: SparkSession, data_dir: str, city: str = LOAD_CITY) -> DataFrame:
     """Load one city's listing lines into that city's part of the listings table."""
-    store = _store(spark, data_dir, "city_listing_load")
+    store = _store(spark, data_dir, LISTINGS_STORE)
     listings.write_listings(store, listings.city_listings(inputs.listing_rows(spark, data_dir), city))
     return listings.read_listings(store, city)
 
@@ -186,7 +190,7 @@ def listing_integer_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file checks of the listing deliveries, stored next to the listings."""
-    store = _store(spark, data_dir, "listing_ingest")
+    store = _store(spark, data_dir, LISTINGS_STORE)
     store.replace(listings.file_report(inputs.listing_rows(spark, data_dir)), listings.REPORT_TABLE)
     return store.read(listings.REPORT_TABLE, schemas.FILE_REPORT)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearscore.sources.store import ensure_checkpoint_dir
+
 
 def with_dense_ids(df: DataFrame, order_col: str, id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Add ``id_col``: 0-based position of each row in ``order_col`` order.
@@ -18,6 +20,7 @@ def with_dense_ids(df: DataFrame, order_col: str, id_col: str = "id", partitions
     ``order_col`` must be unique.  The numbered rows are checkpointed so that
     a recomputed partition cannot change its numbering.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(

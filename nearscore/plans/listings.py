@@ -16,7 +16,7 @@ from nearscore.functions.geo import is_located
 from nearscore.functions.text import decimal_text_to_double, integer_text_to_int
 from nearscore.operators.keyed import newest_per_key
 from nearscore.sources import files
-from nearscore.sources.store import TableStore
+from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 
 LISTINGS_TABLE = "listings"
 CURRENT_TABLE = "current_listings"
@@ -101,6 +101,7 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     success marker; it is then rebuilt from all files of ``rows``, which the
     order-independent merge rule makes equal to the incremental result.
     """
+    ensure_checkpoint_dir(store.spark)
     files = rows.select(*FILE_KEY).distinct()
     cols = schemas.CURRENT_LISTINGS.fieldNames()
     order = ["src_date", "loaded_at"]

@@ -67,7 +67,11 @@ def run_listing_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         history = typed_listings(spark.read.schema(schemas.LISTING_ROWS).parquet(landing_dir))
-        upsert_current(store, typed_listings(batch), history)
+        batch.persist()
+        try:
+            upsert_current(store, typed_listings(batch), history)
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(merge_batch)

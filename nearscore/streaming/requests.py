@@ -68,7 +68,12 @@ def run_request_stream(
     stream = reader.parquet(landing_dir)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        append_answers(store, batch, ranked)
+        # The batch is read twice (its days, then its answers): keep it.
+        batch.persist()
+        try:
+            append_answers(store, batch, ranked)
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(answer_batch)
