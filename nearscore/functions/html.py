@@ -33,8 +33,10 @@ _RAW_TEXT = (
     r"(?is)<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])"
     r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(</\1[\s/>]|$)"
 )
-# An 'a' start tag; quoted attribute values may hold '>'.
-ANCHOR_TAG = r"(?i)<a(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+# Any start tag: its name and its attribute text.  Quoted attribute values
+# may hold '>' or '<a', so tags are read one after another from the start of
+# the page and markup inside a value is never taken for a tag.
+START_TAG = r"<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
 # One attribute: its name and, optionally, '=' and a value in double, single
 # or no quotes.
 _ATTRIBUTE = r"([^\s/>\"'=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?"
@@ -47,7 +49,11 @@ def strip_inert_markup(page: Column) -> Column:
 
 def anchor_attribute_texts(page: Column) -> Column:
     """Array with the attribute text of every anchor start tag, in page order."""
-    return F.regexp_extract_all(strip_inert_markup(page), F.lit(ANCHOR_TAG), 1)
+    body = strip_inert_markup(page)
+    names = F.regexp_extract_all(body, F.lit(START_TAG), 1)
+    attrs = F.regexp_extract_all(body, F.lit(START_TAG), 2)
+    tags = F.arrays_zip(names.alias("name"), attrs.alias("attrs"))
+    return F.transform(F.filter(tags, lambda t: F.lower(t["name"]) == "a"), lambda t: t["attrs"])
 
 
 def href_of(attributes: Column) -> Column:

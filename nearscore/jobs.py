@@ -243,6 +243,14 @@ def listing_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_matrix(scores, current, biz.OFFERED_CATEGORIES)
 
 
+def city_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offered city and category: listings, listings with a non-zero score, max and mean score."""
+    scores = scoring.score_listings(
+        _current(spark, data_dir), _businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
+    )
+    return scoring.score_summary(scores)
+
+
 def score_partition_replace(
     spark: SparkSession, data_dir: str, city: str = SEARCH_CITY, category: str = SEARCH_CATEGORY
 ) -> DataFrame:

@@ -204,6 +204,18 @@ def score_matrix(scores: DataFrame, listings: DataFrame, categories: tuple[str,
     )
 
 
+def score_summary(scores: DataFrame) -> DataFrame:
+    """Per (city, category): listings scored, listings with a non-zero score,
+    and the highest and mean score.  A check that a city's scores are not
+    thin before its rankings are served."""
+    return scores.groupBy("city", "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("listings"),
+        F.count_if(F.col("score") > 0).cast("bigint").alias("scored_listings"),
+        F.max("score").cast("bigint").alias("max_score"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def write_scores(store: TableStore, scores: DataFrame, replace_all: bool = False) -> None:
     """Store scores partitioned by category and city.
 

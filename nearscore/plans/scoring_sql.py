@@ -101,3 +101,9 @@ SELECT r.request_id, r.requested_at, r.city, r.category,
   k.rank, k.listing_id, k.name, k.score
 FROM requests r
 LEFT JOIN ranked k ON r.category IN {OFFERED} AND k.city = r.city AND k.category = r.category"""
+
+CITY_SCORE_SUMMARY_SQL = f"""{BASE}, {SUMS}, {SCOPE_SCORES}
+SELECT city, category, CAST(count(*) AS BIGINT) AS listings,
+  CAST(count(*) FILTER (WHERE score > 0) AS BIGINT) AS scored_listings,
+  CAST(max(score) AS BIGINT) AS max_score, avg(score) AS mean_score
+FROM scores GROUP BY city, category"""

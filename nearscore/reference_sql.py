@@ -45,4 +45,5 @@ def reference_sql() -> dict[str, str]:
         "top_listings_all": s.TOP_LISTINGS_ALL_SQL,
         "search_request_answers": s.SEARCH_REQUEST_ANSWERS_SQL,
         "search_request_stream": s.SEARCH_REQUEST_ANSWERS_SQL,
+        "city_score_summary": s.CITY_SCORE_SUMMARY_SQL,
     }
