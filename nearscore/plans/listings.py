@@ -8,8 +8,11 @@ arrive late, after newer snapshots of the same city.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from nearscore import schemas
 from nearscore.functions.geo import is_located
@@ -21,6 +24,9 @@ from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 LISTINGS_TABLE = "listings"
 CURRENT_TABLE = "current_listings"
 MERGED_FILES_LOG = "current_listings_merged_files"
+MERGE_STATE_LOG = "current_listings_merges"
+MERGE_ORDER = ["src_date", "loaded_at"]
+_MERGE_STATE = StructType([StructField("merge_id", StringType()), StructField("state", StringType())])
 REPORT_TABLE = "listing_file_report"
 
 FILE_KEY = ("src_city", "src_date", "loaded_at")
@@ -88,40 +94,93 @@ def current_listings(rows: DataFrame) -> DataFrame:
     )
 
 
+def read_current(store: TableStore) -> DataFrame:
+    return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"])
+
+
+def _merge_unfinished(store: TableStore) -> bool:
+    """True when a merge recorded its start but not its end."""
+    if not store.exists(MERGE_STATE_LOG):
+        return False
+    state = store.read(MERGE_STATE_LOG, _MERGE_STATE)
+    started = state.where(F.col("state") == "started").select("merge_id")
+    finished = state.where(F.col("state") == "done").select("merge_id")
+    return started.join(finished, "merge_id", "left_anti").limit(1).count() > 0
+
+
+def record_merge_state(store: TableStore, merge_id: str, state: str) -> None:
+    """Log that a merge has ``started`` or is ``done``."""
+    store.append(store.spark.createDataFrame([(merge_id, state)], _MERGE_STATE), MERGE_STATE_LOG)
+
+
+def upsert_current(store: TableStore, incoming: DataFrame, history: DataFrame | None = None) -> None:
+    """Merge typed listing lines into the current-listings table on listing_id.
+
+    The table is partitioned by city.  Only the cities of the incoming
+    listings (and any city an incoming listing is stored under now) are read,
+    merged and written back; every other city stays as it is.  For each
+    listing the line with the latest snapshot date, then load time, wins.
+    That rule does not depend on arrival order and is idempotent, so late
+    files and replayed batches are harmless.
+
+    Each merge records its start and its end.  If an earlier merge stopped
+    between the two, its cities may be half written, and the whole table is
+    rebuilt from ``history`` (typed lines of every file merged so far) plus
+    ``incoming``; the merge rule makes that equal to the incremental result.
+    """
+    spark = store.spark
+    ensure_checkpoint_dir(spark)
+    cols = schemas.CURRENT_LISTINGS.fieldNames()
+    batch = newest_per_key(incoming.select(*cols), ["listing_id"], MERGE_ORDER)
+    merge_id = uuid.uuid4().hex
+    if not store.exists(CURRENT_TABLE) or _merge_unfinished(store):
+        rebuilt = batch if history is None else batch.unionByName(history.select(*cols))
+        full = newest_per_key(rebuilt, ["listing_id"], MERGE_ORDER)
+        record_merge_state(store, merge_id, "started")
+        store.replace_all_partitions(full, CURRENT_TABLE, ["city"])
+        record_merge_state(store, merge_id, "done")
+        return
+
+    stored = read_current(store)
+    batch = batch.checkpoint()
+    # Cities to rewrite: those of the incoming listings, and those the same
+    # listings are stored under now (a listing may change city).  A short list.
+    moved_from = stored.join(batch.select("listing_id"), "listing_id", "left_semi").select("city")
+    cities = [r[0] for r in batch.select("city").union(moved_from).distinct().collect()]
+    old = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"], {"city": cities})
+    # Materialise the merged cities before their stored files are replaced.
+    merged = newest_per_key(old.unionByName(batch), ["listing_id"], MERGE_ORDER).checkpoint()
+    kept = {r[0] for r in merged.select("city").distinct().collect()}
+    record_merge_state(store, merge_id, "started")
+    if set(cities) - kept:
+        # A city lost every listing to another city; a partition cannot be
+        # emptied by overwriting it, so write the whole table.
+        rest = stored.where(~F.col("city").isin(cities))
+        store.replace_all_partitions(rest.unionByName(merged).checkpoint(), CURRENT_TABLE, ["city"])
+    else:
+        store.replace_partitions(merged, CURRENT_TABLE, ["city"])
+    record_merge_state(store, merge_id, "done")
+
+
 def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     """Upsert listing files into the stored current-listings table.
 
     Files already merged (by ``src_city, src_date, loaded_at``) are skipped;
-    the rest are merged with the stored rows on ``listing_id``, newest
-    snapshot winning.  A late file never replaces a newer snapshot, and a
-    listing missing from later files keeps its last values.  Returns the
-    stored table.
-
-    If an earlier run stopped while replacing the table, the table has no
-    success marker; it is then rebuilt from all files of ``rows``, which the
-    order-independent merge rule makes equal to the incremental result.
+    the rest are merged on ``listing_id`` into the cities they touch (see
+    :func:`upsert_current`).  A late file never replaces a newer snapshot,
+    and a listing missing from later files keeps its last values.  Returns
+    the stored table.
     """
-    ensure_checkpoint_dir(store.spark)
     files = rows.select(*FILE_KEY).distinct()
-    cols = schemas.CURRENT_LISTINGS.fieldNames()
-    order = ["src_date", "loaded_at"]
-    logged = store.exists(MERGED_FILES_LOG)
-    done = store.read(MERGED_FILES_LOG, files.schema) if logged else None
-    if store.is_complete(CURRENT_TABLE):
-        pending_files = files.join(done, list(FILE_KEY), "left_anti") if logged else files
-        incoming = typed_listings(rows.join(pending_files, list(FILE_KEY), "left_semi")).select(*cols)
-        stored = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
-        # The new version is built from the stored one: materialise it in the
-        # checkpoint folder before the stored files are replaced.
-        merged = newest_per_key(incoming.unionByName(stored), ["listing_id"], order).checkpoint()
+    if store.exists(MERGED_FILES_LOG):
+        done = store.read(MERGED_FILES_LOG, files.schema)
+        pending_files = files.join(done, list(FILE_KEY), "left_anti").checkpoint()
     else:
         pending_files = files
-        merged = newest_per_key(typed_listings(rows).select(*cols), ["listing_id"], order)
-    if logged:
-        pending_files = pending_files.join(done, list(FILE_KEY), "left_anti").checkpoint()
-    store.replace(merged.select(*cols), CURRENT_TABLE)
+    pending = rows.join(pending_files, list(FILE_KEY), "left_semi")
+    upsert_current(store, typed_listings(pending), history=typed_listings(rows))
     store.append(pending_files, MERGED_FILES_LOG)
-    return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
+    return read_current(store)
 
 
 def coordinate_casts(rows: DataFrame) -> DataFrame:

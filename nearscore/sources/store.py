@@ -90,18 +90,6 @@ class TableStore:
         except AnalysisException:
             return False
 
-    def is_complete(self, name: str) -> bool:
-        """True when the table's last write committed (it left its success marker).
-
-        A whole-table overwrite removes the old files before writing the new
-        ones; a run that stopped in between leaves a table without the marker.
-        """
-        try:
-            self.spark.read.text(self.path(name) + "/_SUCCESS").schema
-            return True
-        except AnalysisException:
-            return False
-
     # -- writing -----------------------------------------------------------
 
     def replace(self, df: DataFrame, name: str) -> None:
@@ -159,12 +147,12 @@ class TableStore:
         name: str,
         schema: StructType,
         partition_by: Iterable[str] = (),
-        where: Mapping[str, str] | None = None,
+        where: Mapping[str, str | list[str]] | None = None,
     ) -> DataFrame:
         """Read a table with its declared schema.
 
-        ``where`` maps partition columns to values; only those partitions are
-        listed and scanned.
+        ``where`` maps partition columns to a value or a list of values; only
+        those partitions are listed and scanned.
         """
         cols = list(partition_by)
         full = StructType(
@@ -172,7 +160,11 @@ class TableStore:
         )
         df = self.spark.read.schema(full).parquet(self.path(name))
         for c, v in (where or {}).items():
-            df = df.where(F.col(PARTITION_PREFIX + c) == F.lit(v)).where(F.col(c) == F.lit(v))
+            values = list(v) if isinstance(v, (list, tuple, set)) else [v]
+            folder = F.col(PARTITION_PREFIX + c)
+            # Empty text is stored in Spark's default partition, read back as null.
+            pruned = folder.isin(values) | folder.isNull() if "" in values else folder.isin(values)
+            df = df.where(pruned).where(F.col(c).isin(values))
         return df.select(*schema.fieldNames())
 
     def read_or_empty(self, name: str, schema: StructType, partition_by: Iterable[str] = ()) -> DataFrame:

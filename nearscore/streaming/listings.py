@@ -6,7 +6,7 @@ file stream picks them up; every micro-batch is reduced to the newest line
 per listing and merged into the stored table on ``listing_id``.
 
 The merge keeps, for each listing, the line with the latest snapshot date and
-then the latest load time.  That rule does not depend on arrival order, so a
+then the latest load time, and rewrites only the cities a batch touches.  That rule does not depend on arrival order, so a
 late file cannot replace a newer snapshot, and it is idempotent, so a
 micro-batch replayed after a restart changes nothing.  The stream's
 checkpoint records which files were processed, so a restart neither skips
@@ -18,34 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearscore import schemas
-from nearscore.operators.keyed import newest_per_key
-from nearscore.plans.listings import CURRENT_TABLE, typed_listings
+from nearscore.plans.listings import read_current, typed_listings, upsert_current
 from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 
-ORDER = ["src_date", "loaded_at"]
-
-
-def upsert_current(store: TableStore, incoming: DataFrame, history: DataFrame | None = None) -> None:
-    """Merge typed listing lines into the stored current-listings table.
-
-    ``history`` (typed lines of every file seen so far) is used only when an
-    earlier replace of the table stopped part way: the table is then rebuilt
-    from it, which the order-independent merge rule makes equal to the
-    incremental result.
-    """
-    cols = schemas.CURRENT_LISTINGS.fieldNames()
-    batch = newest_per_key(incoming.select(*cols), ["listing_id"], ORDER)
-    if store.is_complete(CURRENT_TABLE):
-        stored = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
-        # The new version is built from the stored one; materialise it before
-        # the stored files are replaced.
-        merged = newest_per_key(batch.unionByName(stored), ["listing_id"], ORDER).checkpoint()
-    elif store.exists(CURRENT_TABLE) and history is not None:
-        merged = newest_per_key(batch.unionByName(history.select(*cols)), ["listing_id"], ORDER)
-    else:
-        merged = batch
-    store.replace(merged.select(*cols), CURRENT_TABLE)
-
 
 def run_listing_stream(
     spark: SparkSession,
@@ -80,4 +55,4 @@ def run_listing_stream(
         .start()
     )
     query.awaitTermination()
-    return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS)
+    return read_current(store)

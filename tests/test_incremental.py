@@ -4,6 +4,7 @@ way and run again, end with the same tables as one uninterrupted run."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -95,12 +96,25 @@ def test_snapshot_merge_recovers_from_a_stopped_replace(spark, odd_dir):
     store = _store(spark)
     rows = inputs.listing_rows(spark, odd_dir)
     listing_plans.merge_current_listings(store, rows.where(F.col("src_date") < F.lit("2025-09-01")))
-    # Leave the table as a replace that stopped part way would: no success
-    # marker and only some of its files.
+    # Leave the table as a merge that stopped while replacing its cities
+    # would: its start recorded, no end, and some city folders gone.
+    listing_plans.record_merge_state(store, "stopped", "started")
     table_dir = store.path(listing_plans.CURRENT_TABLE)
-    parts = sorted(f for f in os.listdir(table_dir) if f.startswith("part-"))
-    os.remove(os.path.join(table_dir, "_SUCCESS"))
-    for f in parts[: max(1, len(parts) // 2)]:
-        os.remove(os.path.join(table_dir, f))
+    cities = sorted(f for f in os.listdir(table_dir) if f.startswith("p_city="))
+    for f in cities[: max(1, len(cities) // 2)]:
+        shutil.rmtree(os.path.join(table_dir, f))
     merged = listing_plans.merge_current_listings(store, rows)
     assert_same_rows(merged.drop("loaded_at"), odd_dir, reference_sql()["listing_snapshot_merge"])
+
+
+def test_snapshot_merge_rewrites_only_touched_cities(spark, odd_dir):
+    store = _store(spark)
+    rows = inputs.listing_rows(spark, odd_dir)
+    listing_plans.merge_current_listings(store, rows.where(F.col("src_city") != F.lit("Vellmont")))
+    table_dir = store.path(listing_plans.CURRENT_TABLE)
+    before = {f: os.listdir(os.path.join(table_dir, f)) for f in os.listdir(table_dir) if f.startswith("p_city=")}
+    merged = listing_plans.merge_current_listings(store, rows)
+    after = {f: os.listdir(os.path.join(table_dir, f)) for f in os.listdir(table_dir) if f.startswith("p_city=")}
+    assert "p_city=Vellmont" in after and "p_city=Vellmont" not in before
+    assert all(after[f] == files for f, files in before.items())
+    assert_same_rows(merged.drop("loaded_at"), odd_dir, reference_sql()["listing_snapshot_merge"])
