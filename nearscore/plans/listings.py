@@ -127,14 +127,16 @@ def upsert_current(store: TableStore, incoming: DataFrame, history: DataFrame |
     between the two, its cities may be half written, and the whole table is
     rebuilt from ``history`` (typed lines of every file merged so far) plus
     ``incoming``; the merge rule makes that equal to the incremental result.
+    Without a stored table, ``incoming`` alone makes the first version.
     """
     spark = store.spark
     ensure_checkpoint_dir(spark)
     cols = schemas.CURRENT_LISTINGS.fieldNames()
     batch = newest_per_key(incoming.select(*cols), ["listing_id"], MERGE_ORDER)
     merge_id = uuid.uuid4().hex
-    if not store.exists(CURRENT_TABLE) or _merge_unfinished(store):
-        rebuilt = batch if history is None else batch.unionByName(history.select(*cols))
+    table_exists = store.exists(CURRENT_TABLE)
+    if not table_exists or _merge_unfinished(store):
+        rebuilt = batch if history is None or not table_exists else batch.unionByName(history.select(*cols))
         full = newest_per_key(rebuilt, ["listing_id"], MERGE_ORDER)
         record_merge_state(store, merge_id, "started")
         store.replace_all_partitions(full, CURRENT_TABLE, ["city"])
@@ -172,7 +174,7 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     the stored table.
     """
     files = rows.select(*FILE_KEY).distinct()
-    if store.exists(MERGED_FILES_LOG):
+    if store.exists(MERGED_FILES_LOG) and store.exists(CURRENT_TABLE):
         done = store.read(MERGED_FILES_LOG, files.schema)
         pending_files = files.join(done, list(FILE_KEY), "left_anti").checkpoint()
     else:
