@@ -7,8 +7,10 @@ how an HTML5 parser reads a page, closely enough for catalogue pages:
 1. comments and the raw-text elements (``script``, ``style``, ``title``,
    ``textarea`` and friends) are cut out, since markup inside them is not
    markup;
-2. every ``<a`` start tag, in any letter case, is found in document order;
-3. its attributes are read in order and the first ``href`` wins;
+2. start tags are read one after another in document order (a quoted
+   attribute value is never read as markup), and those named ``a``, in any
+   letter case, are the anchors;
+3. an anchor's attributes are read in order and the first ``href`` wins;
 4. character references in the value are decoded (``&amp;`` becomes ``&``).
 
 All of it runs as Spark regular expressions except step 4, which only runs
