@@ -1,7 +1,7 @@
 """Partitioned Parquet tables in a shared warehouse folder.
 
 Every table the jobs produce lives under one root folder on storage that all
-executors share.  The root is the session setting ``nearscore.warehouse.dir``
+executors share.  The root is the session setting ``spark.nearscore.warehouse.dir``
 or, when that is unset, a folder inside the cluster's ``spark.checkpoint.dir``.
 
 Partitioned tables are written with dynamic partition overwrite, so a write
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-WAREHOUSE_SETTING = "nearscore.warehouse.dir"
+WAREHOUSE_SETTING = "spark.nearscore.warehouse.dir"
 PARTITION_PREFIX = "p_"
 
 

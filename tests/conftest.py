@@ -27,7 +27,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("nearscore.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.nearscore.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
