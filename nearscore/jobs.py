@@ -38,8 +38,14 @@ def _businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return biz.distinct_businesses(inputs.business_rows(spark, data_dir))
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.current_listings(inputs.listing_rows(spark, data_dir))
+# Fields of the current listings that the scoring jobs read; the ranking
+# jobs add the name.
+PLACE = ["city", "latitude", "longitude"]
+NAMED_PLACE = PLACE + ["name"]
+
+
+def _current(spark: SparkSession, data_dir: str, columns: list[str] = PLACE) -> DataFrame:
+    return listings.current_listings(inputs.listing_rows(spark, data_dir), columns)
 
 
 # -- businesses ---------------------------------------------------------------
@@ -238,7 +244,7 @@ def city_category_scores(
 
 def listing_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current listing of the offered cities with its five scores side by side."""
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, NAMED_PLACE)
     scores = scoring.score_listings(current, _businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
     return scoring.score_matrix(scores, current, biz.OFFERED_CATEGORIES)
 
@@ -274,7 +280,7 @@ def top_listings(
 ) -> DataFrame:
     """The five best listings for one city and category, as the search page shows them."""
     search.check_category(category)
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, NAMED_PLACE)
     scope = inputs.search_scope(spark, data_dir)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
     scores = scoring.score_listings(current, _businesses(spark, data_dir), pair)
@@ -282,7 +288,7 @@ def top_listings(
 
 
 def _ranked_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, NAMED_PLACE)
     scores = scoring.score_listings(current, _businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
     return search.top_listings_all(scores, current)
 

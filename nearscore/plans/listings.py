@@ -81,17 +81,22 @@ def read_listings(store: TableStore, city: str | None = None) -> DataFrame:
     return store.read(LISTINGS_TABLE, schemas.LISTINGS, ["city"], where)
 
 
-def current_listings(rows: DataFrame) -> DataFrame:
+def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The newest version of every listing.
 
     For each id the line with the latest ``src_date`` wins, then the latest
     ``loaded_at``; lines equal on both are copies.  The result does not
     depend on the order in which files arrive.
+
+    ``columns`` limits the result to ``listing_id`` and the named columns, so
+    that the scan reads only the fields a job needs (the newest row is
+    carried as one value, which column pruning cannot look into).
     """
-    typed = typed_listings(rows)
-    return newest_per_key(typed, ["listing_id"], ["src_date", "loaded_at"]).select(
-        *schemas.CURRENT_LISTINGS.fieldNames()
-    )
+    order = ["src_date", "loaded_at"]
+    keep = schemas.CURRENT_LISTINGS.fieldNames()[1:] if columns is None else list(columns)
+    typed = typed_listings(rows).select("listing_id", *dict.fromkeys(keep + order))
+    newest = newest_per_key(typed, ["listing_id"], order)
+    return newest.select("listing_id", *keep)
 
 
 def read_current(store: TableStore) -> DataFrame:

@@ -38,3 +38,10 @@ def test_scan_prunes_columns(spark, small_dir):
 
     plan = current_listings(inputs.listing_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "host_id" not in plan and "room_type" not in plan
+
+
+def test_scoring_scan_reads_only_the_fields_it_needs(spark, small_dir):
+    plan = _plan(jobs.radius_pairs(spark, small_dir))
+    listing_scan = [line for line in plan.splitlines() if "FileScan" in line and "src_city" in line][0]
+    for unused in ("name", "price", "number_of_reviews", "host_id"):
+        assert unused + "#" not in listing_scan
