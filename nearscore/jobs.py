@@ -24,8 +24,7 @@ LOAD_CITY = "Vellmont"
 SCORE_CITY = "Tavua Point"
 SCORE_CATEGORY = "Pubs"
 
-# The listings table, its per-city reloads and the delivery report share one
-# folder, so a city reload replaces that city inside the full table.
+# The listings table and its delivery report share one folder.
 LISTINGS_STORE = "listings"
 
 
@@ -170,7 +169,7 @@ def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_listing_load(spark: SparkSession, data_dir: str, city: str = LOAD_CITY) -> DataFrame:
     """Load one city's listing lines into that city's part of the listings table."""
-    store = _store(spark, data_dir, LISTINGS_STORE)
+    store = _store(spark, data_dir, "city_listing_load")
     listings.write_listings(store, listings.city_listings(inputs.listing_rows(spark, data_dir), city))
     return listings.read_listings(store, city)
 

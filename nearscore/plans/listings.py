@@ -92,10 +92,9 @@ def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataF
     that the scan reads only the fields a job needs (the newest row is
     carried as one value, which column pruning cannot look into).
     """
-    order = ["src_date", "loaded_at"]
     keep = schemas.CURRENT_LISTINGS.fieldNames()[1:] if columns is None else list(columns)
-    typed = typed_listings(rows).select("listing_id", *dict.fromkeys(keep + order))
-    newest = newest_per_key(typed, ["listing_id"], order)
+    typed = typed_listings(rows).select("listing_id", *dict.fromkeys(keep + MERGE_ORDER))
+    newest = newest_per_key(typed, ["listing_id"], MERGE_ORDER)
     return newest.select("listing_id", *keep)
 
 

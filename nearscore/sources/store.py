@@ -84,8 +84,9 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True when the table's folder exists (checked without reading files)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.schema("_probe string").parquet(self.path(name))
             return True
         except AnalysisException:
             return False
