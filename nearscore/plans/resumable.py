@@ -22,8 +22,16 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from nearscore import schemas
 from nearscore.plans.listings import FILE_KEY, LISTINGS_TABLE, read_listings, typed_listings
-from nearscore.plans.scoring import SCORE_PARTITIONS, SCORES_TABLE, read_scores, score_listings
-from nearscore.sources.store import TableStore
+from nearscore.functions.ratings import MIN_STARS
+from nearscore.plans.scoring import (
+    RADIUS_M,
+    SCORE_PARTITIONS,
+    SCORES_TABLE,
+    rated_tokens,
+    read_scores,
+    score_listings_from_tokens,
+)
+from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 
 LOADED_FILES_LOG = LISTINGS_TABLE + "_loaded_files"
 SCORED_PAIRS_LOG = SCORES_TABLE + "_scored_pairs"
@@ -78,7 +86,9 @@ def score_resumable(
     scope: DataFrame,
     pairs_per_batch: int | None = None,
     max_batches: int | None = None,
-    **score_options,
+    radius_m: float = RADIUS_M,
+    min_stars: float = MIN_STARS,
+    weights: dict[int, int] | None = None,
 ) -> DataFrame:
     """Score every (city, category) of ``scope`` not yet recorded; returns the table.
 
@@ -90,11 +100,19 @@ def score_resumable(
         pairs = pairs.join(store.read(SCORED_PAIRS_LOG, _PAIRS), ["city", "category"], "left_anti")
     pending = [(r[0], r[1]) for r in pairs.orderBy("city", "category").collect()]
     spark = scope.sparkSession
-    for n, batch in enumerate(_batches(pending, pairs_per_batch)):
-        if max_batches is not None and n >= max_batches:
-            break
+    batches = _batches(pending, pairs_per_batch)
+    if max_batches is not None:
+        batches = batches[:max_batches]
+    places = listings.select("listing_id", "city", "latitude", "longitude")
+    tokens = rated_tokens(businesses, min_stars, weights)
+    if len(batches) > 1:
+        # Several batches read the same inputs: compute the current listings
+        # and the rated tokens once, into the shared checkpoint folder.
+        ensure_checkpoint_dir(spark)
+        places, tokens = places.checkpoint(), tokens.checkpoint()
+    for batch in batches:
         batch_scope = spark.createDataFrame(batch, _PAIRS)
-        scores = score_listings(listings, businesses, batch_scope, **score_options)
+        scores = score_listings_from_tokens(places, tokens, batch_scope, radius_m)
         store.replace_partitions(
             scores.select(*schemas.LISTING_SCORES.fieldNames()), SCORES_TABLE, SCORE_PARTITIONS, rebalance=True
         )
