@@ -66,28 +66,19 @@ def radius_join(
     p = with_cartesian(probe, *probe_point, prefix="_p")
     i = with_cartesian(indexed, *indexed_point, prefix="_i")
 
-    def cells(v: str) -> F.Column:
-        lo = F.floor((F.col(v) - reach) / edge)
-        hi = F.floor((F.col(v) + reach) / edge)
-        return F.sequence(lo, hi)
-
-    cell_struct = F.flatten(
-        F.transform(
-            cells("_px"),
-            lambda cx: F.flatten(
-                F.transform(
-                    cells("_py"),
-                    lambda cy: F.transform(
-                        cells("_pz"),
-                        lambda cz: F.struct(cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz")),
-                    ),
-                )
-            ),
-        )
-    )
-    p = p.select("*", F.explode(cell_struct).alias("_cell")).select(
-        "*", *[F.col("_cell")[c].alias(c) for c in _CELL]
-    ).drop("_cell")
+    # The ball around a probe point spans one or two cells per axis.  List
+    # the eight corner combinations (bit 0: x, bit 1: y, bit 2: z) and keep
+    # those that stay inside the span; plain arithmetic keeps this step in
+    # generated code.
+    lo = {a: F.floor((F.col("_p" + a) - reach) / edge) for a in "xyz"}
+    hi = {a: F.floor((F.col("_p" + a) + reach) / edge) for a in "xyz"}
+    p = p.select("*", F.explode(F.array(*[F.lit(k) for k in range(8)])).alias("_corner"))
+    step = {a: F.shiftright(F.col("_corner"), bit).bitwiseAND(F.lit(1)) for bit, a in enumerate("xyz")}
+    p = p.select(
+        "*", *[(lo[a] + step[a]).alias(c) for a, c in zip("xyz", _CELL)]
+    ).where(
+        (F.col("_cx") <= hi["x"]) & (F.col("_cy") <= hi["y"]) & (F.col("_cz") <= hi["z"])
+    ).drop("_corner")
     i = i.select(
         "*",
         F.floor(F.col("_ix") / edge).alias("_cx"),
