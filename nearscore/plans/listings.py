@@ -181,6 +181,8 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     if store.exists(MERGED_FILES_LOG) and store.exists(CURRENT_TABLE):
         done = store.read(MERGED_FILES_LOG, files.schema)
         pending_files = files.join(done, list(FILE_KEY), "left_anti").checkpoint()
+        if pending_files.isEmpty():
+            return read_current(store)
     else:
         pending_files = files
     pending = rows.join(pending_files, list(FILE_KEY), "left_semi")
