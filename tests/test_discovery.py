@@ -57,3 +57,20 @@ def test_listing_links_and_shared_cities(spark, odd_dir):
     }
     assert {r[0] for r in jobs.shared_cities(spark, odd_dir).collect()} == slugs & cities
     assert {r[0] for r in jobs.business_cities(spark, odd_dir).collect()} == cities
+
+
+def test_saved_page_files_read_as_a_page_table(spark, tmp_path):
+    from nearscore.plans import discovery
+    from nearscore.sources.files import read_saved_pages
+
+    # Two saved pages made up for the test.
+    (tmp_path / "a.html").write_text(
+        "<a href='http://d/x/y/vellmont/2025-01-01/data/listings.csv.gz'>v</a><!-- <a href=z> -->"
+    )
+    (tmp_path / "b.html").write_text("<A HREF=http://d/x/y/Vellmont/2025-01-01/data/listings.csv>w</A><a>none</a>")
+    pages = read_saved_pages(spark, str(tmp_path))
+    assert pages.select("page_id").distinct().count() == 2
+    links = discovery.page_links(pages)
+    assert links.count() == 3
+    slugs = sorted(r.slug for r in discovery.catalog_cities(discovery.listing_file_links(links)).collect())
+    assert slugs == ["Vellmont", "vellmont"]
