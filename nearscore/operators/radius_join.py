@@ -29,6 +29,10 @@ from nearscore.functions import geo
 
 _CELL = ("_cx", "_cy", "_cz")
 
+# Distance tests one task may run for a single cell before the cell is split
+# across tasks (a few seconds of work per task).
+MAX_PAIRS_PER_TASK = 50_000_000
+
 
 def with_cartesian(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
     """Keep located rows and add their Cartesian coordinates."""
@@ -46,6 +50,7 @@ def radius_join(
     probe_point: tuple[str, str] = ("latitude", "longitude"),
     indexed_point: tuple[str, str] = ("latitude", "longitude"),
     distance_col: str | None = "distance_m",
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Every (probe, indexed) pair equal on ``on`` and at most ``radius_m`` apart.
 
@@ -55,6 +60,9 @@ def radius_join(
     other than ``on`` must not clash between the sides.
 
     Put the smaller side on the probe side: it is the one repeated per cell.
+
+    ``max_pairs_per_task`` bounds the distance tests of one cell in one task
+    (see :func:`_split_hot_cells`); ``None`` leaves hot cells whole.
     """
     if radius_m <= 0:
         raise ValueError("radius_m must be positive")
@@ -86,11 +94,61 @@ def radius_join(
         F.floor(F.col("_iz") / edge).alias("_cz"),
     )
 
+    salt: list[str] = []
+    if max_pairs_per_task:
+        p, i = _split_hot_cells(p, i, keys, max_pairs_per_task)
+        salt = ["_salt"]
+
     chord2 = geo.squared_chord(
         F.col("_px"), F.col("_py"), F.col("_pz"), F.col("_ix"), F.col("_iy"), F.col("_iz")
     )
     limit2 = geo.chord_for_distance(radius_m) ** 2
-    joined = p.join(i, on=keys + list(_CELL), how="inner").where(chord2 <= F.lit(limit2))
+    joined = p.join(i, on=keys + list(_CELL) + salt, how="inner").where(chord2 <= F.lit(limit2))
     if distance_col:
         joined = joined.withColumn(distance_col, geo.surface_distance(chord2))
-    return joined.drop(*_CELL, "_px", "_py", "_pz", "_ix", "_iy", "_iz")
+    return joined.drop(*_CELL, *salt, "_px", "_py", "_pz", "_ix", "_iy", "_iz")
+
+
+def _split_hot_cells(
+    p: DataFrame, i: DataFrame, keys: list[str], max_pairs_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """Salt the cells whose pair work would overload one task.
+
+    The work of a cell is (probe rows) x (indexed rows): quadratic, so a
+    dense centre holding a few per cent of the rows can hold most of the
+    distance tests, although its input is too small for adaptive execution
+    to call it skewed.  Cells whose work exceeds ``max_pairs_per_task`` get
+    ``n = ceil(work / max_pairs_per_task)`` salts, at most one per indexed
+    row: each indexed row of the cell takes one salt (by a hash of the
+    whole row) and each probe row of the cell is repeated once per salt,
+    so every pair still meets in exactly one task.  Other cells keep salt 0.
+
+    Counting rows per cell is a map-side combined aggregate.
+    """
+    cell_keys = keys + list(_CELL)
+    # One aggregate counts both sides: probe rows in _np, indexed rows in _ni.
+    sides = p.select(*cell_keys, F.lit(1).alias("_p1"), F.lit(0).alias("_i1")).unionByName(
+        i.select(*cell_keys, F.lit(0).alias("_p1"), F.lit(1).alias("_i1"))
+    )
+    counts = sides.groupBy(*cell_keys).agg(F.sum("_p1").alias("_np"), F.sum("_i1").alias("_ni"))
+    work = F.col("_np").cast("double") * F.col("_ni").cast("double")
+    hot = (
+        counts.where(work > F.lit(float(max_pairs_per_task)))
+        .select(
+            *cell_keys,
+            F.least(F.ceil(work / F.lit(float(max_pairs_per_task))), F.col("_ni")).cast("int").alias("_salts"),
+        )
+    )
+    # Every hot cell carries more than max_pairs_per_task of the join's work,
+    # so there are at most (total work / max_pairs_per_task) of them: a table
+    # far smaller than either side, sent to every task instead of shuffling
+    # both sides once more.
+    hot = F.broadcast(hot)
+    p = p.join(hot, cell_keys, "left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt")
+    ).drop("_salts")
+    spread = F.pmod(F.xxhash64(*i.columns), F.col("_salts")).cast("int")
+    i = i.join(hot, cell_keys, "left").select(
+        "*", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(spread).alias("_salt")
+    ).drop("_salts")
+    return p, i

@@ -29,9 +29,10 @@ def test_grid_join_equals_brute_force(spark):
     right += [(2000, "c0", 0.0, None), (2001, "c1", 0.0, 200.0)]
     ldf = spark.createDataFrame(left, "lid long, city string, latitude double, longitude double")
     rdf = spark.createDataFrame(right, "rid long, city string, rlat double, rlon double")
-    for radius in (50.0, 500.0, 2000.0):
-        got = radius_join(ldf, rdf, radius, on=["city"], indexed_point=("rlat", "rlon")).select(
-            "lid", "rid", "distance_m").collect()
+    for radius, split in ((50.0, None), (500.0, 50_000_000), (500.0, 20), (2000.0, 7)):
+        got = radius_join(
+            ldf, rdf, radius, on=["city"], indexed_point=("rlat", "rlon"), max_pairs_per_task=split
+        ).select("lid", "rid", "distance_m").collect()
         pairs = [(r[0], r[1]) for r in got]
         assert len(pairs) == len(set(pairs))
         want = set()
