@@ -33,8 +33,12 @@ def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     return TableStore.for_inputs(spark, data_dir, job)
 
 
-def _businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return biz.distinct_businesses(inputs.business_rows(spark, data_dir))
+def _businesses(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return biz.distinct_businesses(inputs.business_rows(spark, data_dir), columns)
+
+
+def _scoring_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _businesses(spark, data_dir, biz.SCORING_FIELDS)
 
 
 # Fields of the current listings that the scoring jobs read; the ranking
@@ -66,13 +70,13 @@ def business_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per category token occurrence of each business."""
-    return biz.category_tokens(_businesses(spark, data_dir))
+    return biz.category_tokens(_businesses(spark, data_dir, ("categories",)))
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored dictionary of distinct category tokens with dense ids."""
     store = _store(spark, data_dir, "category_dictionary")
-    tokens = biz.category_tokens(_businesses(spark, data_dir))
+    tokens = biz.category_tokens(_businesses(spark, data_dir, ("categories",)))
     store.replace(biz.category_dictionary(tokens), biz.DICTIONARY_TABLE)
     return store.read(biz.DICTIONARY_TABLE, schemas.CATEGORY_DICTIONARY)
 
@@ -98,7 +102,7 @@ def category_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored business-to-category bridge, through a dictionary of the same run."""
     store = _store(spark, data_dir, "category_bridge")
-    tokens = biz.category_tokens(_businesses(spark, data_dir))
+    tokens = biz.category_tokens(_businesses(spark, data_dir, ("categories",)))
     store.replace(biz.category_dictionary(tokens), biz.DICTIONARY_TABLE)
     dictionary = store.read(biz.DICTIONARY_TABLE, schemas.CATEGORY_DICTIONARY)
     store.replace(biz.category_bridge(tokens, dictionary), biz.BRIDGE_TABLE)
@@ -212,14 +216,14 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-city listing-business pairs within 500 m, with their distance."""
-    return scoring.pair_within_radius(_current(spark, data_dir), _businesses(spark, data_dir))
+    return scoring.pair_within_radius(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
 
 
 def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current listing of the offered cities for the offered categories."""
     store = _store(spark, data_dir, "listing_scores")
     scores = scoring.score_listings(
-        _current(spark, data_dir), _businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
+        _current(spark, data_dir), _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
     )
     scoring.write_scores(store, scores, replace_all=True)
     return scoring.read_scores(store)
@@ -227,7 +231,7 @@ def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scores_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero scores of every current listing for every category token."""
-    return scoring.sparse_scores(_current(spark, data_dir), _businesses(spark, data_dir))
+    return scoring.sparse_scores(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
 
 
 def city_category_scores(
@@ -236,7 +240,7 @@ def city_category_scores(
     """Score one city's current listings for one category into the score table."""
     store = _store(spark, data_dir, "city_category_scores")
     pair = spark.createDataFrame([(city, category)], schemas.SEARCH_SCOPE)
-    scores = scoring.score_listings(_current(spark, data_dir), _businesses(spark, data_dir), pair)
+    scores = scoring.score_listings(_current(spark, data_dir), _scoring_businesses(spark, data_dir), pair)
     scoring.write_scores(store, scores)
     return scoring.read_scores(store, city=city, category=category)
 
@@ -244,14 +248,14 @@ def city_category_scores(
 def listing_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current listing of the offered cities with its five scores side by side."""
     current = _current(spark, data_dir, NAMED_PLACE)
-    scores = scoring.score_listings(current, _businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
+    scores = scoring.score_listings(current, _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
     return scoring.score_matrix(scores, current, biz.OFFERED_CATEGORIES)
 
 
 def city_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offered city and category: listings, listings with a non-zero score, max and mean score."""
     scores = scoring.score_listings(
-        _current(spark, data_dir), _businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
+        _current(spark, data_dir), _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
     )
     return scoring.score_summary(scores)
 
@@ -262,7 +266,7 @@ def score_partition_replace(
     """Rescore one city and category over the stored score table; returns the whole table."""
     store = _store(spark, data_dir, "score_partition_replace")
     current = _current(spark, data_dir)
-    businesses = _businesses(spark, data_dir)
+    businesses = _scoring_businesses(spark, data_dir)
     scope = inputs.search_scope(spark, data_dir)
     if not store.exists(scoring.SCORES_TABLE):
         scoring.write_scores(store, scoring.score_listings(current, businesses, scope), replace_all=True)
@@ -282,13 +286,13 @@ def top_listings(
     current = _current(spark, data_dir, NAMED_PLACE)
     scope = inputs.search_scope(spark, data_dir)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
-    scores = scoring.score_listings(current, _businesses(spark, data_dir), pair)
+    scores = scoring.score_listings(current, _scoring_businesses(spark, data_dir), pair)
     return search.top_listings(scores, current, city, category)
 
 
 def _ranked_all(spark: SparkSession, data_dir: str) -> DataFrame:
     current = _current(spark, data_dir, NAMED_PLACE)
-    scores = scoring.score_listings(current, _businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
+    scores = scoring.score_listings(current, _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
     return search.top_listings_all(scores, current)
 
 

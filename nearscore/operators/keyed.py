@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def one_row_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Collapse rows that are copies of each other under ``keys``.
 
     For inputs where rows equal in ``keys`` are identical copies, any row is
-    the row.
+    the row.  Without ``columns`` every column is kept exactly as stored.
+    With ``columns``, only ``keys + columns`` are kept and copies collapse
+    as whole projected rows: a plain hash aggregate (no sort), whose
+    grouping treats NaN as equal to NaN and -0.0 as 0.0; use it where the
+    values feed computations rather than outputs.
     """
-    return df.dropDuplicates(list(keys))
+    if columns is None:
+        return df.dropDuplicates(list(keys))
+    return df.select(*keys, *[c for c in columns if c not in keys]).distinct()
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

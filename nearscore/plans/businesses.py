@@ -29,9 +29,17 @@ POINTS_TABLE = "business_points"
 OFFERED_CATEGORIES = ("Restaurants", "Shopping", "Pubs", "Chinese", "Italian")
 
 
-def distinct_businesses(rows: DataFrame) -> DataFrame:
-    """One row per business_id (repeated lines are copies)."""
-    return one_row_per_key(rows, ["business_id"])
+# Business fields that scoring reads.
+SCORING_FIELDS = ("city", "latitude", "longitude", "stars", "categories")
+
+
+def distinct_businesses(rows: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per business_id (repeated lines are copies).
+
+    ``columns`` keeps only those fields and collapses copies with a hash
+    aggregate (see :func:`one_row_per_key`).
+    """
+    return one_row_per_key(rows, ["business_id"], columns)
 
 
 def business_table(businesses: DataFrame) -> DataFrame:
