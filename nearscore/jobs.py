@@ -306,5 +306,5 @@ def top_listings_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search request from the precomputed rankings."""
     ranked = top_listings_all(spark, data_dir)
-    requests = inputs.search_requests(spark, data_dir).dropDuplicates(["request_id"])
+    requests = search.distinct_requests(inputs.search_requests(spark, data_dir))
     return search.answer_requests(requests, ranked)

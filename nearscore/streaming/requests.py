@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from nearscore import schemas
-from nearscore.plans.search import answer_requests
+from nearscore.plans.search import answer_requests, distinct_requests
 from nearscore.sources.store import PARTITION_PREFIX, TableStore, ensure_checkpoint_dir
 
 ANSWERS_TABLE = "request_answers"
@@ -35,7 +35,7 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 def append_answers(store: TableStore, requests: DataFrame, ranked: DataFrame) -> None:
     """Answer a batch of requests and append the answers not yet written."""
-    reqs = _with_day(requests.dropDuplicates(["request_id"]))
+    reqs = _with_day(distinct_requests(requests))
     if store.exists(ANSWERS_TABLE):
         # The days of one batch are a handful of values: list them so the
         # read of earlier answers is pruned to those partitions.
