@@ -59,13 +59,18 @@ def city_listings(rows: DataFrame, city: str) -> DataFrame:
     )
 
 
-def write_listings(store: TableStore, listings: DataFrame) -> DataFrame:
+def write_listings(store: TableStore, listings: DataFrame, append: bool = False) -> DataFrame:
     """Store typed listings partitioned by city.
 
     The cities in ``listings`` are replaced as a whole, in one write; all
-    other cities keep their rows.  Returns the stored table.
+    other cities keep their rows.  With ``append`` the rows are added to
+    whatever the cities hold, so loading the same files twice stores them
+    twice.  Returns the stored table.
     """
-    store.replace_partitions(listings, LISTINGS_TABLE, ["city"])
+    if append:
+        store.append(listings, LISTINGS_TABLE, ["city"])
+    else:
+        store.replace_partitions(listings, LISTINGS_TABLE, ["city"])
     return read_listings(store)
 
 

@@ -103,3 +103,16 @@ def test_listing_files_take_city_and_date_from_the_manifest(spark):
         (2, "Port Alder", "b", None, 85, "2025-01-01"),
         (3, "Vellmont", "c", 10.0, 40, "2025-02-01"),
     ]
+
+
+def test_listings_append_keeps_earlier_loads(spark):
+    from nearscore.plans.listings import write_listings
+
+    store = TableStore(spark, _scratch())
+    schema = "listing_id long, name string, city string, latitude double, longitude double, price int, " \
+        "number_of_reviews int, src_date date, loaded_at timestamp"
+    rows = spark.createDataFrame([(1, "a", "X", None, None, None, None, None, None)], schema)
+    write_listings(store, rows)
+    write_listings(store, rows, append=True)
+    assert write_listings(store, rows, append=True).count() == 3
+    assert write_listings(store, rows).count() == 1
