@@ -20,13 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from nearscore import schemas
 from nearscore.plans.search import answer_requests, distinct_requests
-from nearscore.sources.store import PARTITION_PREFIX, TableStore, ensure_checkpoint_dir
+from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 
 ANSWERS_TABLE = "request_answers"
 _STORED = StructType(schemas.REQUEST_ANSWERS.fields + [StructField("request_day", StringType())])
-_STORED_WITH_PARTITION = StructType(
-    _STORED.fields + [StructField(PARTITION_PREFIX + "request_day", StringType())]
-)
 
 
 def _with_day(df: DataFrame) -> DataFrame:
@@ -40,11 +37,8 @@ def append_answers(store: TableStore, requests: DataFrame, ranked: DataFrame) ->
         # The days of one batch are a handful of values: list them so the
         # read of earlier answers is pruned to those partitions.
         days = [r[0] for r in reqs.select("request_day").distinct().collect()]
-        answered = (
-            store.spark.read.schema(_STORED_WITH_PARTITION)
-            .parquet(store.path(ANSWERS_TABLE))
-            .where(F.col(PARTITION_PREFIX + "request_day").isin(days))
-            .select("request_id", "request_day")
+        answered = store.read(ANSWERS_TABLE, _STORED, ["request_day"], {"request_day": days}).select(
+            "request_id", "request_day"
         )
         reqs = reqs.join(answered, ["request_id", "request_day"], "left_anti")
     answers = _with_day(answer_requests(reqs.drop("request_day"), ranked))
