@@ -13,9 +13,9 @@ how an HTML5 parser reads a page, closely enough for catalogue pages:
 3. an anchor's attributes are read in order and the first ``href`` wins;
 4. character references in the value are decoded (``&amp;`` becomes ``&``).
 
-All of it runs as Spark regular expressions except step 4, which only runs
-on values that contain ``&`` and uses the HTML5 reference table of the
-Python standard library in an Arrow-batched function.
+All of it runs as Spark expressions except the decoding of uncommon
+character references, which uses the HTML5 reference table of the Python
+standard library in an Arrow-batched function.
 """
 
 from __future__ import annotations
@@ -123,9 +123,28 @@ def _decode_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else _decode_attribute_value(v))
 
 
+# The five references that links commonly hold, decoded on the JVM; '&amp;'
+# goes last so that '&amp;lt;' becomes '&lt;' and not '<'.
+_COMMON_REFERENCES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
+_ONLY_COMMON = r"^([^&]|&(amp|lt|gt|quot|apos);)*$"
+
+
 def decode_references(value: Column) -> Column:
-    """Decode character references; only values holding '&' leave the JVM."""
-    return F.when(value.contains("&"), _decode_batch(value)).otherwise(value)
+    """Decode character references.
+
+    Values without '&' pass unchanged, and values whose references are all
+    among the five common ones are decoded with column expressions.  Spark
+    runs a Python function over every row of its input, so only the values
+    with other references are handed to the Arrow-batched decoder; the rest
+    cross as nulls.
+    """
+    common = value
+    for ref, char in _COMMON_REFERENCES:
+        common = F.replace(common, F.lit(ref), F.lit(char))
+    plain = ~value.contains("&")
+    simple = value.rlike(_ONLY_COMMON)
+    decoded = _decode_batch(F.when(~plain & ~simple, value))
+    return F.when(plain, value).when(simple, common).otherwise(decoded)
 
 
 def url_slug(href: Column, piece_from_end: int = 4) -> Column:
