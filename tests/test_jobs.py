@@ -73,3 +73,29 @@ def test_offered_scope_and_discovery_in_one_call(spark, odd_dir):
     assert scope.count() == 6
     one_call = discovery.discover_shared_cities(inputs.catalog_pages(spark, odd_dir), inputs.business_rows(spark, odd_dir))
     assert sorted(one_call.collect()) == sorted(jobs.shared_cities(spark, odd_dir).collect())
+
+
+def test_partition_replace_rewrites_only_its_partition(spark, small_dir):
+    import os
+
+    from nearscore.plans import scoring
+    from nearscore.sources.store import TableStore
+
+    jobs.score_partition_replace(spark, small_dir)
+    table = TableStore.for_inputs(spark, small_dir, "score_partition_replace").path(scoring.SCORES_TABLE)
+
+    def files():
+        out = {}
+        for category in os.listdir(table):
+            if category.startswith("p_category="):
+                for city in os.listdir(os.path.join(table, category)):
+                    out[(category, city)] = sorted(os.listdir(os.path.join(table, category, city)))
+        return out
+
+    before = files()
+    jobs.score_partition_replace(spark, small_dir)
+    after = files()
+    target = ("p_category=Restaurants", "p_city=Port Alder")
+    assert after.keys() == before.keys() and target in after
+    assert after[target] != before[target]
+    assert all(after[k] == v for k, v in before.items() if k != target)
