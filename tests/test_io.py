@@ -116,3 +116,20 @@ def test_listings_append_keeps_earlier_loads(spark):
     write_listings(store, rows, append=True)
     assert write_listings(store, rows, append=True).count() == 3
     assert write_listings(store, rows).count() == 1
+
+
+def test_city_reload_leaves_other_cities_untouched(spark, small_dir):
+    from nearscore.plans.listings import LISTINGS_TABLE, city_listings, typed_listings, write_listings
+    from nearscore.sources import inputs
+
+    store = TableStore(spark, _scratch())
+    rows = inputs.listing_rows(spark, small_dir)
+    full = write_listings(store, typed_listings(rows)).count()
+    table = store.path(LISTINGS_TABLE)
+    before = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("p_city=")}
+    city = "Vellmont"
+    after_table = write_listings(store, city_listings(rows, city))
+    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("p_city=")}
+    assert after_table.count() == full
+    assert after["p_city=" + city] != before["p_city=" + city]
+    assert all(after[d] == files for d, files in before.items() if d != "p_city=" + city)
