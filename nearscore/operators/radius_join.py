@@ -14,8 +14,9 @@ A chord is never longer than the geodesic, so the cell ranges built from
 ``r`` never miss a match; the indexed side has a single cell, so no pair can
 appear twice.  Cartesian cells need no special case at the poles or across
 the antimeridian.  The join is an ordinary shuffle join on
-``keys + cell``: dense city centres make some cells hot, which adaptive
-query execution splits at run time.
+``keys + cell``.  Dense city centres make some cells hot, and their work
+grows with the square of their rows; such cells are salted across several
+tasks (see :func:`_split_hot_cells`).
 """
 
 from __future__ import annotations
