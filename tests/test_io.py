@@ -91,6 +91,11 @@ def test_listing_files_take_city_and_date_from_the_manifest(spark):
         fh.write(header + '1,"Loft, ""big""\nview",7,,47.1,-122.5,Private room,$85.00,1,3,\n2,b,7,,,,Hotel room,85.9,1,,\n')
     with open(os.path.join(base, "b c.csv"), "w") as fh:
         fh.write(header + "3,c,8,,10,20,Shared room, 40 ,1,2,2024-01-01\n")
+    # A delivery with extra columns in another order.
+    wide = os.path.join(base, "wide")
+    os.makedirs(wide)
+    with open(os.path.join(wide, "w.csv"), "w") as fh:
+        fh.write("name,id,license,latitude,longitude,price,number_of_reviews\nwide one,9,L-1,1.5,2.5,$10.00,4\n")
     manifest = spark.createDataFrame(
         [(os.path.join(base, "a.csv"), "Port Alder", "2025-01-01"), (os.path.join(base, "b c.csv"), "Vellmont", "2025-02-01")],
         "path string, src_city string, src_date string",
@@ -103,6 +108,10 @@ def test_listing_files_take_city_and_date_from_the_manifest(spark):
         (2, "Port Alder", "b", None, 85, "2025-01-01"),
         (3, "Vellmont", "c", 10.0, 40, "2025-02-01"),
     ]
+    load_listing_files(store, spark.createDataFrame(
+        [(os.path.join(wide, "w.csv"), "Gilwes", "2025-03-01")], "path string, src_city string, src_date string"))
+    wide_rows = [(r.listing_id, r.name, r.latitude, r.longitude, r.price) for r in read_listings(store, "Gilwes").collect()]
+    assert wide_rows == [(9, "wide one", 1.5, 2.5, None)]
 
 
 def test_listings_append_keeps_earlier_loads(spark):
