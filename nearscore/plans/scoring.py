@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nearscore import schemas
 from nearscore.functions.categories import split_categories
 from nearscore.functions.ratings import BUCKET_WEIGHTS, MIN_STARS, above_min_stars, bucket_weight, rating_bucket
-from nearscore.operators.radius_join import radius_join
+from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK, radius_join
 from nearscore.sources.store import TableStore
 
 RADIUS_M = 500.0
@@ -56,12 +56,17 @@ def rated_tokens(
 
 
 def scored_pairs(
-    listings: DataFrame, tokens: DataFrame, radius_m: float = RADIUS_M, probe: str = "listings"
+    listings: DataFrame,
+    tokens: DataFrame,
+    radius_m: float = RADIUS_M,
+    probe: str = "listings",
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
     """(listing_id, city, category, weight) for every listing near a rated token.
 
     ``probe`` names the side that is listed under every grid cell its radius
     touches (up to eight rows per point); pick the smaller one.
+    ``max_pairs_per_task`` is passed to :func:`radius_join`.
     """
     if probe not in ("listings", "tokens"):
         raise ValueError("probe must be 'listings' or 'tokens'")
@@ -74,9 +79,15 @@ def scored_pairs(
         "weight",
     )
     if probe == "listings":
-        pairs = radius_join(places, rated, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), distance_col=None)
+        pairs = radius_join(
+            places, rated, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), distance_col=None,
+            max_pairs_per_task=max_pairs_per_task,
+        )
     else:
-        pairs = radius_join(rated, places, radius_m, on=["city"], probe_point=("b_lat", "b_lon"), distance_col=None)
+        pairs = radius_join(
+            rated, places, radius_m, on=["city"], probe_point=("b_lat", "b_lon"), distance_col=None,
+            max_pairs_per_task=max_pairs_per_task,
+        )
     return pairs.select("listing_id", "city", "category", F.col("weight").cast("bigint").alias("weight"))
 
 
@@ -88,6 +99,7 @@ def score_listings(
     min_stars: float = MIN_STARS,
     weights: dict[int, int] | None = None,
     probe: str = "tokens",
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Scores of every listing of a scope city for every category offered there.
 
@@ -97,7 +109,7 @@ def score_listings(
     scores are included.
     """
     return score_listings_from_tokens(
-        listings, rated_tokens(businesses, min_stars, weights), scope, radius_m, probe
+        listings, rated_tokens(businesses, min_stars, weights), scope, radius_m, probe, max_pairs_per_task
     )
 
 
@@ -107,6 +119,7 @@ def score_listings_from_tokens(
     scope: DataFrame,
     radius_m: float = RADIUS_M,
     probe: str = "tokens",
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Scores from rated token occurrences (see :func:`rated_tokens` and
     :func:`rated_tokens_from_tables`).
@@ -118,7 +131,7 @@ def score_listings_from_tokens(
     pairs = scope.select("city", "category").distinct()
     in_scope = listings.join(pairs.select("city").distinct(), "city", "left_semi")
     contributions = scored_pairs(
-        in_scope, tokens.join(pairs, ["city", "category"], "left_semi"), radius_m, probe
+        in_scope, tokens.join(pairs, ["city", "category"], "left_semi"), radius_m, probe, max_pairs_per_task
     )
     zeros = in_scope.select("listing_id", "city").join(pairs, "city").select(
         "listing_id", "city", "category", F.lit(0).cast("bigint").alias("weight")
@@ -168,9 +181,12 @@ def sparse_scores(
     radius_m: float = RADIUS_M,
     min_stars: float = MIN_STARS,
     weights: dict[int, int] | None = None,
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Non-zero scores of every listing for every category token, any city."""
-    contributions = scored_pairs(listings, rated_tokens(businesses, min_stars, weights), radius_m)
+    contributions = scored_pairs(
+        listings, rated_tokens(businesses, min_stars, weights), radius_m, "listings", max_pairs_per_task
+    )
     return (
         contributions.groupBy("listing_id", "city", "category")
         .agg(F.sum("weight").cast("bigint").alias("score"))
@@ -178,15 +194,21 @@ def sparse_scores(
     )
 
 
-def pair_within_radius(listings: DataFrame, businesses: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
+def pair_within_radius(
+    listings: DataFrame,
+    businesses: DataFrame,
+    radius_m: float = RADIUS_M,
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
+) -> DataFrame:
     """Every same-city (listing, business) pair at most ``radius_m`` apart."""
     probe = listings.select("listing_id", "city", "latitude", "longitude")
     indexed = businesses.select(
         "business_id", "city", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon")
     )
-    return radius_join(probe, indexed, radius_m, on=["city"], indexed_point=("b_lat", "b_lon")).select(
-        "listing_id", "business_id", "city", "distance_m"
+    pairs = radius_join(
+        probe, indexed, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), max_pairs_per_task=max_pairs_per_task
     )
+    return pairs.select("listing_id", "business_id", "city", "distance_m")
 
 
 def score_matrix(scores: DataFrame, listings: DataFrame, categories: tuple[str, ...]) -> DataFrame:

@@ -51,3 +51,10 @@ def test_sparse_scores_agree_with_scope_scores(spark, odd_dir):
     assert sorted(map(tuple, dense.select("listing_id", "city", "category", "score").collect())) == sorted(
         map(tuple, sparse.select("listing_id", "city", "category", "score").collect())
     )
+
+
+def test_splitting_hot_cells_changes_no_score(spark, odd_dir):
+    current, businesses, scope = _inputs(spark, odd_dir)
+    base = sorted(map(tuple, scoring.score_listings(current, businesses, scope, max_pairs_per_task=None).collect()))
+    split = scoring.score_listings(current, businesses, scope, max_pairs_per_task=3)
+    assert sorted(map(tuple, split.collect())) == base
