@@ -22,26 +22,33 @@ from __future__ import annotations
 
 import html.entities
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Comments run to "-->" (or to the end of an unclosed page).
 _COMMENT = r"(?s)<!--.*?(-->|$)"
+# The text inside a tag: runs of plain characters and quoted values.  The
+# quantifiers are possessive (never give back), so a tag with a very long
+# attribute value is read in a loop instead of one stack frame per character.
+_TAG_BODY = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 # Elements whose content is text, not markup, up to their own end tag.
 _RAW_TEXT = (
     r"(?is)<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(</\1[\s/>]|$)"
+    + _TAG_BODY
+    + r">.*?(</\1[\s/>]|$)"
 )
 # Any start tag: its name and its attribute text.  Quoted attribute values
 # may hold '>' or '<a', so tags are read one after another from the start of
 # the page and markup inside a value is never taken for a tag.
-START_TAG = r"<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+START_TAG = r"<([A-Za-z][^\s/>]*+)(" + _TAG_BODY + r")>"
 # One attribute: its name and, optionally, '=' and a value in double, single
 # or no quotes.
-_ATTRIBUTE = r"([^\s/>\"'=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?"
+_ATTRIBUTE = r"([^\s/>\"'=][^\s/>=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?"
 
 
 def strip_inert_markup(page: Column) -> Column:
@@ -118,6 +125,11 @@ def _decode_attribute_value(value: str) -> str:
     return _REF.sub(replace, value)
 
 
+# Ship this module's functions to Python workers by value, so that decoding
+# works where the package is installed on the driver only.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(StringType())
 def _decode_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else _decode_attribute_value(v))
