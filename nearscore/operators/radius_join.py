@@ -137,7 +137,7 @@ def _split_hot_cells(
         counts.where(work > F.lit(float(max_pairs_per_task)))
         .select(
             *cell_keys,
-            F.least(F.ceil(work / F.lit(float(max_pairs_per_task))), F.col("_ni")).cast("int").alias("_salts"),
+            F.least(F.ceil(work / F.lit(float(max_pairs_per_task))), F.col("_ni")).cast("bigint").alias("_salts"),
         )
     )
     # Every hot cell carries more than max_pairs_per_task of the join's work,
@@ -146,10 +146,13 @@ def _split_hot_cells(
     # both sides once more.
     hot = F.broadcast(hot)
     p = p.join(hot, cell_keys, "left").select(
-        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt")
+        "*",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_salts"), F.lit(1).cast("bigint")) - 1)).alias(
+            "_salt"
+        ),
     ).drop("_salts")
-    spread = F.pmod(F.xxhash64(*i.columns), F.col("_salts")).cast("int")
+    spread = F.pmod(F.xxhash64(*i.columns), F.col("_salts"))
     i = i.join(hot, cell_keys, "left").select(
-        "*", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(spread).alias("_salt")
+        "*", F.when(F.col("_salts").isNull(), F.lit(0).cast("bigint")).otherwise(spread).alias("_salt")
     ).drop("_salts")
     return p, i
