@@ -3,6 +3,7 @@ way and run again, end with the same tables as one uninterrupted run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -118,3 +119,27 @@ def test_snapshot_merge_rewrites_only_touched_cities(spark, odd_dir):
     assert "p_city=Vellmont" in after and "p_city=Vellmont" not in before
     assert all(after[f] == files for f, files in before.items())
     assert_same_rows(merged.drop("loaded_at"), odd_dir, reference_sql()["listing_snapshot_merge"])
+
+
+def test_merge_handles_a_listing_that_changes_city(spark):
+    from nearscore import schemas
+
+    store = _store(spark)
+    cols = schemas.CURRENT_LISTINGS.fieldNames()
+
+    def rows(data):
+        return spark.createDataFrame(data, schemas.CURRENT_LISTINGS).select(*cols)
+
+    # Listings made up for the test: listing 2 is the only one in city B and
+    # moves to city C in a later snapshot; listing 1 stays in A.
+    first = rows([
+        (1, "A", "one", 1.0, 1.0, 10, 1, dt.date(2025, 1, 1), dt.datetime(2025, 1, 2)),
+        (2, "B", "two", 2.0, 2.0, 20, 2, dt.date(2025, 1, 1), dt.datetime(2025, 1, 2)),
+    ])
+    listing_plans.upsert_current(store, first)
+    later = rows([(2, "C", "two moved", 3.0, 3.0, 30, 3, dt.date(2025, 2, 1), dt.datetime(2025, 2, 2))])
+    listing_plans.upsert_current(store, later)
+    stale = rows([(2, "B", "two old", 2.0, 2.0, 20, 2, dt.date(2024, 12, 1), dt.datetime(2025, 3, 1))])
+    listing_plans.upsert_current(store, stale)
+    got = sorted((r.listing_id, r.city, r.name) for r in listing_plans.read_current(store).collect())
+    assert got == [(1, "A", "one"), (2, "C", "two moved")]
