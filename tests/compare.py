@@ -41,13 +41,37 @@ def as_multiset(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
+def _close(a: tuple, b: tuple, tolerance: float) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > tolerance * max(1.0, abs(x)):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_off(missing: Counter, extra: Counter, tolerance: float) -> None:
+    """Match rows that differ only by float rounding at the last kept digit."""
+    for row in list(missing.elements()):
+        for other in list(extra):
+            if extra[other] and _close(row, other, tolerance):
+                missing[row] -= 1
+                extra[other] -= 1
+                break
+    missing += Counter()
+    extra += Counter()
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6, tolerance: float = 1e-6) -> None:
     cols, expected = duckdb_rows(data_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = as_multiset([tuple(r) for r in spark_df.collect()], digits)
     want = as_multiset(expected, digits)
     missing = want - got
     extra = got - want
+    if missing and extra and sum(missing.values()) <= 1000:
+        _pair_off(missing, extra, tolerance)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
