@@ -260,6 +260,26 @@ def city_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_summary(scores)
 
 
+def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score changes of the offered cities and categories between the two
+    latest snapshot months: what a monthly refresh moved in the rankings.
+
+    The earlier side scores the listings as they stood before the latest
+    month's snapshots, the later side all listings; the business file is
+    the same for both.
+    """
+    rows = inputs.listing_rows(spark, data_dir)
+    months = listings.latest_snapshot_months(rows, 2)
+    businesses = _scoring_businesses(spark, data_dir)
+    scope = inputs.search_scope(spark, data_dir)
+    after = scoring.score_listings(listings.current_listings(rows, PLACE), businesses, scope)
+    if len(months) < 2:
+        before = spark.createDataFrame([], schemas.LISTING_SCORES)
+    else:
+        before = scoring.score_listings(listings.listings_as_of(rows, months[0], PLACE), businesses, scope)
+    return scoring.score_changes(before, after)
+
+
 def score_partition_replace(
     spark: SparkSession, data_dir: str, city: str = SEARCH_CITY, category: str = SEARCH_CATEGORY
 ) -> DataFrame:

@@ -103,6 +103,23 @@ def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataF
     return newest.select("listing_id", *keep)
 
 
+def listings_as_of(rows: DataFrame, before: str, columns: list[str] | None = None) -> DataFrame:
+    """The current listings as they stood before a date: only snapshots
+    dated earlier than ``before`` (``YYYY-MM-DD``) count, however late their
+    files arrived."""
+    return current_listings(rows.where(F.col("src_date") < F.lit(before).cast("date")), columns)
+
+
+def latest_snapshot_months(rows: DataFrame, n: int = 2) -> list[str]:
+    """First days of the ``n`` latest months with a snapshot, newest first.
+
+    A short list of dates (metadata), gathered to parameterise a comparison.
+    """
+    month = F.trunc(F.col("src_date"), "month")
+    found = rows.select(month.alias("m")).distinct().orderBy(F.col("m").desc()).limit(n).collect()
+    return [r[0].isoformat() for r in found]
+
+
 def read_current(store: TableStore) -> DataFrame:
     return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"])
 

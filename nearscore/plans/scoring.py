@@ -226,6 +226,28 @@ def score_matrix(scores: DataFrame, listings: DataFrame, categories: tuple[str,
     )
 
 
+def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Listing scores that differ between two score tables.
+
+    One row per (listing, category) whose score is not the same in both,
+    including rows present on one side only (the other score is null).  The
+    city is the later one where the listing has both.
+    """
+    b = before.select("listing_id", "category", F.col("city").alias("_city_before"), F.col("score").alias("score_before"))
+    a = after.select("listing_id", "category", F.col("city").alias("_city_after"), F.col("score").alias("score_after"))
+    return (
+        b.join(a, ["listing_id", "category"], "full")
+        .where(~F.col("score_before").eqNullSafe(F.col("score_after")))
+        .select(
+            "listing_id",
+            F.coalesce("_city_after", "_city_before").alias("city"),
+            "category",
+            "score_before",
+            "score_after",
+        )
+    )
+
+
 def score_summary(scores: DataFrame) -> DataFrame:
     """Per (city, category): listings scored, listings with a non-zero score,
     and the highest and mean score.  A check that a city's scores are not
@@ -270,6 +292,7 @@ __all__ = [
     "rated_tokens_from_tables",
     "score_listings",
     "score_listings_from_tokens",
+    "score_changes",
     "score_matrix",
     "scored_pairs",
     "sparse_scores",

@@ -107,3 +107,43 @@ SELECT city, category, CAST(count(*) AS BIGINT) AS listings,
   CAST(count(*) FILTER (WHERE score > 0) AS BIGINT) AS scored_listings,
   CAST(max(score) AS BIGINT) AS max_score, avg(score) AS mean_score
 FROM scores GROUP BY city, category"""
+
+
+def _scored(current: str, tag: str) -> str:
+    """Brute-force score CTEs over the listing CTE ``current``, names ending in ``tag``."""
+    return f"""points_{tag} AS (
+  SELECT listing_id, city, {_ecef('l')}
+  FROM (SELECT *, radians(latitude) AS p, radians(longitude) AS l,
+          6378137e0 / sqrt(1 - 6.6943799901413165e-3 * pow(sin(radians(latitude)), 2)) AS n
+        FROM {current} WHERE {LOCATED}) t
+), near_{tag} AS (
+  SELECT l.listing_id, b.stars, b.categories,
+    2 * 6371008.8 * asin(least(1e0, sqrt((l_x - b_x) * (l_x - b_x) + (l_y - b_y) * (l_y - b_y) + (l_z - b_z) * (l_z - b_z))
+                                       / (2 * 6371008.8))) AS distance_m
+  FROM points_{tag} l JOIN business_points b ON l.city = b.city
+), sums_{tag} AS (
+  SELECT listing_id, category, sum({WEIGHT}) AS score
+  FROM (SELECT listing_id, stars, unnest(string_split(categories, ', ')) AS category
+        FROM near_{tag} WHERE distance_m <= 500 AND stars > 3 AND NOT isnan(stars) AND categories IS NOT NULL) t
+  GROUP BY listing_id, category
+), scores_{tag} AS (
+  SELECT c.listing_id, c.city, s.category, CAST(coalesce(x.score, 0) AS BIGINT) AS score
+  FROM {current} c
+  JOIN (SELECT DISTINCT city, category FROM search_scope) s ON c.city = s.city
+  LEFT JOIN sums_{tag} x ON x.listing_id = c.listing_id AND x.category = s.category
+)"""
+
+
+SCORE_CHANGES_SQL = f"""{BASE},
+latest_month AS (
+  SELECT max(date_trunc('month', src_date)) AS m FROM listing_rows
+), earlier_listings AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY src_date DESC, loaded_at DESC) AS rn
+    FROM typed_listings WHERE src_date < (SELECT m FROM latest_month)) t
+  WHERE rn = 1
+), {_scored('earlier_listings', 'before')}, {_scored('current_listings', 'after')}
+SELECT coalesce(a.listing_id, b.listing_id) AS listing_id, coalesce(a.city, b.city) AS city,
+  coalesce(a.category, b.category) AS category, b.score AS score_before, a.score AS score_after
+FROM scores_before b FULL JOIN scores_after a ON a.listing_id = b.listing_id AND a.category = b.category
+WHERE b.score IS DISTINCT FROM a.score"""

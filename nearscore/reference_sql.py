@@ -46,4 +46,5 @@ def reference_sql() -> dict[str, str]:
         "search_request_answers": s.SEARCH_REQUEST_ANSWERS_SQL,
         "search_request_stream": s.SEARCH_REQUEST_ANSWERS_SQL,
         "city_score_summary": s.CITY_SCORE_SUMMARY_SQL,
+        "score_changes": s.SCORE_CHANGES_SQL,
     }
