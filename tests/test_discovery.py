@@ -74,3 +74,48 @@ def test_saved_page_files_read_as_a_page_table(spark, tmp_path):
     assert links.count() == 3
     slugs = sorted(r.slug for r in discovery.catalog_cities(discovery.listing_file_links(links)).collect())
     assert slugs == ["Vellmont", "vellmont"]
+
+
+def _fragments():
+    from hypothesis import strategies as st
+
+    url = st.sampled_from(["http://d/c/r/port-alder/2025-01-01/data/listings.csv.gz", "/about.html", "#top",
+                           "listings.csv", "http://d/a?v=2&amp;src=c", "a b", "x>y", ""])
+    value = st.tuples(st.sampled_from(['"', "'", ""]), url).map(
+        lambda qv: qv[0] + qv[1] + qv[0] if qv[0] or (qv[1] and " " not in qv[1] and ">" not in qv[1]) else '"' + qv[1] + '"'
+    )
+    name = st.sampled_from(["a", "A"])
+    href = st.sampled_from(["href", "HREF", "Href"])
+    extra = st.sampled_from(["", ' class="x"', " title='1 > 0'", " data-x=\"<a href=no>\"", " name=top"])
+    anchor = st.tuples(name, extra, href, value, extra).map(lambda t: f"<{t[0]}{t[1]} {t[2]}={t[3]}{t[4]}>x</{t[0]}>")
+    bare = st.sampled_from(["<a>none</a>", "<a name='n'>n</a>", "<abbr title=x>y</abbr>", "<area href=z>"])
+    hidden = st.sampled_from([
+        "<!-- <a href='c'>c</a> -->",
+        "<script>var s = \"<a href='s'>\";</script>",
+        "<SCRIPT type=x>document.write('<a href=t>')</SCRIPT>",
+        "<style>a[href='q'] {}</style>",
+    ])
+    text = st.sampled_from(["", "text", "<p>para</p>", "<div class='d'>", "</div>", "<br/>", "1 < 2 > 0"])
+    return st.lists(st.one_of(anchor, bare, hidden, text), max_size=12).map("".join)
+
+
+def test_generated_pages_match_html_parser(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from nearscore.plans import discovery
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(_fragments(), min_size=20, max_size=40))
+    def check(pages):
+        df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id long, html string")
+        got = sorted(map(tuple, discovery.page_links(df).collect()), key=str)
+        want = []
+        for i, page in enumerate(pages):
+            parser = _Anchors()
+            parser.feed(page)
+            parser.close()
+            want += [(i, n + 1, h) for n, h in enumerate(parser.hrefs)]
+        assert got == sorted(want, key=str)
+
+    check()
