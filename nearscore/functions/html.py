@@ -30,8 +30,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Comments run to "-->" (or to the end of an unclosed page).
-_COMMENT = r"(?s)<!--.*?(-->|$)"
+# Comments: "<!-->" and "<!--->" are empty comments; others run to "-->"
+# or "--!>", or to the end of an unclosed page.  "<!..." and "<?...>" that
+# open no comment are bogus comments that end at the first ">".
+_COMMENT = r"(?s)<!--(?:-?>|.*?(?:--!?>|$))|<!(?!--)[^>]*+>|<\?[^>]*+>"
 # The text inside a tag: runs of plain characters and quoted values.  The
 # quantifiers are possessive (never give back), so a tag with a very long
 # attribute value is read in a loop instead of one stack frame per character.
@@ -52,7 +54,11 @@ _ATTRIBUTE = r"([^\s/>\"'=][^\s/>=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+
 
 
 def strip_inert_markup(page: Column) -> Column:
-    """Page text with comments and raw-text elements removed."""
+    """Page text with comments and raw-text elements removed.
+
+    Comments go first, so a comment holding "<script" hides it; a script
+    whose text holds "<!--" is an edge the catalogue pages do not have.
+    """
     return F.regexp_replace(F.regexp_replace(page, _COMMENT, " "), _RAW_TEXT, " ")
 
 
