@@ -18,11 +18,14 @@ def with_dense_ids(df: DataFrame, order_col: str, id_col: str = "id", partitions
     """Add ``id_col``: 0-based position of each row in ``order_col`` order.
 
     ``order_col`` must be unique.  The numbered rows are checkpointed so that
-    a recomputed partition cannot change its numbering.
+    a recomputed partition cannot change its numbering.  ``partitions`` fixes
+    the number of ranges; by default Spark sizes them.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    # Without a partition count the range exchange uses the shuffle setting,
+    # and adaptive execution merges neighbouring ranges that are small.
+    ranged = df.repartitionByRange(partitions, F.col(order_col)) if partitions else df.repartitionByRange(F.col(order_col))
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
     ).checkpoint()
