@@ -169,10 +169,13 @@ def rated_tokens_from_tables(
 
 
 def offered_scope(spark, cities: list[str], categories: list[str]) -> DataFrame:
-    """Every pairing of the given cities and categories: the scope of a run."""
-    c = spark.createDataFrame([(x,) for x in cities], "city string")
-    k = spark.createDataFrame([(x,) for x in categories], "category string")
-    return c.crossJoin(k)
+    """Every pairing of the given cities and categories: the scope of a run.
+
+    Both lists are arguments of the run, so their pairs are listed here and
+    handed to Spark as one small table.
+    """
+    pairs = [(city, category) for city in dict.fromkeys(cities) for category in dict.fromkeys(categories)]
+    return spark.createDataFrame(pairs, "city string, category string")
 
 
 def sparse_scores(
