@@ -143,3 +143,17 @@ def test_merge_handles_a_listing_that_changes_city(spark):
     listing_plans.upsert_current(store, stale)
     got = sorted((r.listing_id, r.city, r.name) for r in listing_plans.read_current(store).collect())
     assert got == [(1, "A", "one"), (2, "C", "two moved")]
+
+
+def test_replayed_request_batch_adds_nothing(spark, odd_dir):
+    from nearscore.streaming.requests import append_answers, read_answers
+
+    store = _store(spark)
+    ranked = jobs.top_listings_all(spark, odd_dir)
+    batch = inputs.search_requests(spark, odd_dir).where(F.col("requested_at") < F.lit("2026-02-01"))
+    append_answers(store, batch, ranked)
+    first = sorted(map(tuple, read_answers(store).collect()), key=str)
+    # The same micro-batch again, as after a restart that lost its commit.
+    append_answers(store, batch, ranked)
+    assert sorted(map(tuple, read_answers(store).collect()), key=str) == first
+    assert len(first) > 0
