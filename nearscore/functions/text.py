@@ -22,9 +22,14 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
 
+# White space removed around numbers: blank, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_space(c: Column) -> Column:
     """Remove white space (blank, tab, line breaks, form feed) at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def decimal_text_to_double(c: Column) -> Column:
