@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,6 +32,23 @@ REPORT_TABLE = "listing_file_report"
 FILE_KEY = ("src_city", "src_date", "loaded_at")
 
 
+# Each typed listing column: the raw fields it reads and how it reads them.
+_TYPED = {
+    "name": (("name",), lambda: F.col("name")),
+    "city": (("src_city",), lambda: F.col("src_city")),
+    "latitude": (("latitude",), lambda: decimal_text_to_double(F.col("latitude"))),
+    "longitude": (("longitude",), lambda: decimal_text_to_double(F.col("longitude"))),
+    "price": (("price",), lambda: integer_text_to_int(F.col("price"))),
+    "number_of_reviews": (("number_of_reviews",), lambda: integer_text_to_int(F.col("number_of_reviews"))),
+    "src_date": (("src_date",), lambda: F.col("src_date")),
+    "loaded_at": (("loaded_at",), lambda: F.col("loaded_at")),
+}
+
+
+def _listing_id() -> Column:
+    return F.col("id").try_cast("bigint").alias("listing_id")
+
+
 def typed_listings(rows: DataFrame) -> DataFrame:
     """One typed row per listing line; the city is the file's ``src_city``.
 
@@ -39,17 +56,7 @@ def typed_listings(rows: DataFrame) -> DataFrame:
     prices and review counts read truncated integer text; anything else is
     null, never an error.
     """
-    return rows.select(
-        F.col("id").try_cast("bigint").alias("listing_id"),
-        F.col("name"),
-        F.col("src_city").alias("city"),
-        decimal_text_to_double(F.col("latitude")).alias("latitude"),
-        decimal_text_to_double(F.col("longitude")).alias("longitude"),
-        integer_text_to_int(F.col("price")).alias("price"),
-        integer_text_to_int(F.col("number_of_reviews")).alias("number_of_reviews"),
-        F.col("src_date"),
-        F.col("loaded_at"),
-    )
+    return rows.select(_listing_id(), *[read().alias(name) for name, (_, read) in _TYPED.items()])
 
 
 def city_listings(rows: DataFrame, city: str) -> DataFrame:
@@ -93,14 +100,16 @@ def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataF
     ``loaded_at``; lines equal on both are copies.  The result does not
     depend on the order in which files arrive.
 
+    The text fields are read as numbers only for the winning lines, after
+    the reduction, so a listing repeated in many snapshots is parsed once.
     ``columns`` limits the result to ``listing_id`` and the named columns, so
-    that the scan reads only the fields a job needs (the newest row is
+    that the scan reads only the fields a job needs (the newest line is
     carried as one value, which column pruning cannot look into).
     """
     keep = schemas.CURRENT_LISTINGS.fieldNames()[1:] if columns is None else list(columns)
-    typed = typed_listings(rows).select("listing_id", *dict.fromkeys(keep + MERGE_ORDER))
-    newest = newest_per_key(typed, ["listing_id"], MERGE_ORDER)
-    return newest.select("listing_id", *keep)
+    raw = list(dict.fromkeys([f for name in keep for f in _TYPED[name][0]] + MERGE_ORDER))
+    newest = newest_per_key(rows.select(_listing_id(), *raw), ["listing_id"], MERGE_ORDER)
+    return newest.select("listing_id", *[_TYPED[name][1]().alias(name) for name in keep])
 
 
 def listings_as_of(rows: DataFrame, before: str, columns: list[str] | None = None) -> DataFrame:
