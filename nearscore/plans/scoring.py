@@ -186,12 +186,33 @@ def sparse_scores(
     weights: dict[int, int] | None = None,
     max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
-    """Non-zero scores of every listing for every category token, any city."""
-    contributions = scored_pairs(
-        listings, rated_tokens(businesses, min_stars, weights), radius_m, "listings", max_pairs_per_task
+    """Non-zero scores of every listing for every category token, any city.
+
+    Every token counts here, so businesses join the listings once each,
+    carrying their token list, and the tokens are unfolded only for pairs
+    within the radius: a business with many tokens costs one distance test
+    per listing, not one per token.
+    """
+    w = bucket_weight(rating_bucket(F.col("stars")), weights)
+    rated = (
+        businesses.where(above_min_stars(F.col("stars"), min_stars))
+        .select(
+            "city",
+            F.col("latitude").alias("b_lat"),
+            F.col("longitude").alias("b_lon"),
+            w.cast("bigint").alias("weight"),
+            split_categories(F.col("categories")).alias("tokens"),
+        )
+        .where((F.col("weight") != 0) & (F.size("tokens") > 0))
+    )
+    places = listings.select("listing_id", "city", "latitude", "longitude")
+    pairs = radius_join(
+        places, rated, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), distance_col=None,
+        max_pairs_per_task=max_pairs_per_task,
     )
     return (
-        contributions.groupBy("listing_id", "city", "category")
+        pairs.select("listing_id", "city", "weight", F.explode("tokens").alias("category"))
+        .groupBy("listing_id", "city", "category")
         .agg(F.sum("weight").cast("bigint").alias("score"))
         .where(F.col("score") > 0)
     )
