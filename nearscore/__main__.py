@@ -18,10 +18,16 @@ from pyspark.sql import SparkSession
 
 from nearscore import jobs
 
+def _is_job(fn) -> bool:
+    """A job takes (spark, data_dir) and only optional parameters after them."""
+    params = list(inspect.signature(fn).parameters.values())[2:]
+    return all(p.default is not inspect.Parameter.empty for p in params)
+
+
 JOBS = {
     name: fn
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if not name.startswith("_") and fn.__module__ == jobs.__name__
+    if not name.startswith("_") and fn.__module__ == jobs.__name__ and _is_job(fn)
 }
 
 

@@ -316,15 +316,19 @@ def _ranked_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_listings_all(scores, current)
 
 
-def top_listings_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored top five listings of every offered city and category."""
-    store = _store(spark, data_dir, "top_listings_all")
+def stored_rankings(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
+    """Precompute the rankings of every offered pair into ``store``; returns the stored table."""
     search.write_ranked(store, _ranked_all(spark, data_dir))
     return search.read_ranked(store)
 
 
+def top_listings_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored top five listings of every offered city and category."""
+    return stored_rankings(spark, data_dir, _store(spark, data_dir, "top_listings_all"))
+
+
 def search_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search request from the precomputed rankings."""
-    ranked = top_listings_all(spark, data_dir)
+    ranked = stored_rankings(spark, data_dir, _store(spark, data_dir, "search_request_answers"))
     requests = search.distinct_requests(inputs.search_requests(spark, data_dir))
     return search.answer_requests(requests, ranked)

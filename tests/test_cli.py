@@ -10,6 +10,7 @@ from nearscore.__main__ import JOBS, main
 def test_every_job_is_listed():
     assert {"listing_scores", "top_listings", "city_listing_load", "page_links"} <= set(JOBS)
     assert not any(name.startswith("_") for name in JOBS)
+    assert "stored_rankings" not in JOBS
 
 
 def test_runs_a_job_with_parameters(spark, small_dir, capsys):
