@@ -157,3 +157,16 @@ def test_replayed_request_batch_adds_nothing(spark, odd_dir):
     append_answers(store, batch, ranked)
     assert sorted(map(tuple, read_answers(store).collect()), key=str) == first
     assert len(first) > 0
+
+
+def test_merge_result_does_not_depend_on_file_order(spark, small_dir):
+    rows = inputs.listing_rows(spark, small_dir)
+    expected = sorted(map(tuple, listing_plans.current_listings(rows).collect()), key=str)
+    for seed in (1, 2):
+        store = _store(spark)
+        # Files go into three deliveries in an order set by the seed.
+        group = F.pmod(F.xxhash64(F.lit(seed), "src_city", "src_date", "loaded_at"), F.lit(3))
+        for g in (2, 0, 1):
+            listing_plans.merge_current_listings(store, rows.where(group == g))
+        got = sorted(map(tuple, listing_plans.read_current(store).collect()), key=str)
+        assert got == expected
