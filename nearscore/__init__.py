@@ -10,7 +10,8 @@ The package is a set of DataFrame-in, DataFrame-out building blocks on Spark:
 * ``plans``      the data jobs themselves (listing ingest, business
   normalisation, scoring, search, city discovery, resumable runs);
 * ``streaming``  Structured Streaming jobs (listing merge, request answering);
-* ``jobs``       one entry point per job taking ``(spark, data_dir)``.
+* ``jobs``       one entry point per job taking ``(spark, data_dir)``;
+  ``python -m nearscore JOB DATA_DIR`` runs one from the command line.
 """
 
 __version__ = "0.1.0"
