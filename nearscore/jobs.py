@@ -8,6 +8,10 @@ folder, and return the stored table read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,23 @@ SCORE_CATEGORY = "Pubs"
 LISTINGS_STORE = "listings"
 
 
+@contextmanager
+def _kept(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Keep inputs that several branches of one write read, for that write only.
+
+    The scoring plan reads the current listings and the businesses in more
+    than one branch (pairs, zero rows, hot-cell counts); keeping them avoids
+    recomputing their aggregates.  They are released once the write is done,
+    since the job then returns the stored table.
+    """
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames]
+    try:
+        yield kept
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     ensure_checkpoint_dir(spark)
     return TableStore.for_inputs(spark, data_dir, job)
@@ -222,10 +243,9 @@ def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current listing of the offered cities for the offered categories."""
     store = _store(spark, data_dir, "listing_scores")
-    scores = scoring.score_listings(
-        _current(spark, data_dir), _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
-    )
-    scoring.write_scores(store, scores, replace_all=True)
+    with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
+        scores = scoring.score_listings(current, businesses, inputs.search_scope(spark, data_dir))
+        scoring.write_scores(store, scores, replace_all=True)
     return scoring.read_scores(store)
 
 
@@ -240,8 +260,8 @@ def city_category_scores(
     """Score one city's current listings for one category into the score table."""
     store = _store(spark, data_dir, "city_category_scores")
     pair = spark.createDataFrame([(city, category)], schemas.SEARCH_SCOPE)
-    scores = scoring.score_listings(_current(spark, data_dir), _scoring_businesses(spark, data_dir), pair)
-    scoring.write_scores(store, scores)
+    with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
+        scoring.write_scores(store, scoring.score_listings(current, businesses, pair))
     return scoring.read_scores(store, city=city, category=category)
 
 
@@ -285,13 +305,12 @@ def score_partition_replace(
 ) -> DataFrame:
     """Rescore one city and category over the stored score table; returns the whole table."""
     store = _store(spark, data_dir, "score_partition_replace")
-    current = _current(spark, data_dir)
-    businesses = _scoring_businesses(spark, data_dir)
     scope = inputs.search_scope(spark, data_dir)
-    if not store.exists(scoring.SCORES_TABLE):
-        scoring.write_scores(store, scoring.score_listings(current, businesses, scope), replace_all=True)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
-    scoring.write_scores(store, scoring.score_listings(current, businesses, pair))
+    with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
+        if not store.exists(scoring.SCORES_TABLE):
+            scoring.write_scores(store, scoring.score_listings(current, businesses, scope), replace_all=True)
+        scoring.write_scores(store, scoring.score_listings(current, businesses, pair))
     return scoring.read_scores(store)
 
 
@@ -310,15 +329,11 @@ def top_listings(
     return search.top_listings(scores, current, city, category)
 
 
-def _ranked_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = _current(spark, data_dir, NAMED_PLACE)
-    scores = scoring.score_listings(current, _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
-    return search.top_listings_all(scores, current)
-
-
 def stored_rankings(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Precompute the rankings of every offered pair into ``store``; returns the stored table."""
-    search.write_ranked(store, _ranked_all(spark, data_dir))
+    with _kept(_current(spark, data_dir, NAMED_PLACE), _scoring_businesses(spark, data_dir)) as (current, businesses):
+        scores = scoring.score_listings(current, businesses, inputs.search_scope(spark, data_dir))
+        search.write_ranked(store, search.top_listings_all(scores, current))
     return search.read_ranked(store)
 
 
