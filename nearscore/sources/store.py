@@ -134,9 +134,9 @@ class TableStore:
         )
 
     def append(self, df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> None:
+        """Add rows to the table (creating it if needed)."""
         cols = list(partition_by)
-        keyed = df.select("*", *[F.col(c).cast("string").alias(PARTITION_PREFIX + c) for c in cols])
-        writer = keyed.write.mode("append")
+        writer = self._keyed(df, cols, False).write.mode("append")
         if cols:
             writer = writer.partitionBy(*[PARTITION_PREFIX + c for c in cols])
         writer.parquet(self.path(name))
@@ -167,8 +167,3 @@ class TableStore:
             pruned = folder.isin(values) | folder.isNull() if "" in values else folder.isin(values)
             df = df.where(pruned).where(F.col(c).isin(values))
         return df.select(*schema.fieldNames())
-
-    def read_or_empty(self, name: str, schema: StructType, partition_by: Iterable[str] = ()) -> DataFrame:
-        if self.exists(name):
-            return self.read(name, schema, partition_by)
-        return self.spark.createDataFrame([], schema)
