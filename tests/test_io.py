@@ -142,3 +142,32 @@ def test_city_reload_leaves_other_cities_untouched(spark, small_dir):
     assert after_table.count() == full
     assert after["p_city=" + city] != before["p_city=" + city]
     assert all(after[d] == files for d, files in before.items() if d != "p_city=" + city)
+
+
+def test_warehouse_comes_from_the_session(spark):
+    import pytest
+
+    from nearscore.sources import store
+
+    assert store.warehouse_root(spark).endswith("warehouse")
+
+    class Settings:
+        def __init__(self, values):
+            self.values = values
+
+        def get(self, key, default=None):
+            return self.values.get(key, default)
+
+    class Context:
+        def getConf(self):
+            return Settings({})
+
+    class Session:
+        def __init__(self, values):
+            self.conf = Settings(values)
+            self.sparkContext = Context()
+
+    assert store.warehouse_root(Session({"spark.checkpoint.dir": "hdfs://shared/ck/"})) == "hdfs://shared/ck/nearscore-warehouse"
+    with pytest.raises(ValueError):
+        store.warehouse_root(Session({}))
+    assert store.dataset_name("/data/sf1/") == store.dataset_name("/data/sf1")
