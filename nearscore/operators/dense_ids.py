@@ -24,7 +24,8 @@ def with_dense_ids(df: DataFrame, order_col: str, id_col: str = "id", partitions
     ensure_checkpoint_dir(df.sparkSession)
     # Without a partition count the range exchange uses the shuffle setting,
     # and adaptive execution merges neighbouring ranges that are small.
-    ranged = df.repartitionByRange(partitions, F.col(order_col)) if partitions else df.repartitionByRange(F.col(order_col))
+    key = F.col(order_col)
+    ranged = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1

@@ -257,8 +257,12 @@ def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     including rows present on one side only (the other score is null).  The
     city is the later one where the listing has both.
     """
-    b = before.select("listing_id", "category", F.col("city").alias("_city_before"), F.col("score").alias("score_before"))
-    a = after.select("listing_id", "category", F.col("city").alias("_city_after"), F.col("score").alias("score_after"))
+    b = before.select(
+        "listing_id", "category", F.col("city").alias("_city_before"), F.col("score").alias("score_before")
+    )
+    a = after.select(
+        "listing_id", "category", F.col("city").alias("_city_after"), F.col("score").alias("score_after")
+    )
     return (
         b.join(a, ["listing_id", "category"], "full")
         .where(~F.col("score_before").eqNullSafe(F.col("score_after")))

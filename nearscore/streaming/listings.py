@@ -6,9 +6,10 @@ file stream picks them up; every micro-batch is reduced to the newest line
 per listing and merged into the stored table on ``listing_id``.
 
 The merge keeps, for each listing, the line with the latest snapshot date and
-then the latest load time, and rewrites only the cities a batch touches.  That rule does not depend on arrival order, so a
-late file cannot replace a newer snapshot, and it is idempotent, so a
-micro-batch replayed after a restart changes nothing.  The stream's
+then the latest load time, and rewrites only the cities a batch touches.
+That rule does not depend on arrival order, so a late file cannot replace a
+newer snapshot, and it is idempotent, so a micro-batch replayed after a
+restart changes nothing.  The stream's
 checkpoint records which files were processed, so a restart neither skips
 nor repeats one.
 """
