@@ -19,8 +19,11 @@ from nearscore import schemas
 from nearscore.plans import businesses as biz
 from nearscore.plans import discovery, listings, scoring, search
 from nearscore.sources import files, inputs
+from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK
 from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 
+PAIR_BUDGET_SETTING = "spark.nearscore.maxPairsPerTask"
+
 # The search page's defaults for the single-request jobs.
 SEARCH_CITY = "Port Alder"
 SEARCH_CATEGORY = "Restaurants"
@@ -49,6 +52,22 @@ def _kept(*frames: DataFrame) -> Iterator[list[DataFrame]]:
             df.unpersist()
 
 
+def _pair_budget(spark: SparkSession) -> int | None:
+    """Distance tests per task before a grid cell is split (see the radius join).
+
+    The session setting ``spark.nearscore.maxPairsPerTask`` overrides the
+    default; 0 leaves hot cells whole.
+    """
+    value = spark.conf.get(PAIR_BUDGET_SETTING, None)
+    if value is None:
+        return MAX_PAIRS_PER_TASK
+    return int(value) or None
+
+
+def _score(spark: SparkSession, current: DataFrame, businesses: DataFrame, scope: DataFrame) -> DataFrame:
+    return scoring.score_listings(current, businesses, scope, max_pairs_per_task=_pair_budget(spark))
+
+
 def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     ensure_checkpoint_dir(spark)
     return TableStore.for_inputs(spark, data_dir, job)
@@ -237,21 +256,25 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-city listing-business pairs within 500 m, with their distance."""
-    return scoring.pair_within_radius(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    return scoring.pair_within_radius(
+        _current(spark, data_dir), _scoring_businesses(spark, data_dir), max_pairs_per_task=_pair_budget(spark)
+    )
 
 
 def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every current listing of the offered cities for the offered categories."""
     store = _store(spark, data_dir, "listing_scores")
     with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
-        scores = scoring.score_listings(current, businesses, inputs.search_scope(spark, data_dir))
+        scores = _score(spark, current, businesses, inputs.search_scope(spark, data_dir))
         scoring.write_scores(store, scores, replace_all=True)
     return scoring.read_scores(store)
 
 
 def category_scores_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero scores of every current listing for every category token."""
-    return scoring.sparse_scores(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    return scoring.sparse_scores(
+        _current(spark, data_dir), _scoring_businesses(spark, data_dir), max_pairs_per_task=_pair_budget(spark)
+    )
 
 
 def city_category_scores(
@@ -261,21 +284,21 @@ def city_category_scores(
     store = _store(spark, data_dir, "city_category_scores")
     pair = spark.createDataFrame([(city, category)], schemas.SEARCH_SCOPE)
     with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
-        scoring.write_scores(store, scoring.score_listings(current, businesses, pair))
+        scoring.write_scores(store, _score(spark, current, businesses, pair))
     return scoring.read_scores(store, city=city, category=category)
 
 
 def listing_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current listing of the offered cities with its five scores side by side."""
     current = _current(spark, data_dir, NAMED_PLACE)
-    scores = scoring.score_listings(current, _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
+    scores = _score(spark, current, _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
     return scoring.score_matrix(scores, current, biz.OFFERED_CATEGORIES)
 
 
 def city_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offered city and category: listings, listings with a non-zero score, max and mean score."""
-    scores = scoring.score_listings(
-        _current(spark, data_dir), _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
+    scores = _score(
+        spark, _current(spark, data_dir), _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
     )
     return scoring.score_summary(scores)
 
@@ -292,11 +315,11 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     months = listings.latest_snapshot_months(rows, 2)
     businesses = _scoring_businesses(spark, data_dir)
     scope = inputs.search_scope(spark, data_dir)
-    after = scoring.score_listings(listings.current_listings(rows, PLACE), businesses, scope)
+    after = _score(spark, listings.current_listings(rows, PLACE), businesses, scope)
     if len(months) < 2:
         before = spark.createDataFrame([], schemas.LISTING_SCORES)
     else:
-        before = scoring.score_listings(listings.listings_as_of(rows, months[0], PLACE), businesses, scope)
+        before = _score(spark, listings.listings_as_of(rows, months[0], PLACE), businesses, scope)
     return scoring.score_changes(before, after)
 
 
@@ -309,8 +332,8 @@ def score_partition_replace(
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
     with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
         if not store.exists(scoring.SCORES_TABLE):
-            scoring.write_scores(store, scoring.score_listings(current, businesses, scope), replace_all=True)
-        scoring.write_scores(store, scoring.score_listings(current, businesses, pair))
+            scoring.write_scores(store, _score(spark, current, businesses, scope), replace_all=True)
+        scoring.write_scores(store, _score(spark, current, businesses, pair))
     return scoring.read_scores(store)
 
 
@@ -325,14 +348,14 @@ def top_listings(
     current = _current(spark, data_dir, NAMED_PLACE)
     scope = inputs.search_scope(spark, data_dir)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
-    scores = scoring.score_listings(current, _scoring_businesses(spark, data_dir), pair)
+    scores = _score(spark, current, _scoring_businesses(spark, data_dir), pair)
     return search.top_listings(scores, current, city, category)
 
 
 def stored_rankings(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Precompute the rankings of every offered pair into ``store``; returns the stored table."""
     with _kept(_current(spark, data_dir, NAMED_PLACE), _scoring_businesses(spark, data_dir)) as (current, businesses):
-        scores = scoring.score_listings(current, businesses, inputs.search_scope(spark, data_dir))
+        scores = _score(spark, current, businesses, inputs.search_scope(spark, data_dir))
         search.write_ranked(store, search.top_listings_all(scores, current))
     return search.read_ranked(store)
 

@@ -99,3 +99,15 @@ def test_partition_replace_rewrites_only_its_partition(spark, small_dir):
     assert after.keys() == before.keys() and target in after
     assert after[target] != before[target]
     assert all(after[k] == v for k, v in before.items() if k != target)
+
+
+def test_pair_budget_setting_changes_no_result(spark, small_dir):
+    before = sorted(map(tuple, jobs.city_score_summary(spark, small_dir).collect()))
+    spark.conf.set(jobs.PAIR_BUDGET_SETTING, "2")
+    try:
+        split = sorted(map(tuple, jobs.city_score_summary(spark, small_dir).collect()))
+        spark.conf.set(jobs.PAIR_BUDGET_SETTING, "0")
+        whole = sorted(map(tuple, jobs.city_score_summary(spark, small_dir).collect()))
+    finally:
+        spark.conf.unset(jobs.PAIR_BUDGET_SETTING)
+    assert split == before and whole == before
