@@ -52,6 +52,18 @@ def _kept(*frames: DataFrame) -> Iterator[list[DataFrame]]:
             df.unpersist()
 
 
+def _cut(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise inputs that a returned plan reads in several branches.
+
+    Jobs that return a plan rather than a stored table cannot release a
+    cache afterwards, so their shared inputs are checkpointed into the
+    cluster's checkpoint folder instead: computed once, and the lineage is cut.
+    """
+    if frames:
+        ensure_checkpoint_dir(frames[0].sparkSession)
+    return [df.checkpoint() for df in frames]
+
+
 def _pair_budget(spark: SparkSession) -> int | None:
     """Distance tests per task before a grid cell is split (see the radius join).
 
@@ -256,9 +268,8 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-city listing-business pairs within 500 m, with their distance."""
-    return scoring.pair_within_radius(
-        _current(spark, data_dir), _scoring_businesses(spark, data_dir), max_pairs_per_task=_pair_budget(spark)
-    )
+    current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    return scoring.pair_within_radius(current, businesses, max_pairs_per_task=_pair_budget(spark))
 
 
 def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,9 +283,8 @@ def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scores_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero scores of every current listing for every category token."""
-    return scoring.sparse_scores(
-        _current(spark, data_dir), _scoring_businesses(spark, data_dir), max_pairs_per_task=_pair_budget(spark)
-    )
+    current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    return scoring.sparse_scores(current, businesses, max_pairs_per_task=_pair_budget(spark))
 
 
 def city_category_scores(
@@ -290,17 +300,15 @@ def city_category_scores(
 
 def listing_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current listing of the offered cities with its five scores side by side."""
-    current = _current(spark, data_dir, NAMED_PLACE)
-    scores = _score(spark, current, _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir))
+    current, businesses = _cut(_current(spark, data_dir, NAMED_PLACE), _scoring_businesses(spark, data_dir))
+    scores = _score(spark, current, businesses, inputs.search_scope(spark, data_dir))
     return scoring.score_matrix(scores, current, biz.OFFERED_CATEGORIES)
 
 
 def city_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offered city and category: listings, listings with a non-zero score, max and mean score."""
-    scores = _score(
-        spark, _current(spark, data_dir), _scoring_businesses(spark, data_dir), inputs.search_scope(spark, data_dir)
-    )
-    return scoring.score_summary(scores)
+    current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    return scoring.score_summary(_score(spark, current, businesses, inputs.search_scope(spark, data_dir)))
 
 
 def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +321,7 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = inputs.listing_rows(spark, data_dir)
     months = listings.latest_snapshot_months(rows, 2)
-    businesses = _scoring_businesses(spark, data_dir)
+    (businesses,) = _cut(_scoring_businesses(spark, data_dir))
     scope = inputs.search_scope(spark, data_dir)
     after = _score(spark, listings.current_listings(rows, PLACE), businesses, scope)
     if len(months) < 2:
@@ -345,10 +353,10 @@ def top_listings(
 ) -> DataFrame:
     """The five best listings for one city and category, as the search page shows them."""
     search.check_category(category)
-    current = _current(spark, data_dir, NAMED_PLACE)
+    current, businesses = _cut(_current(spark, data_dir, NAMED_PLACE), _scoring_businesses(spark, data_dir))
     scope = inputs.search_scope(spark, data_dir)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
-    scores = _score(spark, current, _scoring_businesses(spark, data_dir), pair)
+    scores = _score(spark, current, businesses, pair)
     return search.top_listings(scores, current, city, category)
 
 

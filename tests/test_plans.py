@@ -41,7 +41,9 @@ def test_scan_prunes_columns(spark, small_dir):
 
 
 def test_scoring_scan_reads_only_the_fields_it_needs(spark, small_dir):
-    plan = _plan(jobs.radius_pairs(spark, small_dir))
+    from nearscore.plans import scoring
+
+    plan = _plan(scoring.pair_within_radius(jobs._current(spark, small_dir), jobs._scoring_businesses(spark, small_dir)))
     listing_scan = [line for line in plan.splitlines() if "FileScan" in line and "src_city" in line][0]
     for unused in ("name", "price", "number_of_reviews", "host_id"):
         assert unused + "#" not in listing_scan
