@@ -43,11 +43,13 @@ def stretches(texts: list[bytes]) -> np.ndarray:
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function for positive numbers, by Stirling's series from 8 on."""
-    shift = np.zeros_like(x)
-    for _ in range(8):
-        small = x < 8
-        shift -= np.where(small, np.log(np.where(small, x, 1.0)), 0.0)
-        x = np.where(small, x + 1, x)
+    x = x.astype(np.float64)
+    small = x < 8
+    product = np.ones_like(x)
+    for step in range(8):
+        product *= x + step
+    shift = np.where(small, -np.log(product), 0.0)
+    x = np.where(small, x + 8, x)
     return shift + (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
 
 
@@ -69,13 +71,46 @@ def kt_next(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def byte_logs(ones: np.ndarray) -> np.ndarray:
     """log10 probabilities of the 256 bytes from those of a one at the 255 decisions."""
-    logs = np.zeros((len(ones), 256))
+    logs = np.zeros((len(ones), 256), np.float32)
     for bit in range(8):
         own = ones[:, (1 << bit) - 1 : (2 << bit) - 1]
         logs.reshape(len(ones), 1 << bit, 2, -1)[:] += np.log10(np.stack([1 - own, own], axis=2))[..., None]
     return logs
 
 
+def weigh(pairs: list[tuple[np.ndarray, np.ndarray]], parents: list[np.ndarray | None]) -> list[np.ndarray]:
+    """The mixed probability of a one, for every context as the longest one known.
+
+    ``pairs`` are the counts of zeros and ones by depth, context and decision; ``parents``
+    leads from each context to the one a byte shorter.
+    """
+    stop, rest_next = [], []
+    weighted = None
+    for d in reversed(range(len(pairs))):
+        own = kt_log(*pairs[d])
+        if weighted is None:
+            stop.append(np.ones_like(own))
+            rest_next.append(kt_next(*pairs[d]))
+            weighted = own
+            continue
+        # What no kept longer context holds is one more leaf below this context.
+        rest, longer = [side.copy() for side in pairs[d]], np.zeros_like(own)
+        for side, below in zip(rest, pairs[d + 1]):
+            np.subtract.at(side, parents[d + 1], below)
+        np.add.at(longer, parents[d + 1], weighted)
+        weighted = np.logaddexp(own, longer + kt_log(*rest)) - np.log(2)
+        stop.append(np.exp(own - np.log(2) - weighted))
+        rest_next.append(kt_next(*rest))
+    mixed, left, out = np.zeros((1, 1)), np.ones((1, 1)), []
+    for d, (own_stop, own_rest) in enumerate(zip(reversed(stop), reversed(rest_next))):
+        if d:
+            mixed, left = mixed[parents[d]], left[parents[d]]
+        mixed = mixed + left * own_stop * kt_next(*pairs[d])
+        left = left * (1 - own_stop)
+        out.append(mixed + left * own_rest)
+    return out
+
+
 class ContextTree:
     """The weighted tree: for every kept context, the log10 probabilities of the next byte.
 
@@ -84,34 +119,18 @@ class ContextTree:
     """
 
     def __init__(self, levels: list[np.ndarray], counts: list[np.ndarray]):
-        pairs = [decisions(c.astype(np.float64)) for c in counts]
         parents = [None] + [np.searchsorted(levels[d - 1], levels[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))]
-        # What no longer context holds stays with the context itself.
-        rest, stop, below = [(z.copy(), o.copy()) for z, o in pairs], [None] * len(levels), None
-        weighted = None
-        for d in reversed(range(len(levels))):
-            own = kt_log(*pairs[d])
-            if d + 1 < len(levels):
-                below = np.zeros_like(own)
-                np.add.at(below, parents[d + 1], weighted)
-                for k in range(2):
-                    np.subtract.at(rest[d][k], parents[d + 1], pairs[d + 1][k])
-                longer = below + kt_log(*rest[d])
-                weighted = np.logaddexp(own, longer) - np.log(2)
-                stop[d] = np.exp(own - np.log(2) - weighted)
-            else:
-                weighted, stop[d] = own, np.ones_like(own)
-        logs, mixed, left = [], np.zeros((1, 255)), np.ones((1, 255))
-        for d in range(len(levels)):
-            if d:
-                mixed, left = mixed[parents[d]], left[parents[d]]
-            mixed = mixed + left * stop[d] * kt_next(*pairs[d])
-            left = left * (1 - stop[d])
-            logs.append(byte_logs(mixed + left * kt_next(*rest[d])).astype(np.float32))
+        pairs = [decisions(c) for c in counts]
+        ones = [np.empty(zeros.shape, np.float32) for zeros, _ in pairs]
+        # No decision depends on another: a few at a time need little memory.
+        for first in range(0, 255, 16):
+            part = slice(first, first + 16)
+            for all_ones, own in zip(ones, weigh([(z[:, part], o[:, part]) for z, o in pairs], parents)):
+                all_ones[:, part] = own
         # One table for all depths.  longer[d] leads from a context of d bytes, counted from 1,
         # and the byte after it to the context of d + 1 bytes that they make; 0: not kept.
         self.first = np.cumsum([0, *map(len, levels)])
-        self.logs = np.concatenate(logs).ravel()
+        self.logs = np.concatenate([byte_logs(own) for own in ones]).ravel()
         self.longer = []
         for d in range(len(levels) - 1):
             table = np.zeros((len(levels[d]) + 1, 256), np.int32)
