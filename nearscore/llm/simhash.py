@@ -94,6 +94,7 @@ def connect(ids: np.ndarray, prints: np.ndarray, max_bits: int = MAX_BITS) -> li
     Each fingerprint is compared only with those not reached yet, so a dense group takes few steps.
     """
     links = []
+    prints = prints.view(np.uint64)  # bits of signed numbers would be counted without their sign
     while len(ids):
         reached = [(ids[0], prints[0])]
         ids, prints = ids[1:], prints[1:]

@@ -131,16 +131,14 @@ def edited(text: Column, trees: Column, edits: Column, tokenizer: str) -> Column
 _CONTACT = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 
 
-@F.pandas_udf("array<struct<start: int, end: int, replacement: string>>")
-def contact_masks(texts: pd.Series) -> pd.Series:
+def contact_masks(text: str | Column) -> Column:
     """Edits that replace mail addresses and long numbers by a placeholder."""
-    return pd.Series(
-        [
-            [{"start": m.start(), "end": m.end(), "replacement": "[removed]"} for m in _CONTACT.finditer(t or "")]
-            for t in texts
-        ],
-        dtype=object,
-    )
+
+    def masks(texts: pd.Series) -> pd.Series:
+        found = [[{"start": m.start(), "end": m.end(), "replacement": "[removed]"} for m in _CONTACT.finditer(t or "")] for t in texts]
+        return pd.Series(found, dtype=object)
+
+    return F.pandas_udf(masks, "array<struct<start: int, end: int, replacement: string>>")(text)
 
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

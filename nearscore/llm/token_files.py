@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearscore.llm.common import read_table, shared_folder, tokenizer_text
@@ -94,10 +94,13 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
     )
 
 
-@F.pandas_udf("long")
-def ids_crc32(ids: pd.Series) -> pd.Series:
+def ids_crc32(ids: str | Column) -> Column:
     """Unsigned crc32 of the ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes())).astype("int64")
+
+    def crc32(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes())).astype("int64")
+
+    return F.pandas_udf(crc32, "long")(ids)
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
