@@ -4,12 +4,11 @@ Pages are messy: upper-case tags, single, double or missing quotes, anchors
 without ``href``, links inside comments, scripts and styles.  The steps follow
 how an HTML5 parser reads a page, closely enough for catalogue pages:
 
-1. comments and the raw-text elements (``script``, ``style``, ``title``,
-   ``textarea`` and friends) are cut out, since markup inside them is not
-   markup;
-2. start tags are read one after another in document order (a quoted
-   attribute value is never read as markup), and those named ``a``, in any
-   letter case, are the anchors;
+1. comments, raw-text elements (``script``, ``style``, ``title``, ``textarea``
+   and friends) and tags are read one after another, in one pass, so that each
+   decides what the text inside it means: a comment sign in a script or an
+   attribute value opens no comment, and a script in a comment is none;
+2. start tags named ``a``, in any letter case, are the anchors;
 3. an anchor's attributes are read in order and the first ``href`` wins;
 4. character references in the value are decoded (``&amp;`` becomes ``&``).
 
@@ -31,42 +30,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Comments: "<!-->" and "<!--->" are empty comments; others run to "-->"
-# or "--!>", or to the end of an unclosed page.  "<!..." and "<?...>" that
-# open no comment are bogus comments that end at the first ">".
-_COMMENT = r"(?s)<!--(?:-?>|.*?(?:--!?>|$))|<!(?!--)[^>]*+>|<\?[^>]*+>"
-# The text inside a tag: runs of plain characters and quoted values.  The
-# quantifiers are possessive (never give back), so a tag with a very long
-# attribute value is read in a loop instead of one stack frame per character.
-_TAG_BODY = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+# or "--!>", or to the end of an unclosed page.  "<!...", "<?..." and "</..." that
+# open nothing else are bogus comments that end at the first ">".
+_COMMENT = r"<!--(?:-?>|[\s\S]*?(?:--!?>|$))|<(?:[!?]|/[^A-Za-z])[^>]*+>"
+# The attributes of a tag.  Quotes matter only right after "=", where a missing end quote
+# takes the rest of the page.  The quantifiers are possessive (never give back), so a tag
+# with a very long attribute value is read in a loop instead of one stack frame per character.
+_TAG_BODY = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|$)|'[^']*+(?:'|$)|[^\s>\"'][^\s>]*+)?+)*+"
 # Elements whose content is text, not markup, up to their own end tag.
 _RAW_TEXT = (
-    r"(?is)<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])"
-    + _TAG_BODY
-    + r">.*?(</\1[\s/>]|$)"
+    r"<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])" + _TAG_BODY + r">[\s\S]*?(?:</\1(?=[\s/>])|$)"
 )
-# Any start tag: its name and its attribute text.  Quoted attribute values
-# may hold '>' or '<a', so tags are read one after another from the start of
-# the page and markup inside a value is never taken for a tag.
-START_TAG = r"<([A-Za-z][^\s/>]*+)(" + _TAG_BODY + r")>"
+# One piece of markup.  Group 2 is the name of a start tag, group 3 its attribute text;
+# both are empty for everything else.
+_MARKUP = rf"(?i){_COMMENT}|{_RAW_TEXT}|</[a-z]{_TAG_BODY}>|<([a-z][^\s/>]*+)({_TAG_BODY})>|<[a-z]{_TAG_BODY}$"
 # One attribute: its name and, optionally, '=' and a value in double, single
 # or no quotes.
 _ATTRIBUTE = r"([^\s/>\"'=][^\s/>=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?"
 
 
-def strip_inert_markup(page: Column) -> Column:
-    """Page text with comments and raw-text elements removed.
-
-    Comments go first, so a comment holding "<script" hides it; a script
-    whose text holds "<!--" is an edge the catalogue pages do not have.
-    """
-    return F.regexp_replace(F.regexp_replace(page, _COMMENT, " "), _RAW_TEXT, " ")
-
-
 def anchor_attribute_texts(page: Column) -> Column:
     """Array with the attribute text of every anchor start tag, in page order."""
-    body = strip_inert_markup(page)
-    names = F.regexp_extract_all(body, F.lit(START_TAG), 1)
-    attrs = F.regexp_extract_all(body, F.lit(START_TAG), 2)
+    names = F.regexp_extract_all(page, F.lit(_MARKUP), 2)
+    attrs = F.regexp_extract_all(page, F.lit(_MARKUP), 3)
     tags = F.arrays_zip(names.alias("name"), attrs.alias("attrs"))
     return F.transform(F.filter(tags, lambda t: F.lower(t["name"]) == "a"), lambda t: t["attrs"])
 

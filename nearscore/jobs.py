@@ -220,13 +220,13 @@ def listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all listing lines, typed, into the listings table partitioned by city."""
     store = _store(spark, data_dir, LISTINGS_STORE)
     typed = listings.typed_listings(inputs.listing_rows(spark, data_dir))
-    return listings.write_listings(store, typed)
+    return listings.replace_listings(store, typed)
 
 
 def city_listing_load(spark: SparkSession, data_dir: str, city: str = LOAD_CITY) -> DataFrame:
     """Load one city's listing lines into that city's part of the listings table."""
     store = _store(spark, data_dir, "city_listing_load")
-    listings.write_listings(store, listings.city_listings(inputs.listing_rows(spark, data_dir), city))
+    listings.write_listings(store, listings.city_listings(inputs.listing_rows(spark, data_dir), city), city=city)
     return listings.read_listings(store, city)
 
 
@@ -257,9 +257,16 @@ def listing_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all listing files not yet merged into the current-listings table."""
+    """Merge all listing files not yet merged into the current-listings table.
+
+    Snapshots before the latest month go first, so the latest refresh updates a table that
+    holds them instead of making it.
+    """
     store = _store(spark, data_dir, "listing_snapshot_merge")
-    current = listings.merge_current_listings(store, inputs.listing_rows(spark, data_dir))
+    rows = inputs.listing_rows(spark, data_dir)
+    for month in listings.latest_snapshot_months(rows, 1):
+        listings.merge_current_listings(store, rows.where(F.col("src_date") < F.lit(month).cast("date")))
+    current = listings.merge_current_listings(store, rows)
     return current.select(*[c for c in schemas.CURRENT_LISTINGS.fieldNames() if c != "loaded_at"])
 
 
@@ -294,7 +301,7 @@ def city_category_scores(
     store = _store(spark, data_dir, "city_category_scores")
     pair = spark.createDataFrame([(city, category)], schemas.SEARCH_SCOPE)
     with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
-        scoring.write_scores(store, _score(spark, current, businesses, pair))
+        scoring.write_scores(store, _score(spark, current, businesses, pair), scope=pair)
     return scoring.read_scores(store, city=city, category=category)
 
 
@@ -334,14 +341,16 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_partition_replace(
     spark: SparkSession, data_dir: str, city: str = SEARCH_CITY, category: str = SEARCH_CATEGORY
 ) -> DataFrame:
-    """Rescore one city and category over the stored score table; returns the whole table."""
+    """Rescore one city and category over the stored score table; returns the whole table.
+
+    The table is scored from the same inputs first, so that all its parts agree with them.
+    """
     store = _store(spark, data_dir, "score_partition_replace")
     scope = inputs.search_scope(spark, data_dir)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
     with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
-        if not store.exists(scoring.SCORES_TABLE):
-            scoring.write_scores(store, _score(spark, current, businesses, scope), replace_all=True)
-        scoring.write_scores(store, _score(spark, current, businesses, pair))
+        scoring.write_scores(store, _score(spark, current, businesses, scope), replace_all=True)
+        scoring.write_scores(store, _score(spark, current, businesses, pair), scope=pair)
     return scoring.read_scores(store)
 
 

@@ -15,7 +15,7 @@ A chord is never longer than the geodesic, so the cell ranges built from
 appear twice.  Cartesian cells need no special case at the poles or across
 the antimeridian.  The join is an ordinary shuffle join on
 ``keys + cell``.  Dense city centres make some cells hot, and their work
-grows with the square of their rows; such cells are salted across several
+grows with the square of their rows; such cells are cut into blocks over several
 tasks (see :func:`_split_hot_cells`).
 """
 
@@ -98,7 +98,7 @@ def radius_join(
     salt: list[str] = []
     if max_pairs_per_task:
         p, i = _split_hot_cells(p, i, keys, max_pairs_per_task)
-        salt = ["_salt"]
+        salt = ["_sp", "_si"]
 
     chord2 = geo.squared_chord(
         F.col("_px"), F.col("_py"), F.col("_pz"), F.col("_ix"), F.col("_iy"), F.col("_iz")
@@ -113,18 +113,19 @@ def radius_join(
 def _split_hot_cells(
     p: DataFrame, i: DataFrame, keys: list[str], max_pairs_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Salt the cells whose pair work would overload one task.
+    """Split the cells whose pair work would overload one task.
 
     The work of a cell is (probe rows) x (indexed rows): quadratic, so a
     dense centre holding a few per cent of the rows can hold most of the
     distance tests, although its input is too small for adaptive execution
-    to call it skewed.  Cells whose work exceeds ``max_pairs_per_task`` get
-    ``n = ceil(work / max_pairs_per_task)`` salts, at most one per indexed
-    row: each indexed row of the cell takes one salt (by a hash of the
-    whole row) and each probe row of the cell is repeated once per salt,
-    so every pair still meets in exactly one task.  Other cells keep salt 0.
-
-    Counting rows per cell is a map-side combined aggregate.
+    to call it skewed.  Both sides of a cell whose work exceeds
+    ``max_pairs_per_task`` are cut into blocks, at most that much work for any two of
+    them, and every block of one side meets every block of the other in a task
+    of its own.  A row is copied once per block of the other side, so the copies are about
+    (probe rows) x (indexed rows) / sqrt(``max_pairs_per_task``) instead of the product.
+
+    Counting rows per cell is a map-side combined aggregate.  The hot cells are
+    left to Spark's size checks: a few are broadcast, many are joined.
     """
     cell_keys = keys + list(_CELL)
     # One aggregate counts both sides: probe rows in _np, indexed rows in _ni.
@@ -132,27 +133,21 @@ def _split_hot_cells(
         i.select(*cell_keys, F.lit(0).alias("_p1"), F.lit(1).alias("_i1"))
     )
     counts = sides.groupBy(*cell_keys).agg(F.sum("_p1").alias("_np"), F.sum("_i1").alias("_ni"))
-    work = F.col("_np").cast("double") * F.col("_ni").cast("double")
-    hot = (
-        counts.where(work > F.lit(float(max_pairs_per_task)))
-        .select(
-            *cell_keys,
-            F.least(F.ceil(work / F.lit(float(max_pairs_per_task))), F.col("_ni")).cast("bigint").alias("_salts"),
-        )
+    n_p, n_i, budget = F.col("_np").cast("double"), F.col("_ni").cast("double"), float(max_pairs_per_task)
+    # Near-square blocks copy least; a side shorter than a block stays whole.
+    rows_i = F.least(n_i, F.greatest(F.lit(budget**0.5), budget / n_p))
+    hot = counts.where(n_p * n_i > budget).select(
+        *cell_keys,
+        F.ceil(n_i / rows_i).alias("_bi"),
+        F.ceil(n_p * rows_i / budget).alias("_bp"),
     )
-    # Every hot cell carries more than max_pairs_per_task of the join's work,
-    # so there are at most (total work / max_pairs_per_task) of them: a table
-    # far smaller than either side, sent to every task instead of shuffling
-    # both sides once more.
-    hot = F.broadcast(hot)
-    p = p.join(hot, cell_keys, "left").select(
-        "*",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_salts"), F.lit(1).cast("bigint")) - 1)).alias(
-            "_salt"
-        ),
-    ).drop("_salts")
-    spread = F.pmod(F.xxhash64(*i.columns), F.col("_salts"))
-    i = i.join(hot, cell_keys, "left").select(
-        "*", F.when(F.col("_salts").isNull(), F.lit(0).cast("bigint")).otherwise(spread).alias("_salt")
-    ).drop("_salts")
-    return p, i
+
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, once for every block of the other."""
+        one = F.lit(1).cast("bigint")
+        # By content, so that a task that runs again deals the same; equal rows share a block.
+        place = F.pmod(F.xxhash64(*side.columns), F.coalesce(own, one))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, one) - 1))
+        return side.join(hot, cell_keys, "left").select("*", place.alias("_s" + own[2]), every.alias("_s" + other[2])).drop("_bi", "_bp")
+
+    return blocks(p, "_bp", "_bi"), blocks(i, "_bi", "_bp")

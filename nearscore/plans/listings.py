@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from nearscore import schemas
 from nearscore.functions.geo import is_located
@@ -26,7 +26,14 @@ CURRENT_TABLE = "current_listings"
 MERGED_FILES_LOG = "current_listings_merged_files"
 MERGE_STATE_LOG = "current_listings_merges"
 MERGE_ORDER = ["src_date", "loaded_at"]
-_MERGE_STATE = StructType([StructField("merge_id", StringType()), StructField("state", StringType())])
+MERGES = "current_listings_prepared"
+_MERGE_STATE = StructType(
+    [
+        StructField("merge_id", StringType()),
+        StructField("state", StringType()),
+        StructField("cities", ArrayType(StringType())),
+    ]
+)
 REPORT_TABLE = "listing_file_report"
 
 FILE_KEY = ("src_city", "src_date", "loaded_at")
@@ -66,18 +73,27 @@ def city_listings(rows: DataFrame, city: str) -> DataFrame:
     )
 
 
-def write_listings(store: TableStore, listings: DataFrame, append: bool = False) -> DataFrame:
+def write_listings(
+    store: TableStore, listings: DataFrame, append: bool = False, city: str | None = None
+) -> DataFrame:
     """Store typed listings partitioned by city.
 
-    The cities in ``listings`` are replaced as a whole, in one write; all
-    other cities keep their rows.  With ``append`` the rows are added to
-    whatever the cities hold, so loading the same files twice stores them
+    The cities in ``listings`` are replaced as a whole, in one write, and so is ``city`` even
+    when it has no listings; all other cities keep their rows.  With ``append`` the rows are
+    added to whatever the cities hold, so loading the same files twice stores them
     twice.  Returns the stored table.
     """
     if append:
         store.append(listings, LISTINGS_TABLE, ["city"])
     else:
-        store.replace_partitions(listings, LISTINGS_TABLE, ["city"])
+        emptied = store.spark.createDataFrame([(city,)], "city string") if city else None
+        store.replace_partitions(listings, LISTINGS_TABLE, ["city"], rebalance=True, emptied=emptied)
+    return read_listings(store)
+
+
+def replace_listings(store: TableStore, listings: DataFrame) -> DataFrame:
+    """Store typed listings as the whole table: cities without listings are gone."""
+    store.replace_all_partitions(listings, LISTINGS_TABLE, ["city"], rebalance=True)
     return read_listings(store)
 
 
@@ -133,22 +149,29 @@ def read_current(store: TableStore) -> DataFrame:
     return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"])
 
 
-def _merge_unfinished(store: TableStore) -> bool:
-    """True when a merge recorded its start but not its end."""
+def _finish_stopped_merges(store: TableStore) -> None:
+    """Publish again what a merge had prepared when it stopped, and close it."""
     if not store.exists(MERGE_STATE_LOG):
-        return False
+        return
     state = store.read(MERGE_STATE_LOG, _MERGE_STATE)
-    started = state.where(F.col("state") == "started").select("merge_id")
-    finished = state.where(F.col("state") == "done").select("merge_id")
-    return started.join(finished, "merge_id", "left_anti").limit(1).count() > 0
+    done = state.where("state = 'done'").select("merge_id")
+    for row in state.where("state = 'started'").join(done, "merge_id", "left_anti").collect():
+        _publish_merge(store, row["merge_id"], row["cities"])
+
 
+def _record_merge_state(store: TableStore, merge_id: str, state: str, cities: list[str]) -> None:
+    store.append(store.spark.createDataFrame([(merge_id, state, cities)], _MERGE_STATE), MERGE_STATE_LOG)
 
-def record_merge_state(store: TableStore, merge_id: str, state: str) -> None:
-    """Log that a merge has ``started`` or is ``done``."""
-    store.append(store.spark.createDataFrame([(merge_id, state)], _MERGE_STATE), MERGE_STATE_LOG)
 
+def _publish_merge(store: TableStore, merge_id: str, cities: list[str]) -> None:
+    """Replace the cities of a prepared merge in the current-listings table, and close it."""
+    merged = store.read(f"{MERGES}/{merge_id}", schemas.CURRENT_LISTINGS)
+    emptied = store.spark.createDataFrame([(c,) for c in cities], "city string")
+    store.replace_partitions(merged, CURRENT_TABLE, ["city"], rebalance=True, emptied=emptied)
+    _record_merge_state(store, merge_id, "done", cities)
 
-def upsert_current(store: TableStore, incoming: DataFrame, history: DataFrame | None = None) -> None:
+
+def upsert_current(store: TableStore, incoming: DataFrame) -> None:
     """Merge typed listing lines into the current-listings table on listing_id.
 
     The table is partitioned by city.  Only the cities of the incoming
@@ -158,45 +181,30 @@ def upsert_current(store: TableStore, incoming: DataFrame, history: DataFrame |
     That rule does not depend on arrival order and is idempotent, so late
     files and replayed batches are harmless.
 
-    Each merge records its start and its end.  If an earlier merge stopped
-    between the two, its cities may be half written, and the whole table is
-    rebuilt from ``history`` (typed lines of every file merged so far) plus
-    ``incoming``; the merge rule makes that equal to the incremental result.
-    Without a stored table, ``incoming`` alone makes the first version.
+    A merge first writes the new content of its cities beside the table, then
+    records its start, replaces the cities and records its end.  If it stops in
+    between, the next merge replaces the same cities from that copy before it
+    does anything else, so no stored listing is lost.
     """
     spark = store.spark
     ensure_checkpoint_dir(spark)
+    _finish_stopped_merges(store)
     cols = schemas.CURRENT_LISTINGS.fieldNames()
-    batch = newest_per_key(incoming.select(*cols), ["listing_id"], MERGE_ORDER)
+    batch = newest_per_key(incoming.select(*cols), ["listing_id"], MERGE_ORDER).checkpoint()
+    touched, merged = batch.select("city"), batch
+    if store.exists(CURRENT_TABLE):
+        # Cities to rewrite: those of the incoming listings, and those the same
+        # listings are stored under now (a listing may change city).
+        stored = read_current(store)
+        touched = touched.union(stored.join(batch.select("listing_id"), "listing_id", "left_semi").select("city"))
+    cities = [r[0] for r in touched.distinct().collect()]  # a short list
+    if store.exists(CURRENT_TABLE):
+        old = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"], {"city": cities})
+        merged = newest_per_key(old.unionByName(batch), ["listing_id"], MERGE_ORDER)
     merge_id = uuid.uuid4().hex
-    table_exists = store.exists(CURRENT_TABLE)
-    if not table_exists or _merge_unfinished(store):
-        rebuilt = batch if history is None or not table_exists else batch.unionByName(history.select(*cols))
-        full = newest_per_key(rebuilt, ["listing_id"], MERGE_ORDER)
-        record_merge_state(store, merge_id, "started")
-        store.replace_all_partitions(full, CURRENT_TABLE, ["city"])
-        record_merge_state(store, merge_id, "done")
-        return
-
-    stored = read_current(store)
-    batch = batch.checkpoint()
-    # Cities to rewrite: those of the incoming listings, and those the same
-    # listings are stored under now (a listing may change city).  A short list.
-    moved_from = stored.join(batch.select("listing_id"), "listing_id", "left_semi").select("city")
-    cities = [r[0] for r in batch.select("city").union(moved_from).distinct().collect()]
-    old = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"], {"city": cities})
-    # Materialise the merged cities before their stored files are replaced.
-    merged = newest_per_key(old.unionByName(batch), ["listing_id"], MERGE_ORDER).checkpoint()
-    kept = {r[0] for r in merged.select("city").distinct().collect()}
-    record_merge_state(store, merge_id, "started")
-    if set(cities) - kept:
-        # A city lost every listing to another city; a partition cannot be
-        # emptied by overwriting it, so write the whole table.
-        rest = stored.where(~F.col("city").isin(cities))
-        store.replace_all_partitions(rest.unionByName(merged).checkpoint(), CURRENT_TABLE, ["city"])
-    else:
-        store.replace_partitions(merged, CURRENT_TABLE, ["city"])
-    record_merge_state(store, merge_id, "done")
+    store.replace(merged, f"{MERGES}/{merge_id}")
+    _record_merge_state(store, merge_id, "started", cities)
+    _publish_merge(store, merge_id, cities)
 
 
 def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
@@ -212,12 +220,13 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     if store.exists(MERGED_FILES_LOG) and store.exists(CURRENT_TABLE):
         done = store.read(MERGED_FILES_LOG, files.schema)
         pending_files = files.join(done, list(FILE_KEY), "left_anti").checkpoint()
+        _finish_stopped_merges(store)
         if pending_files.isEmpty():
             return read_current(store)
     else:
         pending_files = files
     pending = rows.join(pending_files, list(FILE_KEY), "left_semi")
-    upsert_current(store, typed_listings(pending), history=typed_listings(rows))
+    upsert_current(store, typed_listings(pending))
     store.append(pending_files, MERGED_FILES_LOG)
     return read_current(store)
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from nearscore import schemas
 from nearscore.plans.listings import FILE_KEY, LISTINGS_TABLE, read_listings, typed_listings
 from nearscore.functions.ratings import MIN_STARS
+from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK
 from nearscore.plans.scoring import (
     RADIUS_M,
     SCORE_PARTITIONS,
@@ -44,6 +45,7 @@ _FILES = StructType(
     ]
 )
 _PAIRS = StructType([StructField("city", StringType()), StructField("category", StringType())])
+_SCORED = StructType([*_PAIRS.fields, StructField("inputs", StringType())])
 
 
 def _batches(items: list, size: int | None) -> list[list]:
@@ -74,11 +76,17 @@ def load_listings_resumable(
         if max_batches is not None and n >= max_batches:
             break
         chosen = rows.where(F.col("src_city").isin(batch))
-        store.replace_partitions(typed_listings(chosen), LISTINGS_TABLE, ["city"])
+        store.replace_partitions(typed_listings(chosen), LISTINGS_TABLE, ["city"], rebalance=True)
         store.append(chosen.select(*FILE_KEY).distinct(), LOADED_FILES_LOG)
     return read_listings(store)
 
 
+def _content(df: DataFrame) -> str:
+    """A text that changes with the rows of ``df``, whatever their order."""
+    row = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def score_resumable(
     store: TableStore,
     listings: DataFrame,
@@ -89,32 +97,37 @@ def score_resumable(
     radius_m: float = RADIUS_M,
     min_stars: float = MIN_STARS,
     weights: dict[int, int] | None = None,
+    max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
     """Score every (city, category) of ``scope`` not yet recorded; returns the table.
 
-    Each batch of pairs is scored in one plan and written over its own
+    A pair counts as recorded only for the same listings and businesses, so a run over
+    newer ones scores everything again.  Each batch of pairs is scored in one plan and written over its own
     partitions, then recorded.  ``max_batches`` stops the run early.
     """
+    # Every scoring step reads the current listings and the rated tokens in several
+    # branches: compute both once, into the shared checkpoint folder.
+    ensure_checkpoint_dir(scope.sparkSession)
+    places = listings.select("listing_id", "city", "latitude", "longitude").checkpoint()
+    tokens = rated_tokens(businesses, min_stars, weights).checkpoint()
+    version = "-".join(_content(df) for df in (places, tokens))
     pairs = scope.select("city", "category").distinct()
     if store.exists(SCORED_PAIRS_LOG):
-        pairs = pairs.join(store.read(SCORED_PAIRS_LOG, _PAIRS), ["city", "category"], "left_anti")
+        done = store.read(SCORED_PAIRS_LOG, _SCORED).where(F.col("inputs") == version)
+        pairs = pairs.join(done, ["city", "category"], "left_anti")
     pending = [(r[0], r[1]) for r in pairs.orderBy("city", "category").collect()]
     spark = scope.sparkSession
     batches = _batches(pending, pairs_per_batch)
     if max_batches is not None:
         batches = batches[:max_batches]
-    places = listings.select("listing_id", "city", "latitude", "longitude")
-    tokens = rated_tokens(businesses, min_stars, weights)
-    if len(batches) > 1:
-        # Several batches read the same inputs: compute the current listings
-        # and the rated tokens once, into the shared checkpoint folder.
-        ensure_checkpoint_dir(spark)
-        places, tokens = places.checkpoint(), tokens.checkpoint()
     for batch in batches:
         batch_scope = spark.createDataFrame(batch, _PAIRS)
-        scores = score_listings_from_tokens(places, tokens, batch_scope, radius_m)
+        scores = score_listings_from_tokens(
+            places, tokens, batch_scope, radius_m, max_pairs_per_task=max_pairs_per_task
+        )
         store.replace_partitions(
-            scores.select(*schemas.LISTING_SCORES.fieldNames()), SCORES_TABLE, SCORE_PARTITIONS, rebalance=True
+            scores.select(*schemas.LISTING_SCORES.fieldNames()), SCORES_TABLE, SCORE_PARTITIONS, rebalance=True,
+            emptied=batch_scope,
         )
-        store.append(batch_scope, SCORED_PAIRS_LOG)
+        store.append(batch_scope.withColumn("inputs", F.lit(version)), SCORED_PAIRS_LOG)
     return read_scores(store)

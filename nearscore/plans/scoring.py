@@ -71,12 +71,9 @@ def scored_pairs(
     if probe not in ("listings", "tokens"):
         raise ValueError("probe must be 'listings' or 'tokens'")
     places = listings.select("listing_id", "city", "latitude", "longitude")
-    rated = tokens.select(
-        "city",
-        F.col("latitude").alias("b_lat"),
-        F.col("longitude").alias("b_lon"),
-        "category",
-        "weight",
+    # Businesses at one point count as one with their summed weight.
+    rated = tokens.groupBy("city", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"), "category").agg(
+        F.sum("weight").alias("weight")
     )
     if probe == "listings":
         pairs = radius_join(
@@ -197,6 +194,7 @@ def sparse_scores(
     rated = (
         businesses.where(above_min_stars(F.col("stars"), min_stars))
         .select(
+            "business_id",  # so that equal businesses are not dealt alike
             "city",
             F.col("latitude").alias("b_lat"),
             F.col("longitude").alias("b_lon"),
@@ -288,17 +286,20 @@ def score_summary(scores: DataFrame) -> DataFrame:
     )
 
 
-def write_scores(store: TableStore, scores: DataFrame, replace_all: bool = False) -> None:
+def write_scores(
+    store: TableStore, scores: DataFrame, replace_all: bool = False, scope: DataFrame | None = None
+) -> None:
     """Store scores partitioned by category and city.
 
-    Only the (category, city) partitions present in ``scores`` are replaced,
-    unless ``replace_all`` asks for a new table.
+    Only the (category, city) partitions present in ``scores``, and those of
+    ``scope`` that got no scores, are replaced, unless ``replace_all`` asks for
+    a new table.
     """
     rows = scores.select(*schemas.LISTING_SCORES.fieldNames())
     if replace_all:
         store.replace_all_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS, rebalance=True)
     else:
-        store.replace_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS, rebalance=True)
+        store.replace_partitions(rows, SCORES_TABLE, SCORE_PARTITIONS, rebalance=True, emptied=scope)
 
 
 def read_scores(store: TableStore, city: str | None = None, category: str | None = None) -> DataFrame:

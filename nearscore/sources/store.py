@@ -108,11 +108,28 @@ class TableStore:
         return keyed
 
     def replace_partitions(
-        self, df: DataFrame, name: str, partition_by: Iterable[str], rebalance: bool = False
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Iterable[str],
+        rebalance: bool = False,
+        emptied: DataFrame | None = None,
     ) -> None:
-        """Write ``df`` over the partitions it has rows for; keep all others."""
+        """Write ``df`` over the partitions it has rows for; keep all others.
+
+        ``emptied`` has the partition columns of further partitions that the write stands
+        for: those without rows in ``df`` lose the ones they had.  An overwrite cannot empty
+        a folder, so each gets one blank row, which readers skip.
+        """
         cols = list(partition_by)
-        keyed = self._keyed(df, cols, rebalance)
+        keyed = self._keyed(df, cols, False)
+        if emptied is not None:
+            blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema]
+            folders = [F.col(c).cast("string").alias(PARTITION_PREFIX + c) for c in cols]
+            named = emptied.where(" and ".join(f"{c} <> ''" for c in cols)).select(*cols).distinct()
+            keyed = keyed.unionByName(named.select(*blank, *folders))
+        if rebalance:
+            keyed = keyed.hint("rebalance", *[PARTITION_PREFIX + c for c in cols])
         (
             keyed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -166,4 +183,6 @@ class TableStore:
             # Empty text is stored in Spark's default partition, read back as null.
             pruned = folder.isin(values) | folder.isNull() if "" in values else folder.isin(values)
             df = df.where(pruned).where(F.col(c).isin(values))
+        for c in cols:  # blank rows of emptied partitions
+            df = df.where(F.col(PARTITION_PREFIX + c).isNull() | F.col(c).isNotNull())
         return df.select(*schema.fieldNames())

@@ -119,3 +119,24 @@ def test_generated_pages_match_html_parser(spark):
         assert got == sorted(want, key=str)
 
     check()
+
+
+def test_markup_signs_inside_scripts_and_values_lose_no_link(spark):
+    from nearscore.plans import discovery
+
+    # Page fragments made up for the test, each followed by a link.
+    fragments = {
+        '<script>var s="<!--";</script>': [],
+        "<script>if(a<!b){x()}</script>": [],
+        "<script>s='<?'</script>": [],
+        '<a title="<!-- note" href=one>': ["one"],
+        "<a href=/o'brien/list.csv>": ["/o'brien/list.csv"],
+        '<!-- <script> --><a href="two">': ["two"],
+        '<a data-x="' + "y" * 300_000 + '" href=three>': ["three"],
+        "</ a><a href = 'four>4'>": ["four>4"],
+    }
+    pages = [(k, f"{f}<a href=last>x</a>") for k, f in enumerate(fragments)]
+    links = discovery.page_links(spark.createDataFrame(pages, "page_id long, html string")).collect()
+    hrefs = {k: [r["href"] for r in sorted(links) if r["page_id"] == k] for k, _ in pages}
+    expected = [found + ["last"] for found in fragments.values()]
+    assert [hrefs[k] for k, _ in pages] == expected

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from nearscore import jobs
@@ -93,19 +93,48 @@ def test_request_stream_answers_each_request_once(spark, odd_dir):
     assert_same_rows(answers, odd_dir, reference_sql()["search_request_answers"])
 
 
-def test_snapshot_merge_recovers_from_a_stopped_replace(spark, odd_dir):
+def test_stopped_merge_is_finished_by_the_next(spark, odd_dir, monkeypatch):
     store = _store(spark)
     rows = inputs.listing_rows(spark, odd_dir)
-    listing_plans.merge_current_listings(store, rows.where(F.col("src_date") < F.lit("2025-09-01")))
-    # Leave the table as a merge that stopped while replacing its cities
-    # would: its start recorded, no end, and some city folders gone.
-    listing_plans.record_merge_state(store, "stopped", "started")
-    table_dir = store.path(listing_plans.CURRENT_TABLE)
-    cities = sorted(f for f in os.listdir(table_dir) if f.startswith("p_city="))
-    for f in cities[: max(1, len(cities) // 2)]:
-        shutil.rmtree(os.path.join(table_dir, f))
-    merged = listing_plans.merge_current_listings(store, rows)
+    early = rows.where(F.col("src_date") < F.lit("2025-09-01"))
+    listing_plans.merge_current_listings(store, early.where(F.col("src_city") != F.lit("Vellmont")))
+    before = listing_plans.read_current(store).count()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            listing_plans.merge_current_listings(store, early.where(F.col("src_city") == F.lit("Vellmont")))
+    # The next caller passes only new files; nothing stored before, or prepared, is lost.
+    listing_plans.merge_current_listings(store, rows.where(F.col("src_date") >= F.lit("2025-09-01")))
+    merged = listing_plans.read_current(store)
+    assert merged.count() > before
     assert_same_rows(merged.drop("loaded_at"), odd_dir, reference_sql()["listing_snapshot_merge"])
+    # The stopped merge is closed: nothing is published again.
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "replace_partitions", stop)
+        listing_plans._finish_stopped_merges(store)
+
+
+def test_emptied_partitions_return_nothing(spark):
+    store = _store(spark)
+    rows = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "city string, n int")
+    store.replace_partitions(rows, "t", ["city"])
+    store.replace_partitions(rows.where("city = 'B'"), "t", ["city"], emptied=rows.where("city is not null"))
+    assert sorted(r["n"] for r in store.read("t", rows.schema, ["city"]).collect()) == [2, 3]
+    assert store.read("t", rows.schema, ["city"], {"city": "A"}).count() == 0
+
+
+def test_newer_inputs_are_scored_again(spark, odd_dir):
+    store = _store(spark)
+    scope = inputs.search_scope(spark, odd_dir)
+    businesses = distinct_businesses(inputs.business_rows(spark, odd_dir))
+    current = listing_plans.current_listings(inputs.listing_rows(spark, odd_dir))
+    resumable.score_resumable(store, current.where("listing_id % 2 = 0"), businesses, scope)
+    table = resumable.score_resumable(store, current, businesses, scope)
+    assert_same_rows(table, odd_dir, reference_sql()["listing_scores"])
 
 
 def test_snapshot_merge_rewrites_only_touched_cities(spark, odd_dir):

@@ -171,3 +171,18 @@ def test_warehouse_comes_from_the_session(spark):
     with pytest.raises(ValueError):
         store.warehouse_root(Session({}))
     assert store.dataset_name("/data/sf1/") == store.dataset_name("/data/sf1")
+
+
+def test_files_with_two_header_layouts_and_a_plus_in_the_name(spark, tmp_path):
+    from nearscore.sources.files import read_listing_files
+
+    # Two listing files made up for the test; the second names its columns in another order.
+    (tmp_path / "a+b c.csv").write_text("id,name,latitude,longitude\n1,one,10.5,20.5\n")
+    (tmp_path / "d.csv").write_text("name,id,extra,longitude,latitude\ntwo,2,x,40.5,30.5\n")
+    manifest = spark.createDataFrame(
+        [(str(tmp_path / "a+b c.csv"), "A", "2025-01-01"), (str(tmp_path / "d.csv"), "B", "2025-01-01")],
+        "path string, src_city string, src_date string",
+    )
+    rows = read_listing_files(spark, manifest).orderBy("id").collect()
+    got = [(r["id"], r["name"], r["latitude"], r["longitude"], r["src_city"], r["price"]) for r in rows]
+    assert got == [("1", "one", "10.5", "20.5", "A", None), ("2", "two", "30.5", "40.5", "B", None)]
