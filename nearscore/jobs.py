@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from nearscore import schemas
 from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK
 from nearscore.plans import businesses as biz
-from nearscore.plans import discovery, listings, scoring, search
+from nearscore.plans import coverage, discovery, listings, scoring, search
+from nearscore.plans.resumable import score_resumable
 from nearscore.sources import files, inputs
 from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 
@@ -30,6 +31,9 @@ SEARCH_CATEGORY = "Restaurants"
 LOAD_CITY = "Vellmont"
 SCORE_CITY = "Tavua Point"
 SCORE_CATEGORY = "Pubs"
+STORED_SEARCH = ("Vellmont", "Shopping")
+# Cities that the service may offer next.
+CHOSEN_CITIES = ("Brightwater", "Isfjord Landing", "Corran Falls", "Villanueva del Río")
 
 # The listings table and its delivery report share one folder.
 LISTINGS_STORE = "listings"
@@ -343,20 +347,75 @@ def score_partition_replace(
 ) -> DataFrame:
     """Rescore one city and category over the stored score table; returns the whole table.
 
-    The table is scored from the same inputs first, so that all its parts agree with them.
+    Pairs that the table lacks, or holds for other inputs, are scored first, so that all its
+    parts agree.
     """
     store = _store(spark, data_dir, "score_partition_replace")
     scope = inputs.search_scope(spark, data_dir)
     pair = scope.where((F.col("city") == F.lit(city)) & (F.col("category") == F.lit(category)))
     with _kept(_current(spark, data_dir), _scoring_businesses(spark, data_dir)) as (current, businesses):
-        scoring.write_scores(store, _score(spark, current, businesses, scope), replace_all=True)
+        score_resumable(store, current, businesses, scope, max_pairs_per_task=_pair_budget(spark))
         scoring.write_scores(store, _score(spark, current, businesses, pair), scope=pair)
-    return scoring.read_scores(store)
+    return scoring.read_scores(store).join(scope, ["city", "category"], "left_semi").select(*schemas.LISTING_SCORES.fieldNames())
+
+
+def chosen_city_scores(
+    spark: SparkSession,
+    data_dir: str,
+    cities: tuple[str, ...] = CHOSEN_CITIES,
+    categories: tuple[str, ...] = biz.OFFERED_CATEGORIES,
+) -> DataFrame:
+    """Score the listings of some cities for some categories from the normalised business tables.
+
+    Shows what the rankings of a city would rest on before the service offers it.
+    """
+    store = _store(spark, data_dir, "chosen_city_scores")
+    table = biz.normalise_businesses(store, inputs.business_rows(spark, data_dir))
+    tokens = scoring.rated_tokens_from_tables(
+        table,
+        store.read(biz.BRIDGE_TABLE, schemas.CATEGORY_BRIDGE),
+        store.read(biz.POINTS_TABLE, schemas.BUSINESS_POINTS),
+    )
+    scope = scoring.offered_scope(spark, list(cities), list(categories))
+    chosen = _current(spark, data_dir).where(F.col("city").isin(*cities))
+    with _kept(chosen, tokens) as (current, rated):
+        scores = scoring.score_listings_from_tokens(current, rated, scope, max_pairs_per_task=_pair_budget(spark))
+        scoring.write_scores(store, scores, scope=scope)
+    return scoring.read_scores(store).join(scope, ["city", "category"], "left_semi").select(*schemas.LISTING_SCORES.fieldNames())
+
+
+def listing_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of nightly prices per offered city and room type, for the search page's filter."""
+    current = _current(spark, data_dir, ["city", "price", "room_type"])
+    return coverage.price_summary(current, inputs.search_scope(spark, data_dir))
+
+
+def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offered city: listings, qualifying businesses, and the share of listings that score."""
+    current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    scope = inputs.search_scope(spark, data_dir)
+    qualifying = biz.qualifying_businesses(businesses, scope)
+    return coverage.city_coverage(
+        current, qualifying, _score(spark, current, businesses, scope), scope, biz.OFFERED_CATEGORIES
+    )
 
 
 # -- search -------------------------------------------------------------------
 
 
+def stored_score_search(
+    spark: SparkSession, data_dir: str, city: str = STORED_SEARCH[0], category: str = STORED_SEARCH[1]
+) -> DataFrame:
+    """Answer one search from the tables that ``listing_scores`` and ``listing_snapshot_merge`` stored.
+
+    Reads the files of the requested city and category only.
+    """
+    search.check_category(category)
+    scores = scoring.read_scores(_store(spark, data_dir, "listing_scores"), city=city, category=category)
+    named = listings.read_current(_store(spark, data_dir, "listing_snapshot_merge"), city)
+    return search.top_listings(scores, named, city, category)
+
+
 def top_listings(
     spark: SparkSession, data_dir: str, city: str = SEARCH_CITY, category: str = SEARCH_CATEGORY
 ) -> DataFrame:

@@ -52,6 +52,10 @@ _TYPED = {
 }
 
 
+# Fields that the stored tables leave out.
+_FURTHER = {"room_type": (("room_type",), lambda: F.col("room_type"))}
+
+
 def _listing_id() -> Column:
     return F.col("id").try_cast("bigint").alias("listing_id")
 
@@ -123,9 +127,10 @@ def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataF
     carried as one value, which column pruning cannot look into).
     """
     keep = schemas.CURRENT_LISTINGS.fieldNames()[1:] if columns is None else list(columns)
-    raw = list(dict.fromkeys([f for name in keep for f in _TYPED[name][0]] + MERGE_ORDER))
+    readers = _TYPED | _FURTHER
+    raw = list(dict.fromkeys([f for name in keep for f in readers[name][0]] + MERGE_ORDER))
     newest = newest_per_key(rows.select(_listing_id(), *raw), ["listing_id"], MERGE_ORDER)
-    return newest.select("listing_id", *[_TYPED[name][1]().alias(name) for name in keep])
+    return newest.select("listing_id", *[readers[name][1]().alias(name) for name in keep])
 
 
 def listings_as_of(rows: DataFrame, before: str, columns: list[str] | None = None) -> DataFrame:
@@ -145,8 +150,9 @@ def latest_snapshot_months(rows: DataFrame, n: int = 2) -> list[str]:
     return [r[0].isoformat() for r in found]
 
 
-def read_current(store: TableStore) -> DataFrame:
-    return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"])
+def read_current(store: TableStore, city: str | None = None) -> DataFrame:
+    where = {"city": city} if city is not None else None
+    return store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"], where)
 
 
 def _finish_stopped_merges(store: TableStore) -> None:

@@ -8,6 +8,7 @@ entry; their tests check them against brute-force Python instead.
 from __future__ import annotations
 
 from nearscore.plans import businesses_sql as b
+from nearscore.plans import coverage_sql as c
 from nearscore.plans import listings_sql as l
 from nearscore.plans import scoring_sql as s
 
@@ -47,4 +48,5 @@ def reference_sql() -> dict[str, str]:
         "search_request_stream": s.SEARCH_REQUEST_ANSWERS_SQL,
         "city_score_summary": s.CITY_SCORE_SUMMARY_SQL,
         "score_changes": s.SCORE_CHANGES_SQL,
+        "city_coverage": c.CITY_COVERAGE_SQL,
     }
