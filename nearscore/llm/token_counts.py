@@ -9,7 +9,7 @@ next to it, and updates the sums above them; the root is the new count.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
