@@ -128,30 +128,39 @@ def edited(text: Column, trees: Column, edits: Column, tokenizer: str) -> Column
     return F.pandas_udf(update, f"text string, {STATE}, n_tokens long, encoded_chars long")(text, trees, edits)
 
 
-_CONTACT = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
+def counts_with_edits(text: Column, find_edits: Callable[[str], Sequence[Edit]], tokenizer: str) -> Column:
+    """Token counts of a text before and after the edits that ``find_edits`` returns for it.
 
+    For texts whose trees are not kept: trees and edits take one pass, in one Python worker
+    with one encoder.  A null text counts as empty.
+    """
 
-def contact_masks(text: str | Column) -> Column:
-    """Edits that replace mail addresses and long numbers by a placeholder."""
+    def count(texts: pd.Series) -> pd.DataFrame:
+        encoder, rows = worker_encoder(tokenizer), []
+        for t in texts:
+            t = t or ""
+            chars, tokens = build(t, lambda x: len(encoder.encode(x)) // 4)
+            before, edits = int(tokens[1]), find_edits(t)
+            _, encoded = apply_edits(t, chars, tokens, edits, lambda x: len(encoder.encode(x)) // 4)
+            rows.append((before, len(edits), int(tokens[1]), encoded))
+        return pd.DataFrame(rows, columns=["tokens_before", "n_edits", "n_tokens", "encoded_chars"])
+
+    return F.pandas_udf(count, "tokens_before long, n_edits int, n_tokens long, encoded_chars long")(text)
 
-    def masks(texts: pd.Series) -> pd.Series:
-        found = [[{"start": m.start(), "end": m.end(), "replacement": "[removed]"} for m in _CONTACT.finditer(t or "")] for t in texts]
-        return pd.Series(found, dtype=object)
 
-    return F.pandas_udf(masks, "array<struct<start: int, end: int, replacement: string>>")(text)
+_CONTACT = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\+?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
+
+
+def contact_edits(text: str) -> list[Edit]:
+    """Edits that replace mail addresses and long numbers by a placeholder."""
+    return [(m.start(), m.end(), "[removed]") for m in _CONTACT.finditer(text)]
 
 
 def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document before and after its contact data are masked."""
-    tokenizer = tokenizer_text("byte_bpe_50k.json")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    state = with_trees(docs, tokenizer).withColumn("edits", contact_masks("text"))
-    state = state.withColumn("after", edited(F.col("text"), F.col("trees"), F.col("edits"), tokenizer))
-    return state.select(
-        "doc_id",
-        F.col("trees.tokens")[1].cast("long").alias("tokens_before"),
-        F.size("edits").alias("n_edits"),
-        F.col("after.n_tokens").alias("n_tokens"),
-        F.length("text").cast("long").alias("n_chars"),
-        F.col("after.encoded_chars").alias("encoded_chars"),
+    docs = read_table(spark, data_dir, "documents")
+    counts = counts_with_edits(F.col("text"), contact_edits, tokenizer_text("byte_bpe_50k.json"))
+    n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")
+    return docs.select("doc_id", n_chars, counts.alias("counts")).select(
+        "doc_id", "counts.tokens_before", "counts.n_edits", "counts.n_tokens", "n_chars", "counts.encoded_chars"
     )

@@ -99,9 +99,14 @@ def test_edits_keep_counts_exact():
 
 
 def test_counts_of_odd_texts(spark):
-    state = token_counts.with_trees(odd_docs(spark), tokenizer("byte_bpe_50k.json"))
-    after = token_counts.edited(F.col("text"), F.col("trees"), token_counts.contact_masks("text"), tokenizer("byte_bpe_50k.json"))
-    rows = state.select("doc_id", after.alias("after")).where("doc_id < 7").orderBy("doc_id").collect()
-    expected = plain("byte_bpe_50k.json")
-    assert [r["after"]["n_tokens"] for r in rows] == [len(expected(t)) for _, t in ODD[:6]]
+    """Trees that are kept and trees of one pass count the edited text alike."""
+    file, expected = tokenizer("byte_bpe_50k.json"), plain("byte_bpe_50k.json")
+    edits = F.expr("array(struct(0 as start, 0 as end, 'see ' as replacement))")
+    kept = token_counts.edited(F.col("text"), F.col("trees"), edits, file)
+    once = token_counts.counts_with_edits(F.col("text"), lambda text: [(0, 0, "see ")], file)
+    state = token_counts.with_trees(odd_docs(spark), file)
+    rows = state.select("doc_id", kept.alias("kept"), once.alias("once")).where("doc_id < 7").orderBy("doc_id").collect()
+    after = [len(expected("see " + (t or ""))) for _, t in ODD[:6]]
+    assert [r["kept"]["n_tokens"] for r in rows] == [r["once"]["n_tokens"] for r in rows] == after
+    assert [r["once"]["tokens_before"] for r in rows] == [len(expected(t)) for _, t in ODD[:6]]
     assert token_counts.with_trees(no_docs(spark), tokenizer("byte_bpe_50k.json")).count() == 0
