@@ -441,6 +441,15 @@ def top_listings_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_rankings(spark, data_dir, _store(spark, data_dir, "top_listings_all"))
 
 
+def top_listing_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated businesses behind the score of every top-five listing, for travellers to see."""
+    ranked = stored_rankings(spark, data_dir, _store(spark, data_dir, "top_listing_businesses"))
+    businesses = _businesses(spark, data_dir, (*biz.SCORING_FIELDS, "name", "address"))
+    current, businesses = _cut(_current(spark, data_dir), businesses)
+    scope = inputs.search_scope(spark, data_dir)
+    return search.ranking_businesses(ranked, current, businesses, scope, max_pairs_per_task=_pair_budget(spark))
+
+
 def search_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search request from the precomputed rankings."""
     ranked = stored_rankings(spark, data_dir, _store(spark, data_dir, "search_request_answers"))

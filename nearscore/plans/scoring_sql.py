@@ -89,6 +89,17 @@ GROUP BY c.listing_id, c.name, c.city"""
 TOP_LISTINGS_ALL_SQL = f"""{BASE}, {SUMS}, {SCOPE_SCORES}, {RANKED}
 SELECT city, category, rank, listing_id, name, score FROM ranked"""
 
+TOP_LISTING_BUSINESSES_SQL = f"""{BASE}, {SUMS}, {SCOPE_SCORES}, {RANKED}, behind AS (
+  SELECT listing_id, business_id, category, distance_m, CAST(sum({WEIGHT}) AS BIGINT) AS points
+  FROM (SELECT *, unnest(string_split(categories, ', ')) AS category
+        FROM near WHERE distance_m <= 500 AND stars > 3 AND NOT isnan(stars) AND categories IS NOT NULL) t
+  GROUP BY ALL
+)
+SELECT r.city, r.category, r.rank, r.listing_id, n.business_id, b.name AS business_name, b.address, b.stars,
+  n.distance_m, n.points
+FROM ranked r JOIN behind n ON n.listing_id = r.listing_id AND n.category = r.category
+JOIN businesses b ON b.business_id = n.business_id WHERE n.points > 0"""
+
 TOP_LISTINGS_SQL = f"""{BASE}, {SUMS}, {SCOPE_SCORES}, {RANKED}
 SELECT rank, listing_id, name, city, category, score FROM ranked
 WHERE city = 'Port Alder' AND category = 'Restaurants'"""

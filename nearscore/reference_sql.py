@@ -44,6 +44,7 @@ def reference_sql() -> dict[str, str]:
         "listing_score_matrix": s.LISTING_SCORE_MATRIX_SQL,
         "top_listings": s.TOP_LISTINGS_SQL,
         "top_listings_all": s.TOP_LISTINGS_ALL_SQL,
+        "top_listing_businesses": s.TOP_LISTING_BUSINESSES_SQL,
         "search_request_answers": s.SEARCH_REQUEST_ANSWERS_SQL,
         "search_request_stream": s.SEARCH_REQUEST_ANSWERS_SQL,
         "city_score_summary": s.CITY_SCORE_SUMMARY_SQL,
