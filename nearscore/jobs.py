@@ -400,6 +400,11 @@ def city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_spelling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that scoring misses because their city is spelt a little differently."""
+    return coverage.city_spelling_gaps(inputs.listing_rows(spark, data_dir), _scoring_businesses(spark, data_dir))
+
+
 # -- search -------------------------------------------------------------------
 
 

@@ -43,3 +43,16 @@ def test_chosen_cities_score_as_offered_ones(spark, odd_dir):
     cities = tuple(r[0] for r in offered.select("city").distinct().collect())
     chosen = jobs.chosen_city_scores(spark, odd_dir, cities=cities).select(*offered.columns)
     assert offered.subtract(chosen).count() == 0 and offered.count() > 0
+
+
+def test_spellings_that_scoring_misses(spark):
+    listings = spark.createDataFrame([("Villanueva del Río",), ("Port Alder",), ("Port Alder",)], "src_city string")
+    rows = [("a", "villanueva-del  rio ", 5.0, 1.0), ("b", "villanueva-del  rio ", 3.0, 1.0), ("c", "PORT ALDER", 4.0, None)]
+    rows += [("d", "Port Alder", 5.0, 1.0), ("e", "Port Alder Heights", 5.0, 1.0), ("f", None, 5.0, 1.0)]
+    businesses = spark.createDataFrame(rows, "business_id string, city string, stars double, latitude double").selectExpr("*", "latitude as longitude")
+    got = sorted(map(tuple, coverage.city_spelling_gaps(listings, businesses).collect()))
+    assert got == [("Port Alder", "PORT ALDER", 1, 0), ("Villanueva del Río", "villanueva-del  rio ", 2, 1)]
+
+
+def test_spelling_gaps_of_the_input_tables(spark, odd_dir):
+    assert jobs.city_spelling_gaps(spark, odd_dir).count() > 0
