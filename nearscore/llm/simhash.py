@@ -157,8 +157,6 @@ def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS, block: int =
     )
 
 
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``doc_id, text``.
 
