@@ -3,8 +3,11 @@
 A sample of the vectors is halved again and again, always into equal parts, until the
 parts stand for lists of about the wanted length; their means are the centroids.  Every
 vector joins the list of its nearest centroid, and near a border also those of others that
-are hardly further.  A query reads the lists whose centroids are at most a given ratio
-further than its nearest.  Both find centroids by a walk over a neighbour graph in memory.
+are hardly further, which it finds by a walk over a neighbour graph in memory.
+
+How many lists a query must read depends on the vectors and grows with their number.  It is
+measured: some queries are compared with every vector, and all queries read as many of the
+lists nearest to them as those needed to find the wanted share of their true neighbours.
 
 Lists are read as groups in Spark.  A list that grows long, say by copies of one vector, is
 read in blocks, each by a task of its own, so nothing is left out.
@@ -12,7 +15,7 @@ read in blocks, each by a task of its own, so nothing is left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,9 +34,10 @@ GRAPH_DEGREE = 24
 BEAM = 48
 NEAREST = 5
 QUERY_EVERY = 50
-# How much further than the nearest a centroid may be: for a vector to join its list, for a query to read it.
+# How much further than the nearest a centroid may be for a vector to join its list.
 JOIN_RATIO, JOIN_LISTS = 1.2, 8
-READ_RATIO, READ_LISTS = 1.5, 32
+# The share of true neighbours to find, and the queries that it is measured on, taken by a hash of the id.
+RECALL, TRIALS = 0.97, 256
 
 
 def balanced_parts(points: np.ndarray, size: float) -> list[np.ndarray]:
@@ -98,6 +102,10 @@ class CentroidGraph:
             nodes, near = np.take_along_axis(nodes, order, axis=1), np.take_along_axis(near, order, axis=1)
             near[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = -np.inf
 
+    def ranked(self, vectors: np.ndarray) -> np.ndarray:
+        """All centroids for each unit vector, nearest first."""
+        return np.argsort(-(vectors @ self.centroids.T), axis=1, kind="stable")
+
 
 def fit_centroids(vectors: DataFrame) -> CentroidGraph | None:
     """Centroids for ``id, vector``, fitted on a sample of ``SAMPLE`` rows; None without rows."""
@@ -127,6 +135,38 @@ def closest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def best(found: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best of ``query_id, vec_id, score`` for each query, with their ranks; repeated pairs count once."""
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
+def lists_to_read(vectors: DataFrame, postings: DataFrame, graph: CentroidGraph, count: int) -> int:
+    """How many of its nearest lists a query reads to find ``RECALL`` of its ``count`` true neighbours."""
+    trials = vectors.where("asks").orderBy(F.xxhash64("id"), "id").limit(TRIALS).select("id", "vector").toArrow()
+    if not trials.num_rows:
+        return 1
+    ids, queries = trials["id"].to_numpy(), np.array(trials["vector"].to_pylist(), np.float64)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                points = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1)
+                found = closest(ids, queries, np.asarray(batch["id"]), points, count)
+                yield pa.RecordBatch.from_pandas(found.astype({"query_id": "int64", "vec_id": "int64", "score": "float64"}), preserve_index=False)
+
+    found = vectors.select("id", "vector").mapInArrow(compare, "query_id long, vec_id long, score double")
+    true = [(r["query_id"], r["vec_id"]) for r in best(found, count).collect()]
+    lists: dict[int, list[int]] = {}
+    for r in postings.where(F.col("id").isin(list({v for _, v in true}))).select("id", "list").distinct().collect():
+        lists.setdefault(r["id"], []).append(r["list"])
+    # The place of each list in the order of each query.
+    places = dict(zip(ids.tolist(), np.argsort(graph.ranked(unit(queries).astype(np.float32)), axis=1)))
+    needed = sorted(int(places[q][lists[v]].min()) + 1 for q, v in true)
+    return needed[int(np.ceil(RECALL * len(needed))) - 1] if needed else 1
+
+
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEAREST, block: int = BLOCK) -> DataFrame:
     """``query_id, rank, vec_id, score``: the rows of ``vec_id, embedding`` nearest to those where ``is_query`` holds.
 
@@ -145,23 +185,33 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEA
     vectors = vectors.where(F.size("vector") == sizes["size"])
     graph = fit_centroids(vectors)
 
-    def in_lists(ratio: float, most: int):
+    def in_lists(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for first in range(0, whole.num_rows, 1024):
                     batch = whole.slice(first, 1024)
                     points = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1)
-                    lists, distances = graph.nearest(unit(points).astype(np.float32), most)
-                    row, column = np.nonzero(distances <= distances[:, :1] * ratio + 1e-6)
+                    row, lists = choose(unit(points).astype(np.float32))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(lists[row, column].astype(np.int32)), batch["id"].take(pa.array(row)), batch["vector"].take(pa.array(row))], ["list", "id", "vector"]
+                        [pa.array(lists.astype(np.int32)), batch["id"].take(pa.array(row)), batch["vector"].take(pa.array(row))], ["list", "id", "vector"]
                     )
 
         return assign
 
+    def joined(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists, distances = graph.nearest(points, JOIN_LISTS)
+        row, column = np.nonzero(distances <= distances[:, :1] * JOIN_RATIO + 1e-6)
+        return row, lists[row, column]
+
     columns = "list int, id long, vector array<double>"
-    postings = stored(vectors.drop("asks").mapInArrow(in_lists(JOIN_RATIO, JOIN_LISTS), columns))
-    asked = stored(vectors.where("asks").drop("asks").mapInArrow(in_lists(READ_RATIO, READ_LISTS), columns))
+    postings = stored(vectors.drop("asks").mapInArrow(in_lists(joined), columns))
+    most = lists_to_read(vectors, postings, graph, count) if graph else 1
+
+    def read(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = graph.ranked(points)[:, :most]
+        return np.repeat(np.arange(len(lists)), lists.shape[1]), lists.ravel()
+
+    asked = stored(vectors.where("asks").drop("asks").mapInArrow(in_lists(read), columns))
 
     # Long lists are read in blocks, and so are many queries for one list: every block of one meets every block of the other.
     lengths = postings.groupBy("list").agg(F.ceil(F.count("*") / block).alias("blocks"))
@@ -181,9 +231,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEA
         return pa.Table.from_pandas(closest(*sides[0], *sides[1], count), preserve_index=False)
 
     found = asked.groupBy("list", "i", "j").cogroup(postings.groupBy("list", "i", "j")).applyInArrow(compare, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    return best(found, count)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,17 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert posting_lists.nearest_neighbours(frame.where("vec_id < 0"), F.lit(True)).where("vec_id <> -5").count() == 0
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_LENGTH", 8)  # 1,024 lists
+    vectors = np.random.default_rng(6).normal(size=(8000, 32))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in posting_lists.nearest_neighbours(frame, F.col("vec_id") % 50 == 0).collect()}
+    scores = vectors[::50] @ vectors.T / np.linalg.norm(vectors, axis=1)
+    scores[np.arange(160), np.arange(0, 8000, 50)] = -np.inf
+    true = {(50 * q, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :5]) for v in row}
+    assert len(true & found) >= 0.95 * len(true)
+
+
 def test_conversations_come_back_whole(spark):
     # Made-up turns, some with control strings.
     turns = [
