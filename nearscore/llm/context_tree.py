@@ -5,20 +5,26 @@ to ``DEPTH`` bytes before it.  In each context a Krichevsky-Trofimov estimate pr
 decision from its counts, and is mixed with the prediction of longer contexts by how well
 either would have coded the training text.
 
-Spark counts all stretches of ``DEPTH + 1`` bytes.  The tree keeps every context that makes
-up at least one in ``CONTEXTS`` of the training bytes, so each depth has at most that many,
-whatever the size of the corpus; the others are predicted from the longest kept context,
-where their counts remain.
+Spark counts all stretches of ``DEPTH + 1`` bytes, and every context they hold is part of the
+tree.  Contexts that share their latest ``TOP + 1`` bytes are weighed together by one task.
+Those of up to ``TOP`` bytes, at most 65,793 however large the corpus is, are weighed from
+sums over the tasks.  The result is a table of the probability of each stretch's last byte.
+A decision never seen in a context is predicted as in the longest context that has seen it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEPTH = 5
-CONTEXTS = 1 << 16
+TOP = 2
+# Stretches that are weighed at once, if no more share their latest bytes.
+TOGETHER = 1 << 18
 END = b"\0"
 
 
@@ -53,13 +59,6 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return shift + (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 256 bytes per row as counts of zeros and ones at the 255 binary decisions."""
-    levels = [counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3) for bit in range(8)]
-    pairs = np.concatenate(levels, axis=1)
-    return pairs[:, :, 0], pairs[:, :, 1]
-
-
 def kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The log probability of a sequence with these counts under the Krichevsky-Trofimov estimate."""
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
@@ -69,114 +68,127 @@ def kt_next(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (ones + 0.5) / (zeros + ones + 1)
 
 
-def byte_logs(ones: np.ndarray) -> np.ndarray:
-    """log10 probabilities of the 256 bytes from those of a one at the 255 decisions."""
-    logs = np.zeros((len(ones), 256), np.float32)
-    for bit in range(8):
-        own = ones[:, (1 << bit) - 1 : (2 << bit) - 1]
-        logs.reshape(len(ones), 1 << bit, 2, -1)[:] += np.log10(np.stack([1 - own, own], axis=2))[..., None]
-    return logs
+def decision(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which decision gives ``bit`` of each stretch's last byte, in its longest context, and whether it is a one.
+
+    Without its lowest byte, the number stands for the same decision in a context a byte shorter.
+    """
+    context = (keys >> 8).byteswap().view(np.uint64) >> np.uint64(24)
+    byte = keys & 255
+    return ((1 << bit | byte >> (8 - bit)) << (8 * DEPTH)) | context.astype(np.int64), (byte >> (7 - bit) & 1).astype(bool)
 
 
-def weigh(pairs: list[tuple[np.ndarray, np.ndarray]], parents: list[np.ndarray | None]) -> list[np.ndarray]:
-    """The mixed probability of a one, for every context as the longest one known.
+def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None, depths: int) -> tuple[list[tuple], tuple]:
+    """Weigh ``nodes``, sorted decisions in contexts, and those in the contexts up to ``depths - 1`` bytes shorter.
 
-    ``pairs`` are the counts of zeros and ones by depth, context and decision; ``parents``
-    leads from each context to the one a byte shorter.
+    ``longer`` are the log probabilities that longer contexts give, None if there are none.
+    Returns for each depth, shortest first, the place of each row, counts and the weight of
+    stopping there; and the decisions another byte shorter, with counts and log probabilities.
     """
-    stop, rest_next = [], []
-    weighted = None
-    for d in reversed(range(len(pairs))):
-        own = kt_log(*pairs[d])
-        if weighted is None:
-            stop.append(np.ones_like(own))
-            rest_next.append(kt_next(*pairs[d]))
-            weighted = own
-            continue
-        # What no kept longer context holds is one more leaf below this context.
-        rest, longer = [side.copy() for side in pairs[d]], np.zeros_like(own)
-        for side, below in zip(rest, pairs[d + 1]):
-            np.subtract.at(side, parents[d + 1], below)
-        np.add.at(longer, parents[d + 1], weighted)
-        weighted = np.logaddexp(own, longer + kt_log(*rest)) - np.log(2)
-        stop.append(np.exp(own - np.log(2) - weighted))
-        rest_next.append(kt_next(*rest))
-    mixed, left, out = np.zeros((1, 1)), np.ones((1, 1)), []
-    for d, (own_stop, own_rest) in enumerate(zip(reversed(stop), reversed(rest_next))):
-        if d:
-            mixed, left = mixed[parents[d]], left[parents[d]]
-        mixed = mixed + left * own_stop * kt_next(*pairs[d])
-        left = left * (1 - own_stop)
-        out.append(mixed + left * own_rest)
-    return out
-
-
-class ContextTree:
-    """The weighted tree: for every kept context, the log10 probabilities of the next byte.
-
-    ``levels[d]`` are the kept contexts of ``d`` bytes (latest byte lowest, ascending), and
-    ``counts[d]`` their next bytes.  A context's suffixes are kept too.
+    levels, place = [], np.arange(len(nodes))
+    for _ in range(depths):
+        new = np.r_[True, nodes[1:] != nodes[:-1]]
+        starts, place = np.flatnonzero(new), (np.cumsum(new) - 1)[place]
+        nodes, zeros, ones = nodes[starts], np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
+        own = kt_log(zeros, ones)
+        if longer is None:
+            longer, stop = own, np.ones_like(own)
+        else:
+            longer = np.logaddexp(own, np.add.reduceat(longer, starts)) - np.log(2)
+            stop = np.exp(own - np.log(2) - longer)
+        levels.append((place, zeros, ones, stop))
+        nodes = nodes >> 8
+    return levels[::-1], (nodes, zeros, ones, longer)
+
+
+def mix(levels: list[tuple], mixed: np.ndarray, left: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add contexts to a mixture: the probability of a one so far, the weight left, and the longest context's own estimate."""
+    for place, zeros, ones, stop in levels:
+        seen, own = (zeros + ones > 0)[place], kt_next(zeros, ones)[place]
+        stop = np.where(seen, stop[place], 0)
+        mixed, left, last = mixed + left * stop * own, left * (1 - stop), np.where(seen, own, last)
+    return mixed, left, last
+
+
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and counts of a task, in parts that do not divide what shares its latest ``TOP + 1`` bytes."""
+    table = [(np.asarray(b["key"]), np.asarray(b["n"])) for b in batches if b.num_rows]
+    if table:
+        keys, n = map(np.concatenate, zip(*table))
+        latest = keys >> 8 & (1 << 8 * (TOP + 1)) - 1
+        order = np.argsort(latest, kind="stable")
+        keys, n, latest = keys[order], n[order], latest[order]
+        cuts = np.unique(np.searchsorted(latest, latest[::TOGETHER]))
+        yield from zip(np.split(keys, cuts[1:]), np.split(n, cuts[1:]))
+
+
+def stretch_logs(counted: DataFrame) -> DataFrame:
+    """``key, log``: the log10 probability of the last byte of each stretch after the others.
+
+    ``counted`` holds ``key, n``, each key once; those to predict that do not occur in the
+    training text have an ``n`` of 0.
     """
-
-    def __init__(self, levels: list[np.ndarray], counts: list[np.ndarray]):
-        parents = [None] + [np.searchsorted(levels[d - 1], levels[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, len(levels))]
-        pairs = [decisions(c) for c in counts]
-        ones = [np.empty(zeros.shape, np.float32) for zeros, _ in pairs]
-        # No decision depends on another: a few at a time need little memory.
-        for first in range(0, 255, 16):
-            part = slice(first, first + 16)
-            for all_ones, own in zip(ones, weigh([(z[:, part], o[:, part]) for z, o in pairs], parents)):
-                all_ones[:, part] = own
-        # One table for all depths.  longer[d] leads from a context of d bytes, counted from 1,
-        # and the byte after it to the context of d + 1 bytes that they make; 0: not kept.
-        self.first = np.cumsum([0, *map(len, levels)])
-        self.logs = np.concatenate([byte_logs(own) for own in ones]).ravel()
-        self.longer = []
-        for d in range(len(levels) - 1):
-            table = np.zeros((len(levels[d]) + 1, 256), np.int32)
-            older = np.searchsorted(levels[d], levels[d + 1] >> 8)
-            table[older + 1, levels[d + 1] & 255] = np.arange(1, len(levels[d + 1]) + 1)
-            self.longer.append(table.ravel())
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text and its end."""
-        data, starts = padded(texts)
-        data = data.astype(np.int32)
-        context, longest = np.ones(len(data), np.int32), np.zeros(len(data), np.int32)
-        for d, table in enumerate(self.longer):
-            # The context of d + 1 bytes before each byte, from that of d bytes before the byte before.
-            context[1:] = table.take((context[:-1] << 8) + data[:-1])
-            context[0] = 0
-            np.copyto(longest, context + np.int32(self.first[d + 1] - 1), where=context > 0)
-        logs = self.logs.take((longest << 8) + data)
-        for offset in range(DEPTH):
-            logs[starts + offset] = 0
-        return np.add.reduceat(logs, starts, dtype=np.float64)
-
-
-def learn(counted: DataFrame) -> ContextTree:
-    """The tree of ``key, n``: how often each stretch of ``DEPTH + 1`` bytes occurs."""
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    contexts = [
-        counted.select(F.lit(d).alias("depth"), (F.shiftright("key", 8).bitwiseAND((1 << 8 * d) - 1)).alias("context"), F.col("key").bitwiseAND(255).alias("byte"), "n")
-        for d in range(DEPTH + 1)
-    ]
-    every = contexts[0]
-    for more in contexts[1:]:
-        every = every.union(more)
-    every = every.groupBy("depth", "context", "byte").agg(F.sum("n").alias("n"))
-    kept = every.groupBy("depth", "context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("byte", "n")).alias("next"))
-    rows = kept.where(F.col("all") >= total / CONTEXTS).orderBy("depth", "context").select("depth", "context", "next.byte", "next.n").toArrow()
-    depth, context = rows["depth"].to_numpy(), rows["context"].to_numpy()
-    levels, counts = [], []
-    row = np.repeat(np.arange(len(depth)), [len(x) for x in rows["byte"]])
-    table = np.zeros((max(len(depth), 1), 256), np.int64)
-    if len(depth):
-        table[row, rows["byte"].combine_chunks().flatten().to_numpy()] = rows["n"].combine_chunks().flatten().to_numpy()
-    for d in range(DEPTH + 1):
-        own = np.flatnonzero(depth == d)
-        if not len(own) and d:
-            break
-        levels.append(context[own] if len(own) else np.zeros(1, np.int64))
-        counts.append(table[own] if len(own) else table)
-    return ContextTree(levels, counts)
+    dealt = counted.select("key", "n").repartition(F.shiftright("key", 8).bitwiseAND((1 << 8 * (TOP + 1)) - 1))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in groups(batches):
+            for bit in range(8):
+                nodes, one = decision(keys, bit)
+                order = np.argsort(nodes)
+                n_sorted, one = n[order], one[order]
+                _, (nodes, *columns) = weigh(nodes[order], n_sorted * ~one, n_sorted * one, None, DEPTH - TOP)
+                starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[starts]), *(pa.array(np.add.reduceat(c, starts)) for c in columns)], ["node", "zeros", "ones", "longer"])
+
+    top = dealt.mapInArrow(sums, "node long, zeros long, ones long, longer double").groupBy("node")
+    top = top.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("longer").alias("longer")).toArrow().sort_by("node")
+    known, *columns = (top[c].to_numpy() for c in ("node", "zeros", "ones", "longer"))
+    start = np.zeros(len(known)), np.ones(len(known)), np.full(len(known), 0.5)
+    above = mix(weigh(known, *columns, TOP + 1)[0], *start) if len(known) else start
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in groups(batches):
+            logs = np.zeros(len(keys))
+            for bit in range(8):
+                nodes, one = decision(keys, bit)
+                order = np.argsort(nodes)
+                nodes, n_sorted, one = nodes[order], n[order], one[order]
+                levels, _ = weigh(nodes, n_sorted * ~one, n_sorted * one, None, DEPTH - TOP)
+                at = np.searchsorted(known, nodes >> 8 * (DEPTH - TOP))
+                mixed, left, last = mix(levels, *(side[at] for side in above))
+                ones = mixed + left * last
+                logs[order] += np.log10(np.where(one, ones, 1 - ones))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(logs)], ["key", "log"])
+
+    return dealt.mapInArrow(predict, "key long, log double")
+
+
+class Lookup:
+    """Numbers by key for whole arrays of keys; not a number for unknown ones."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        while len(keys):
+            # Of keys that meet in a slot one stays; the others go to the next, smaller table.
+            shift = 63 - len(keys).bit_length()
+            slots = self.slots(keys, shift)
+            own_keys, own_values = np.full(1 << (64 - shift), -1, np.int64), np.zeros(1 << (64 - shift))
+            own_keys[slots] = keys
+            stays = own_keys[slots] == keys
+            own_values[slots[stays]] = values[stays]
+            self.tables.append((shift, own_keys, own_values))
+            keys, values = keys[~stays], values[~stays]
+
+    @staticmethod
+    def slots(keys: np.ndarray, shift: int) -> np.ndarray:
+        # The shift takes part, so that keys that met in one table part in the next.
+        return ((keys.view(np.uint64) ^ np.uint64(shift << 50)) * np.uint64(0x9E3779B97F4A7C15 + 2 * shift) >> np.uint64(shift)).astype(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        found, todo = np.full(len(keys), np.nan), slice(None)
+        for shift, own_keys, own_values in self.tables:
+            wanted = keys[todo]
+            slots = self.slots(wanted, shift)
+            found[todo] = np.where(own_keys[slots] == wanted, own_values[slots], np.nan)
+            todo = np.flatnonzero(np.isnan(found))
+        return found

@@ -101,13 +101,34 @@ def test_base_scores_equal_plain_counting(spark, monkeypatch):
 
 def test_context_tree_gives_probabilities_and_learns(spark):
     texts = [prose(k, 80).encode() for k in range(60)]
+    odd = [b"#@%! zq" * 20]
     keys, n = np.unique(context_tree.stretches(texts[:50]), return_counts=True)
-    tree = context_tree.learn(spark.createDataFrame(list(zip(keys.tolist(), n.tolist())), "key long, n long"))
-    sums = (10 ** tree.logs.reshape(-1, 256).astype(float)).sum(axis=1)
+    counts = dict.fromkeys(context_tree.stretches(texts + odd).tolist(), 0)
+    # All 256 bytes after contexts that are common, rare and unknown.
+    contexts = [int(k) >> 8 for k in (*keys[:: len(keys) // 40], *context_tree.stretches(odd)[:9])]
+    counts |= dict.fromkeys((c << 8 | byte for c in contexts for byte in range(256)), 0)
+    counts |= dict(zip(keys.tolist(), n.tolist()))
+    logs = {r["key"]: r["log"] for r in context_tree.stretch_logs(spark.createDataFrame(list(counts.items()), "key long, n long")).collect()}
+    assert logs.keys() == counts.keys()
+    sums = [sum(10 ** logs[c << 8 | byte] for byte in range(256)) for c in contexts]
     assert sums == pytest.approx(np.ones(len(sums)), abs=1e-4)
-    bits = lambda own: -tree.score(own).sum() / sum(map(len, own)) * math.log2(10)
-    assert bits(texts[50:]) < 2 < bits([b"#@%! zq" * 20])
-    assert tree.score([texts[3]])[0] == pytest.approx(tree.score(texts[:9])[3])
+    bits = lambda own: -sum(logs[k] for k in context_tree.stretches(own).tolist()) / sum(map(len, own)) * math.log2(10)
+    assert bits(texts[50:]) < 2 < bits(odd)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # "abcdex" has one in a million of the bytes, and still tells what follows "abcde".
+    key = lambda text: int.from_bytes(text, "big")
+    rows = [(key(b"......"), 10**8), (key(b"abcdex"), 100), (key(b"bbcdey"), 100), (key(b"abcdey"), 0)]
+    logs = {r["key"]: r["log"] for r in context_tree.stretch_logs(spark.createDataFrame(rows, "key long, n long")).collect()}
+    assert logs[key(b"abcdex")] > math.log10(0.9) and logs[key(b"abcdey")] < -1
+
+
+def test_scores_do_not_depend_on_what_goes_to_all_tasks(spark, monkeypatch):
+    scores = lambda: sorted((r["doc_id"] or 0, r["score"]) for r in lm_score.score_documents(odd_docs(spark)).collect())
+    sent = scores()
+    monkeypatch.setattr(lm_score, "FREQUENT_STRETCHES", 20)
+    assert [x for pair in scores() for x in pair] == pytest.approx([x for pair in sent for x in pair])
 
 
 def test_log_gamma():
