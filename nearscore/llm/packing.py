@@ -1,11 +1,10 @@
 """Packing: cut and join documents into training sequences of one length, sources mixed evenly.
 
 Every source is a queue of tokens.  The corpus is laid out in windows; in each window a
-queue may send its quantum, a share of the window's tokens, and what rounding leaves
-unsent is its deficit, which the next window adds.  After ``w`` windows a queue has thus
-sent ``floor(w * quantum)`` tokens, so the place of any token follows from its place in
-its queue alone: tasks place their documents independently, and deficits carry over
-between windows and partitions without any task seeing them all.
+queue may send its quantum, a share of the window's tokens.  It saves what it may send until
+that covers a stretch of a whole sequence's length, so that documents of small sources stay
+together.  The window of a stretch follows from its place in its queue alone: a table of all
+stretches gives their order, whatever the number of sources, and documents are joined to it.
 
 Sequences are cut from this stream every ``length`` tokens.  The last, shorter stretch is
 cut at powers of two, so no sequence needs padding.
@@ -16,10 +15,9 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearscore.llm.common import read_table, stored, tokenizer_text
@@ -30,52 +28,69 @@ PIECE = (
 )
 
 
-class Mixture:
-    """The order in which queues send their tokens.
+# Windows whose stretches are put in order together.
+BLOCK_WINDOWS = 16
 
-    ``totals`` are the tokens of each queue, ``quanta`` what each may send per window.
-    """
 
-    def __init__(self, totals: np.ndarray, quanta: np.ndarray, length: int):
-        self.totals, self.quanta, self.length = totals.astype(np.int64), quanta.astype(np.float64), length
-        self.full = int(self.totals.sum()) // length
-        rest = int(self.totals.sum()) - self.full * length
+class Sequences:
+    """Where sequences of ``length`` tokens begin and end in a stream of ``total`` tokens."""
+
+    def __init__(self, total: int, length: int):
+        self.length, self.full = length, total // length
+        rest = total - self.full * length
         # The last stretch in powers of two, largest first.
-        sizes = [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
-        self.tail = np.cumsum([self.full * length, *sizes]).tolist()
-        self._windows: dict[int, tuple[list[int], list[int], list[int]]] = {}
-
-    def window(self, w: int) -> tuple[list[int], list[int], list[int]]:
-        """For each queue: tokens sent before window ``w``, after it, and where its part of the window starts."""
-        if w not in self._windows:
-            if len(self._windows) > 10_000:
-                self._windows.clear()
-            before, after = (np.minimum(self.totals, np.floor(n * self.quanta).astype(np.int64)) for n in (w, w + 1))
-            sent = after - before
-            places = int(before.sum()) + np.cumsum(sent) - sent
-            self._windows[w] = before.tolist(), after.tolist(), places.tolist()
-        return self._windows[w]
-
-    def pieces(self, queue: int, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
-        """Where tokens ``start`` to ``end`` of a queue go: (first token, length, sequence, offset)."""
-        w = int(start / self.quanta[queue])
-        while self.window(w)[0][queue] > start:
-            w -= 1
-        while start < end:
-            before, after, places = self.window(w)
-            if after[queue] <= start:
-                w += 1
-                continue
-            place, stop = places[queue] + start - before[queue], min(end, after[queue])
-            while start < stop:
-                sequence = place // self.length
-                first, last = sequence * self.length, (sequence + 1) * self.length
-                if sequence >= self.full:
-                    k = next(k for k, x in enumerate(self.tail) if x > place) - 1
-                    sequence, first, last = self.full + k, self.tail[k], self.tail[k + 1]
-                n = min(stop - start, last - place)
-                yield start, n, sequence, place - first
-                start, place = start + n, place + n
+        self.tail = [self.full * length]
+        for bit in reversed(range(rest.bit_length())):
+            if rest >> bit & 1:
+                self.tail.append(self.tail[-1] + (1 << bit))
+
+    def pieces(self, place: int, n: int) -> Iterator[tuple[int, int, int]]:
+        """The ``n`` tokens from ``place`` on as (length, sequence, offset)."""
+        while n:
+            sequence = place // self.length
+            first, last = sequence * self.length, (sequence + 1) * self.length
+            if sequence >= self.full:
+                k = next(k for k, x in enumerate(self.tail) if x > place) - 1
+                sequence, first, last = self.full + k, self.tail[k], self.tail[k + 1]
+            size = min(n, last - place)
+            yield size, sequence, place - first
+            place, n = place + size, n - size
+
+
+def stretch_windows(totals: DataFrame, length: int, window: int, shares: Mapping[str, float] | None = None) -> DataFrame:
+    """``source, stretch, n, window``: the window in which each stretch of a queue is sent.
+
+    ``totals`` are the tokens ``n`` of each ``source``.
+    """
+    share: Column = F.col("n") / F.lit(max(totals.agg(F.sum("n")).first()[0] or 0, 1))
+    if shares:
+        given = totals.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], "source string, given double")
+        totals = totals.join(F.broadcast(given), "source", "left")
+        share = F.coalesce("given", share)
+    totals = totals.withColumn("share", share)
+    every = max(totals.agg(F.sum("share")).first()[0] or 0, 1e-9)
+    quantum = F.greatest(F.col("share") * window / every, F.lit(1e-3))
+    # A stretch is sent when this part of it is saved.  Queues that do not send in every window differ in it, or
+    # those of one size would all send in the same windows.
+    part = F.when(F.col("quantum") >= length, 0.5).otherwise((F.pmod(F.xxhash64("source"), F.lit(1 << 20)) + 0.5) / (1 << 20))
+    stretches = totals.withColumn("quantum", quantum).withColumn("part", part)
+    stretches = stretches.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / length))).alias("stretch"))
+    first = F.col("stretch") * length
+    size = F.least(F.lit(length), F.col("n") - first).cast("long")
+    return stretches.select("source", "stretch", size.alias("n"), (F.ceil((first + F.col("part") * size) / F.col("quantum")) - 1).alias("window"))
+
+
+def stretch_places(stretches: DataFrame) -> DataFrame:
+    """``source, stretch, place``: where each stretch begins when windows follow each other."""
+    stretches = stored(stretches.withColumn("block", F.floor(F.col("window") / BLOCK_WINDOWS)))
+    blocks, at = [], 0
+    for row in stretches.groupBy("block").agg(F.sum("n").alias("n")).orderBy("block").collect():
+        blocks.append((row["block"], at))
+        at += row["n"]
+    begins = stretches.sparkSession.createDataFrame(blocks, "block long, begin long")
+    before = Window.partitionBy("block").orderBy("window", "source", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stretches.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).join(F.broadcast(begins), "block")
+    return placed.select("source", "stretch", (F.col("begin") + F.col("before")).alias("place"))
 
 
 def pack(
@@ -85,19 +100,16 @@ def pack(
     length: int = 2048,
     window: int = 64 * 2048,
     shares: Mapping[str, float] | None = None,
-    max_queues: int = 256,
 ) -> DataFrame:
     """Pack ``doc_id, source, text`` into sequences; one row per piece of a document.
 
     ``shares`` gives target token shares by source; sources without one, and all when it is
     left out, get their own share of the corpus, so that every window looks like the whole.
-    A queue that runs dry leaves its share to the others.  Beyond the ``max_queues`` largest
-    sources, the rest form one queue.
+    A queue that runs dry leaves its share to the others.
 
     Null and empty texts give one piece with the end id.  A null source is a source of its
     own.  Repeated ids keep all their rows.  An empty table gives no pieces.
     """
-    spark = docs.sparkSession
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = worker_encoder(tokenizer), end_id.to_bytes(4, "little")
@@ -127,44 +139,56 @@ def pack(
 
     sent = stored(encoded.groupBy("part", "source").agg(F.sum("n").alias("n")))
     totals = sent.groupBy("source").agg(F.sum("n").alias("n"))
-    largest = totals.orderBy(F.desc("n"), "source").limit(max_queues).collect()
-    tokens = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    queues = {r["source"]: k for k, r in enumerate(largest)}
-    sizes = [r["n"] for r in largest]
-    wanted = [(shares or {}).get(r["source"], r["n"] / tokens) for r in largest]
-    if rest := tokens - sum(sizes):
-        sizes.append(rest)
-        wanted.append(rest / tokens)
-    quanta = np.maximum(np.array(wanted, float) * window / max(sum(wanted), 1e-9), 1e-3)
-    mixture = Mixture(np.array(sizes, np.int64), quanta, length)
-
-    # Each task's stretch of a queue starts where those of the tasks before end.
-    names = spark.createDataFrame(list(queues.items()), "source string, queue int")
-    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(
-        sent.join(F.broadcast(names), "source", "left")
-        .withColumn("queue", F.coalesce("queue", F.lit(len(queues))))
-        .select("part", "source", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    )
+    places = stretch_places(stretch_windows(totals, length, window, shares))
+    sequences = Sequences(sent.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], length)
+
+    # Each task's part of a queue starts where those of the tasks before end.
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sent.select("part", "source", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents cut where stretches of their queue end."""
+        names = ["source", "stretch", "inside", "doc_id", "start", "doc_tokens", "ids"]
+        kinds = [pa.string(), *[pa.int64()] * 5, pa.binary()]
+        made = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        for batch in batches:
+            rows, size = [], 0
+            for doc_id, source, first, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "first", "ids"))):
+                n, at = len(ids) // 4, 0
+                while at < n:
+                    stretch, inside = divmod(first + at, length)
+                    end = min(n, at + length - inside)
+                    rows.append((source, stretch, inside, doc_id, at, n, ids[4 * at : 4 * end]))
+                    size, at = size + 4 * (end - at), end
+                    if size > 1 << 23:
+                        yield made(rows)
+                        rows, size = [], 0
+            if rows:
+                yield made(rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
         for batch in batches:
             rows = []
-            for doc_id, source, queue, first, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "queue", "first", "ids"))):
-                n = len(ids) // 4
-                for start, size, sequence, offset in mixture.pieces(queue, first, first + n):
-                    at = start - first
-                    crc = zlib.crc32(memoryview(ids)[4 * at : 4 * (at + size)])
-                    rows.append((doc_id, at, size, crc, n, sequence, offset, source))
+            for doc_id, source, start, n, at, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "start", "doc_tokens", "place", "ids"))):
+                done = 0
+                for size, sequence, offset in sequences.pieces(at, len(ids) // 4):
+                    crc = zlib.crc32(memoryview(ids)[4 * done : 4 * (done + size)])
+                    rows.append((doc_id, start + done, size, crc, n, sequence, offset, source))
+                    done += size
             if rows:
                 columns = list(zip(*rows))
                 kinds = [pa.int64()] * 7 + [pa.string()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return (
+    divided = (
         encoded.join(starts, ["part", "source"])
-        .select("doc_id", "source", "queue", (F.col("before") + F.col("first")).alias("first"), "ids")
+        .select("doc_id", "source", (F.col("before") + F.col("first")).alias("first"), "ids")
+        .mapInArrow(divide, "source string, stretch long, inside long, doc_id long, start long, doc_tokens long, ids binary")
+    )
+    return (
+        divided.join(places, ["source", "stretch"])
+        .select("doc_id", "source", "start", "doc_tokens", (F.col("place") + F.col("inside")).alias("place"), "ids")
         .mapInArrow(place, PIECE)
     )
 

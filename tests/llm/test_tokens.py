@@ -51,7 +51,7 @@ def test_token_files_of_an_empty_table(spark):
 @pytest.mark.parametrize("shares", [None, {"a": 3.0, "b": 1.0}])
 def test_packing_places_every_id_once(spark, shares):
     docs = odd_docs(spark).withColumn("source", F.when(F.length("text") > 100, "a").when(F.col("doc_id") > 2, "b"))
-    pieces = packing.pack(docs, tokenizer("word_bpe_49k.json"), length=64, window=256, shares=shares, max_queues=2).collect()
+    pieces = packing.pack(docs, tokenizer("word_bpe_49k.json"), length=64, window=256, shares=shares).collect()
     sequences, documents = defaultdict(list), defaultdict(list)
     for p in pieces:
         sequences[p["sequence_id"]].append((p["offset"], p["length"]))
@@ -71,11 +71,26 @@ def test_packing_places_every_id_once(spark, shares):
         assert sum(p[1] for p in documents[doc_id]) == len(ids) * (2 if doc_id == 8 else 1)
 
 
-def test_every_window_has_the_sources_in_proportion():
-    mixture = packing.Mixture(np.array([3000, 1000, 7]), np.array([3000, 1000, 7]) * 400 / 4007, 100)
+def sent_by_window(spark, totals, length, window, shares=None):
+    totals = spark.createDataFrame(list(totals.items()), "source string, n long")
+    sent = defaultdict(lambda: defaultdict(int))
+    for r in packing.stretch_windows(totals, length, window, shares).collect():
+        sent[r["window"]][r["source"]] += r["n"]
+    return sent
+
+
+def test_every_window_has_the_sources_in_proportion(spark):
+    sent = sent_by_window(spark, {"a": 3000, "b": 1000, "c": 7}, 100, 400)
     for w in range(9):
-        before, after, _ = mixture.window(w)
-        assert [b - a for a, b in zip(before, after)][:2] == pytest.approx([299.5, 99.8], abs=1)
+        assert [sent[w]["a"], sent[w]["b"]] == pytest.approx([299.5, 99.8], abs=1)
+
+
+def test_documents_of_a_small_source_stay_together(spark):
+    rows = [(k, "large", "one two three four " * 50) for k in range(200)] + [(1000 + k, "small", "one two three four " * 5) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    pieces = packing.pack(docs, tokenizer("word_bpe_49k.json"), length=64, window=256).where("source = 'small'").collect()
+    # A document of less than a sequence is cut at most where a stretch and where a sequence end.
+    assert max(sum(p["doc_id"] == k for p in pieces) for k in (1000, 1001, 1002)) <= 4
 
 
 def test_packing_an_empty_table(spark):
