@@ -85,6 +85,16 @@ def test_every_window_has_the_sources_in_proportion(spark):
         assert [sent[w]["a"], sent[w]["b"]] == pytest.approx([299.5, 99.8], abs=1)
 
 
+def test_given_shares_hold_for_every_one_of_many_sources(spark):
+    totals = {f"s{k:03}": 10_000 for k in range(300)}
+    sent = sent_by_window(spark, totals, 100, 4000, shares={"s299": 0.5})
+    own = 4000 * 0.5 / (0.5 + 299 / 300)
+    for w in range(7):
+        assert sent[w]["s299"] == pytest.approx(own, abs=100)
+    others = sum(n for w in range(7) for source, n in sent[w].items() if source != "s299")
+    assert others / 7 == pytest.approx(4000 - own, rel=0.25)
+
+
 def test_documents_of_a_small_source_stay_together(spark):
     rows = [(k, "large", "one two three four " * 50) for k in range(200)] + [(1000 + k, "small", "one two three four " * 5) for k in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
