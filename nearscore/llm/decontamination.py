@@ -3,6 +3,7 @@
 A passage is known by windows of words.  A seed is a mask that looks at some positions of a
 stretch and ignores the others, so a replaced word under an ignored position does not hide a
 copy.  The masks together find every window of 13 words with up to two replaced ones.
+Passages of fewer words are known by runs of words, so short that any copy keeps one whole.
 
 The benchmark's seed hashes fill a bit table of fixed size, which goes to all tasks; of the
 documents' seeds only those that the table lets through are joined with the benchmark's.
@@ -11,7 +12,8 @@ Each hit carries the words around it; every window that holds the seed is then c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from nearscore.llm.common import read_table
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11101011", "110100111")
+# For passages shorter than a window.
+RUNS = ("1", "11", "111", "1111")
 WINDOW_WORDS = 13
 SIMILARITY = 0.8
 TABLE_BITS = 24
@@ -47,9 +51,16 @@ class Words(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, (text or "").split())), np.uint64)
 
 
-def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
+def run_of(n: int) -> str:
+    """The longest run of words that every copy of a passage of ``n`` words, fewer than a window's, keeps."""
+    replaced = n - math.ceil(SIMILARITY * n)
+    return RUNS[math.ceil((n - replaced) / (replaced + 1)) - 1]
+
+
+def seeds(words: np.ndarray, masks: Iterable[str]) -> Iterator[np.ndarray]:
     """For each mask, the hash of the seed at every position where the mask fits."""
-    for number, mask in enumerate(MASKS, 1):
+    for mask in masks:
+        number = (*MASKS, *RUNS).index(mask) + 1
         n = len(words) - len(mask) + 1
         if n > 0:
             found = np.full(n, number, np.uint64)
@@ -86,19 +97,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes ``doc_id, text`` and ``item_id, text``; other columns are ignored.  ``start`` and
     ``end`` count words of the document that are more than marks.  A passage that a document
     holds several times has a row for each place; repeated rows on either side count once.
-    Null and empty texts match nothing, nor do passages shorter than a mask.  Rows with a null
-    id are found like others.
+    Null and empty texts match nothing.  Rows with a null id are found like others.
     """
     schema = pa.schema([("seed", pa.int64()), ("id", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("around", pa.binary())])
     columns = "seed long, id long, at int, n int, around binary"
 
-    def seeded(outside: int, table: np.ndarray | None):
+    def seeded(outside: int, table: np.ndarray | None, masks: Iterable[str] = MASKS):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = Words()
             for batch in batches:
                 for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
                     words = hashes.of(text)
-                    for found in seeds(words):
+                    short = table is None and 0 < len(words) < WINDOW_WORDS
+                    for found in seeds(words, [run_of(len(words))] if short else masks):
                         at = np.arange(len(found))
                         if table is not None:
                             slot = found >> np.uint64(64 - TABLE_BITS)
@@ -133,7 +144,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for row in bits.toLocalIterator():
         table[row["word"]] = row["bits"]
 
-    found = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(seeded(0, table.view(np.uint64)), columns)
+    # Documents are searched for runs only if short passages have them.
+    runs = {run_of(r["n"]) for r in items.where(F.col("n") < WINDOW_WORDS).select("n").distinct().collect()}
+    found = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    found = found.mapInArrow(seeded(0, table.view(np.uint64), (*MASKS, *sorted(runs))), columns)
     found = found.select("seed", F.col("id").alias("doc_id"), "at", "n", "around")
     items = items.select(
         "seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("n").alias("item_words"), F.col("around").alias("item_around")

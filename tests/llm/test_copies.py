@@ -77,6 +77,19 @@ def test_masks_find_every_window_with_two_replaced_words():
         )
 
 
+def test_short_passages_are_found_with_every_allowed_change(spark):
+    docs, items = [], []
+    for n in (3, 7, 8, 10, 12):
+        words = [f"w{n}x{k}" for k in range(n)]
+        items.append((n, " ".join(words)))
+        for replaced in itertools.combinations(range(n), n // 5):
+            copy = " ".join("other" if k in replaced else w for k, w in enumerate(words))
+            docs.append((100 * n + len(docs) % 100, f"before it {copy} after it"))
+        docs.append((-n, " ".join("other" if k <= n // 5 else w for k, w in enumerate(words))))  # one change too many
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(d, d // 100) for d, _ in docs if d > 0}
+
+
 def test_passages_with_replaced_words_are_found(spark):
     passage = prose(5, 30).split()
     worn = [w if k % 6 else "other" for k, w in enumerate(passage)]
