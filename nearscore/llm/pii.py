@@ -103,7 +103,7 @@ _CUES = {
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal data or credentials: many more than are."""
     found = []
-    if "at" in text and any(sign in text for sign in "([{"):
+    if any(sign in text for sign in "([{") and "at" in text.lower():
         found += [Span("email", *m.span()) for m in _SPELT_AT.finditer(text)]
     if _DIGIT.search(text):
         found += [Span("phone", *m.span()) for m in _NUMBER.finditer(text) if 7 <= len(m[0]) <= 24 and 7 <= len(_digits(m[0])) <= 15]

@@ -56,6 +56,12 @@ def test_personal_data_is_replaced(spark, judge):
     assert pii.span_digests(no_docs(spark), judge).count() == 0
 
 
+def test_spelt_out_addresses_in_capitals(judge):
+    # The address is made up.
+    text = "MAIL JOHN (AT) EXAMPLE.COM"
+    assert [s.kind for s in pii.candidates(text)] == ["email"] == [s.kind for s in judge.spans(text)]
+
+
 def test_long_runs_take_linear_time(judge):
     for text in ("9" * 200_000, "a@" * 100_000, "+1" + "." * 200_000, "a1" * 100_000):
         judge.spans(text)
