@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from nearscore.llm.common import read_table, stored, text_slices, tokenizer_text
 from nearscore.llm.context_tree import Lookup
+from nearscore.llm.word_encoder import byte_letters
 
 SPACE = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -40,13 +41,6 @@ HELD = 1 << 20
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, same binary, pairs binary"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters that byte-level vocabularies write bytes with: printable ones stand for themselves."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Vocabularies:
     """Tokenizers A (byte-level, of the tokenizers library) and B (of sentencepiece), with the bytes of all their tokens."""
 

@@ -9,12 +9,23 @@ from __future__ import annotations
 
 import re
 import sys
+import threading
+import time
 
 # A plain piece: at most one space, Latin letters, and ASCII marks other than apostrophes.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Seconds after which an encoder without work forgets what it knows.
+IDLE = 5
 _CUT = re.compile(r"(?<=\S)(?= )")
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write bytes with: printable ones stand for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
 class WordEncoder(dict):
     """Encodes texts to little-endian 32-bit ids, equal to those of the whole text.
 
@@ -33,6 +44,7 @@ class WordEncoder(dict):
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._limit = known
+        self._used = False
         self._earlier: dict[str, bytes] = {}
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         # How the vocabulary spells a letter and a space, asked from the tokenizer itself.
@@ -64,6 +76,7 @@ class WordEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each."""
+        self._used = True
         if not text:
             return b""
         if len(self) > self._limit:
@@ -76,10 +89,29 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
+    def forget_when_idle(self) -> None:
+        """Drop the known pieces once no text has come for ``IDLE`` seconds."""
+        while self._used:
+            self._used = False
+            time.sleep(IDLE)
+        self.clear()
+        self._earlier = {}
+
+
 def worker_encoder(tokenizer: str) -> WordEncoder:
-    """The encoder of this Python process; a worker keeps it for the tasks that follow."""
+    """The encoder of this Python process.
+
+    A worker keeps it for the tasks that follow.  Its known pieces take up to some hundred
+    megabytes, which other stages need: an encoder without work forgets them.
+    """
     encoders = vars(sys).setdefault("_nearscore_encoders", {})
-    if tokenizer not in encoders:
+    encoder, watch = encoders.get(tokenizer, (None, None))
+    if encoder is None:
         encoders.clear()
-        encoders[tokenizer] = WordEncoder(tokenizer)
-    return encoders[tokenizer]
+        encoder = WordEncoder(tokenizer)
+    if watch is None or not watch.is_alive():
+        encoder._used = True
+        watch = threading.Thread(target=encoder.forget_when_idle, daemon=True)
+        watch.start()
+    encoders[tokenizer] = encoder, watch
+    return encoder

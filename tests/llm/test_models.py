@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import AddedToken, Tokenizer
 
 from nearscore.llm import chat, context_tree, lm_score, pii, posting_lists, quality
 from tests.llm.data import ODD, no_docs, odd_docs, prose, tokenizer
@@ -193,3 +194,27 @@ def test_conversations_come_back_whole(spark):
         assert [(t["role"], t["text"]) for t in row["turns"]] == [(r or "", t or "") for _, _, r, t in own]
         assert row["learn"] == [t for _, _, r, t in own if r == "assistant" and t]
     assert len(back) == 3 and chat.conversation_digests(rows.where("false"), tokenizer("byte_bpe_50k.json")).count() == 0
+
+
+def test_conversation_digests_equal_plain_ones(spark):
+    # Made up: turns that try to end themselves and to open others.
+    texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", "plain\n\n  text é 😀", "", "<\\|end|>"]
+    rows = [(conv, turn, ("user", "assistant")[turn % 2], texts[(conv + turn) % len(texts)]) for conv in range(-7, 6) for turn in range(conv % 4 + 1)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(4)
+    for row in chat.conversation_digests(frame, tokenizer("byte_bpe_50k.json")).collect():
+        own = [(role, text) for conv, _, role, text in rows if conv == row["conv_id"]]
+        learn = "".join(text for role, text in own if role == "assistant")
+        assert row["n_turns"] == len(own) and row["loss_chars"] == len(learn)
+        assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(learn.encode()).hexdigest()
+        assert row["formatted_chars"] == len(chat.render(own)[0])
+
+
+def test_chat_tokens_equal_those_of_the_tokenizers_library():
+    text, spans = chat.render([("user", "What's  a\n mill?"), ("assistant", "A naïve 😀 thing. "), ("assistant", "")])
+    ids, starts = chat.ChatTokenizer(tokenizer("byte_bpe_50k.json")).encode(text)
+    plain = Tokenizer.from_str(tokenizer("byte_bpe_50k.json"))
+    plain.add_special_tokens([AddedToken(mark, normalized=False) for mark in (chat.TURN, chat.TEXT, chat.END)])
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    learned = chat.learned_tokens(starts, spans)
+    assert plain.decode(ids[learned].tolist()) == "A naïve 😀 thing. "
