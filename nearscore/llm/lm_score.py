@@ -30,6 +30,8 @@ FREQUENT = 1 << 17
 FREQUENT_STRETCHES = 1 << 20
 # Distinct words or stretches that a task holds before it hands its counts on.
 HELD = 1 << 20
+# Bytes of text that a task works on together; its arrays take some fifty times as much.
+AT_ONCE = 1 << 20
 END = b" "
 WORD, STRETCH = 0, 1
 
@@ -57,7 +59,7 @@ def count_texts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, keys, n = Counter(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch, held_out in ((b.filter(pc.equal(b["held_out"], held_out)), held_out) for b in batches for held_out in (False, True)):
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], AT_ONCE):
                 texts = [t.lower() for t in texts]
                 new, more = np.unique(stretches(texts), return_counts=True)
                 if held_out:
@@ -117,7 +119,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         """The log count of a frequent word; not a number for others."""
 
         def __missing__(self, word: bytes) -> float:
-            if len(self) > HELD // 2:
+            if len(self) > FREQUENT:
                 self.clear()
             self[word] = found = known.get(word_key(word), math.nan)
             return found
@@ -126,7 +128,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         logs, row = Logs(), TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], AT_ONCE):
                 texts = [t.lower() for t in texts]
                 keys = stretches(texts)
                 own_logs, ends = likely.of(keys), np.cumsum([len(t) + 1 for t in texts])
