@@ -1,8 +1,6 @@
 """Alignment of two tokenizers: which tokens of one stand where tokens of the other do.
 
-Both tokenizers begin a new token at a space that follows other text, so texts are cut there, and each
-distinct word is encoded and aligned once.  Byte offsets where tokens of both end cut a word into
-groups; the last tokens of a group are linked.
+Byte offsets where tokens of both end cut a text into groups; the last tokens of a group are linked.
 
 Most groups are one token on either side with the same bytes.  For those a table made
 beforehand gives the token of B for each token of A, and a vector as long as A's vocabulary
@@ -14,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +23,13 @@ from pyspark.sql import functions as F
 
 from nearscore.llm.common import read_table, stored, text_slices, tokenizer_text
 from nearscore.llm.context_tree import Lookup
-from nearscore.llm.word_encoder import byte_letters
+from nearscore.llm.word_encoder import token_bytes, worker_encoder
 
 SPACE = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _CUT = re.compile(r"(?<=\S) ")
-# Words whose alignment a task remembers, and how long they may be.
-KNOWN, LONGEST = 150_000, 60
-# New words that go to the tokenizers together.
-TOGETHER = 10_000
+# Words whose ids a task remembers.
+KNOWN = 150_000
 # Pairs whose counts go to all tasks, the most frequent ones; the others are joined.
 FREQUENT_PAIRS = 1 << 18
 # Distinct pairs that a task holds before it hands its counts on.
@@ -41,90 +38,95 @@ HELD = 1 << 20
 ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, same binary, pairs binary"
 
 
-class Vocabularies:
-    """Tokenizers A (byte-level, of the tokenizers library) and B (of sentencepiece), with the bytes of all their tokens."""
-
-    def __init__(self, tokenizer_a: str, model_b: bytes):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a, self._b = Tokenizer.from_str(tokenizer_a), SentencePieceProcessor(model_proto=model_b)
-        self._a.encode_special_tokens = True
-        letters = byte_letters()
-        self.bytes_a = [b""] * self._a.get_vocab_size()
-        for token, k in self._a.get_vocab().items():
-            self.bytes_a[k] = bytes(letters[c] for c in token)
-        self._pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._pieces):
-            raise ValueError("tokens of the second tokenizer reach over spaces between words")
-        self.bytes_b = [
-            bytes.fromhex(byte[1]) if (byte := BYTE_PIECE.fullmatch(piece)) else piece.replace(SPACE, " ").encode()
-            for piece in self._pieces
-        ]
-
-    def same(self) -> np.ndarray:
-        """For each token of A the token of B with the same bytes, or -1; of two, the one that is no byte piece."""
-        of_b = [k for k in range(len(self._pieces)) if not (self._b.is_control(k) or self._b.is_unknown(k))]
-        of_b.sort(key=lambda k: BYTE_PIECE.fullmatch(self._pieces[k]) is None)
-        by_bytes = {self.bytes_b[k]: k for k in of_b}
-        return np.array([by_bytes.get(own, -1) for own in self.bytes_a], np.int64)
-
-    def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers for each word with a space before it."""
-        of_a = self._a.encode_batch([" " + word for word in words], add_special_tokens=False)
-        for word, a, b in zip(words, of_a, self._b.encode(words, num_threads=1)):
-            # Tokenizer B puts no space before an empty text.
-            yield a.ids, b if word else [self._b.piece_to_id(SPACE)]
+def words_of(text: str) -> list[str]:
+    """A text cut at each space that follows other text; that space is left out."""
+    words = text.split(" ")
+    ends = {w[-1:] for w in words[:-1]}
+    return _CUT.split(text) if "" in ends or any(map(str.isspace, ends)) else words
 
 
-class Aligner(dict):
-    """Alignments of words: text of the groups, links of same tokens, other links, and numbers of tokens and groups.
+class PieceEncoder(dict):
+    """Little-endian 32-bit ids of whole texts by a sentencepiece model, with each distinct word encoded once.
 
-    None stands for a word whose bytes either tokenizer changes.
+    The mapping holds the ids of known words.  When it is full it starts anew, and takes
+    over earlier words that occur again.
     """
 
-    def __init__(self, vocabularies: Vocabularies, same: np.ndarray):
-        self._vocabularies, self._same = vocabularies, same.tolist()
-        self._size_b = len(vocabularies.bytes_b)
-
-    def align(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, bytes, int, int, int] | None:
-        bytes_a, bytes_b = self._vocabularies.bytes_a, self._vocabularies.bytes_b
-        parts_a, parts_b, whole = [bytes_a[k] for k in a], [bytes_b[k] for k in b], b" " + word.encode()
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None
-        groups, same, pairs, at_b, end_a, end_b, first_a, first_b = [], [], [], 0, 0, 0, 0, 0
-        for at_a, part in enumerate(parts_a, 1):
-            end_a += len(part)
-            while end_b < end_a:
-                end_b += len(parts_b[at_b])
-                at_b += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:at_a]))}|{','.join(map(str, b[first_b:at_b]))}")
-                last_a, last_b = a[at_a - 1], b[at_b - 1]
-                if self._same[last_a] == last_b:
-                    same.append(last_a)
-                else:
-                    pairs.append(last_a * self._size_b + last_b)
-                first_a, first_b = at_a, at_b
-        return ";".join(groups), np.array(same, "<i4").tobytes(), np.array(pairs, "<i8").tobytes(), len(a), len(b), len(groups)
-
-    def learn(self, texts: list[list[str]]) -> dict[str, tuple | None]:
-        """Align the words of texts that are not known yet; returns those too long to be remembered."""
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self._model, self._earlier = SentencePieceProcessor(model_proto=model), {}
+        self.pieces = [self._model.id_to_piece(k) for k in range(self._model.get_piece_size())]
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
+            raise ValueError("tokens of the model reach over spaces between words")
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._earlier.get(word)
+        if ids is None:
+            # The model puts a space before every text but an empty one.
+            found = self._model.encode(word) if word else [self._model.piece_to_id(SPACE)]
+            ids = struct.pack(f"<{len(found)}i", *found)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
         if len(self) > KNOWN:
+            self._earlier = dict(self)
             self.clear()
-        new, long = list(set().union(*texts).difference(self)), {}
-        for start in range(0, len(new), TOGETHER):
-            words = new[start : start + TOGETHER]
-            for word, (a, b) in zip(words, self._vocabularies.encode(words)):
-                (self if len(word) <= LONGEST else long)[word] = self.align(word, a, b)
-        return long
+        return b"".join(map(self.__getitem__, words_of(text)))
+
+    def token_bytes(self) -> list[bytes]:
+        """What each token stands for; control tokens for nothing."""
+        unused = [self._model.is_control(k) or self._model.is_unknown(k) for k in range(len(self.pieces))]
+        return [
+            b"" if none else bytes.fromhex(byte[1]) if (byte := BYTE_PIECE.fullmatch(piece)) else piece.replace(SPACE, " ").encode()
+            for piece, none in zip(self.pieces, unused)
+        ]
 
 
-def words_of(text: str) -> list[str]:
-    """A text cut at each space that follows other text; that space is left out."""
-    words = text.split(" ")
-    ends = {w[-1:] for w in words[:-1]}
-    return _CUT.split(text) if "" in ends or any(map(str.isspace, ends)) else words
+class Vocabularies:
+    """The bytes of all tokens of A (a tokenizer of the tokenizers library) and B (a sentencepiece model)."""
+
+    def __init__(self, tokenizer_a: str, model_b: bytes):
+        self.bytes_a = token_bytes(tokenizer_a)
+        encoder = PieceEncoder(model_b)
+        self.bytes_b = encoder.token_bytes()
+        # Of two tokens of B with the same bytes the one that is no byte piece counts.
+        order = sorted(range(len(self.bytes_b)), key=lambda k: BYTE_PIECE.fullmatch(encoder.pieces[k]) is None)
+        by_bytes = {self.bytes_b[k]: k for k in order if self.bytes_b[k]}
+        self.same = np.array([by_bytes.get(own, -1) for own in self.bytes_a], np.int64)
+
+
+class Aligner:
+    """Aligns the tokens of whole texts."""
+
+    def __init__(self, vocabularies: Vocabularies, tokenizer_a: str, model_b: bytes):
+        self._known, self._a, self._b = vocabularies, worker_encoder(tokenizer_a), PieceEncoder(model_b)
+        self._lengths_a, self._lengths_b = (np.array([len(x) for x in v]) for v in (vocabularies.bytes_a, vocabularies.bytes_b))
+        # How the groups are written: each token inside a group, then as its last on either side.
+        self._written = [b"%d%c" % (k, sign) for own, last in ((self._lengths_a, b"|"), (self._lengths_b, b";")) for k in range(len(own)) for sign in (b",", last)]
+
+    def align(self, text: str) -> tuple[int, int, int, str, bytes, bytes]:
+        """Numbers of tokens and groups, digest of the groups, links of same tokens and others."""
+        known, whole = self._known, " " + text
+        a, b = (np.frombuffer(ids, "<i4") for ids in (self._a.encode(whole), self._b.encode(text)))
+        as_bytes = whole.encode()
+        if not text or any(b"".join([of[k] for k in ids.tolist()]) != as_bytes for of, ids in ((known.bytes_a, a), (known.bytes_b, b))):
+            return 0, 0, 0, "", b"", b""
+        ends_a, ends_b = np.cumsum(self._lengths_a[a]), np.cumsum(self._lengths_b[b])
+        meets = np.searchsorted(ends_b, ends_a)
+        last_a, last_b = ends_b[meets] == ends_a, np.zeros(len(b), bool)
+        last_b[meets[last_a]] = True
+        cuts_a, cuts_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        # Written in order: before a token of A stand all earlier groups of B, before one of B its own group of A too.
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.r_[0, cuts_b][np.cumsum(last_a) - last_a]] = 2 * a + last_a
+        written[np.arange(len(b)) + cuts_a[np.cumsum(last_b) - last_b]] = 2 * (len(self._lengths_a) + b) + last_b
+        groups = b"".join([self._written[k] for k in written.tolist()])[:-1]
+        a_links, b_links = a[last_a], b[last_b]
+        alike = known.same[a_links] == b_links
+        pairs = a_links[~alike].astype("<i8") * len(self._lengths_b) + b_links[~alike]
+        return len(a), len(b), len(cuts_a), hashlib.sha256(groups).hexdigest(), a_links[alike].tobytes(), pairs.tobytes()
 
 
 def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -166,23 +168,14 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, model_b: bytes) -> DataFrame
     Extra columns are ignored.
     """
     vocabularies = Vocabularies(tokenizer_a, model_b)
-    same, size_b = vocabularies.same(), len(vocabularies.bytes_b)
+    same, size_b = vocabularies.same, len(vocabularies.bytes_b)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, row = Aligner(Vocabularies(tokenizer_a, model_b), same), TaskContext.get().partitionId() << 33
+        aligner, row = Aligner(vocabularies, tokenizer_a, model_b), TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
             for texts in text_slices(batch["text"], 1 << 21):
-                cut = [words_of(t.decode()) if t else [] for t in texts]
-                long, made = aligner.learn(cut), []
-                for words in cut:
-                    parts = [aligner[w] if w in aligner else long[w] for w in words] if long else [aligner[w] for w in words]
-                    if not parts or None in parts:
-                        made.append((0, 0, 0, "", b"", b""))
-                        continue
-                    groups, alike, pairs, n_a, n_b, n_groups = zip(*parts)
-                    digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-                    made.append((sum(n_a), sum(n_b), sum(n_groups), digest, b"".join(alike), b"".join(pairs)))
+                made = [aligner.align(text.decode()) for text in texts]
                 ids = batch["doc_id"].slice(at, len(texts))
                 at += len(texts)
                 rows = pa.array(range(row, row := row + len(texts)), pa.int64())

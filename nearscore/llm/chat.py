@@ -7,7 +7,6 @@ tokens of a turn then follow by binary search among the offsets.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterable, Iterator
 
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearscore.llm.word_encoder import byte_letters, worker_encoder
+from nearscore.llm.word_encoder import token_bytes, worker_encoder
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
@@ -67,11 +66,7 @@ class ChatTokenizer:
     """
 
     def __init__(self, tokenizer: str):
-        described, letters = json.loads(tokenizer), byte_letters()
-        vocabulary = described["model"]["vocab"] | {t["content"]: t["id"] for t in described["added_tokens"]}
-        self._bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self._bytes[k] = bytes(letters[c] for c in token)
+        self._bytes = token_bytes(tokenizer)
         self._marks = {mark: (len(self._bytes) + k).to_bytes(4, "little") for k, mark in enumerate((TURN, TEXT, END))}
         self._bytes += [mark.encode() for mark in self._marks]
         self._lengths = np.array([len(b) for b in self._bytes], np.int64)

@@ -7,6 +7,7 @@ most pieces are already known; only new ones reach the tokenizer.
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 import threading
@@ -26,6 +27,16 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def token_bytes(tokenizer: str) -> list[bytes]:
+    """What each token of a byte-level tokenizer stands for, by id."""
+    described, letters = json.loads(tokenizer), byte_letters()
+    vocabulary = described["model"]["vocab"] | {t["content"]: t["id"] for t in described["added_tokens"]}
+    found = [b""] * (max(vocabulary.values()) + 1)
+    for token, k in vocabulary.items():
+        found[k] = bytes([letters[c] for c in token])
+    return found
+
+
 class WordEncoder(dict):
     """Encodes texts to little-endian 32-bit ids, equal to those of the whole text.
 
