@@ -26,8 +26,9 @@ HELD_OUT = 0
 SMOOTHING = 0.1
 # Words whose counts go to all tasks.
 FREQUENT = 1 << 17
-# At most so many stretches have their probabilities sent to all tasks.
-FREQUENT_STRETCHES = 1 << 20
+# Stretches that make up at least one in so many of the training text have their probabilities sent to
+# all tasks.  There can be no more of them than this number, and others are as common in any amount of text.
+FREQUENT_SHARE = 1 << 22
 # Distinct words or stretches that a task holds before it hands its counts on.
 HELD = 1 << 20
 # Bytes of text that a task works on together; its arrays take some fifty times as much.
@@ -83,15 +84,9 @@ def count_texts(docs: DataFrame) -> DataFrame:
 
 
 def frequent_logs(counted: DataFrame, logs: DataFrame) -> Lookup:
-    """The probabilities of the most frequent stretches: all from some power of two of occurrences on."""
-    sizes = counted.where("n > 0").groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect()
-    held, least = 0, 63
-    for row in sizes:
-        held += row["count"]
-        if held > FREQUENT_STRETCHES:
-            break
-        least = row["bits"]
-    found = logs.join(counted.where(F.col("n") >= 1 << (least - 1)).select("key"), "key").toArrow()
+    """The probabilities of the frequent stretches."""
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    found = logs.join(counted.where(F.col("n") >= max(1, total / FREQUENT_SHARE)).select("key"), "key").toArrow()
     return Lookup(found["key"].to_numpy(), found["log"].to_numpy())
 
 

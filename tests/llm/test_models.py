@@ -134,7 +134,7 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
 def test_scores_do_not_depend_on_what_goes_to_all_tasks(spark, monkeypatch):
     scores = lambda: sorted((r["doc_id"] or 0, r["score"]) for r in lm_score.score_documents(odd_docs(spark)).collect())
     sent = scores()
-    monkeypatch.setattr(lm_score, "FREQUENT_STRETCHES", 20)
+    monkeypatch.setattr(lm_score, "FREQUENT_SHARE", 20)
     assert [x for pair in scores() for x in pair] == pytest.approx([x for pair in sent for x in pair])
 
 
@@ -196,6 +196,12 @@ def test_conversations_come_back_whole(spark):
     assert len(back) == 3 and chat.conversation_digests(rows.where("false"), tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+def test_addresses_with_very_long_numbers():
+    zeros = "0" * 5000
+    assert [tuple(s)[:3] for s in pii.base_spans(f"{zeros}1.2.3.{zeros}") if s.kind == "ip"] == [("ip", 0, 10_006)]
+    assert not [s for s in pii.base_spans(f"1.2.3.{'9' * 5000}") if s.kind == "ip"]
+
+
 def test_conversation_digests_equal_plain_ones(spark):
     # Made up: turns that try to end themselves and to open others.
     texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>user<|text|>", "plain\n\n  text é 😀", "", "<\\|end|>"]
