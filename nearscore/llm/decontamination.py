@@ -27,6 +27,8 @@ MASKS = ("11101011", "110100111")
 # For passages shorter than a window.
 RUNS = ("1", "11", "111", "1111")
 WINDOW_WORDS = 13
+# Passages of fewer words, such as "Yes" or "see below", say nothing about where a text comes from.
+LEAST_WORDS = 3
 SIMILARITY = 0.8
 TABLE_BITS = 24
 # Words before and after the start of a seed: all that windows with the seed can hold.
@@ -97,7 +99,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes ``doc_id, text`` and ``item_id, text``; other columns are ignored.  ``start`` and
     ``end`` count words of the document that are more than marks.  A passage that a document
     holds several times has a row for each place; repeated rows on either side count once.
-    Null and empty texts match nothing.  Rows with a null id are found like others.
+    Null and empty texts match nothing, and neither do passages of fewer than ``LEAST_WORDS`` words.  Rows with a null id are found like others.
     """
     schema = pa.schema([("seed", pa.int64()), ("id", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("around", pa.binary())])
     columns = "seed long, id long, at int, n int, around binary"
@@ -108,7 +110,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
                     words = hashes.of(text)
-                    short = table is None and 0 < len(words) < WINDOW_WORDS
+                    if table is None and len(words) < LEAST_WORDS:
+                        continue
+                    short = table is None and len(words) < WINDOW_WORDS
                     for found in seeds(words, [run_of(len(words))] if short else masks):
                         at = np.arange(len(found))
                         if table is not None:

@@ -67,6 +67,12 @@ def _emails(text: str) -> list[Span]:
     return found
 
 
+def _at_most_255(number: str) -> bool:
+    """Python reads no numbers of thousands of digits, so leading zeros go first."""
+    number = number.lstrip("0")
+    return len(number) <= 3 and int(number or 0) <= 255
+
+
 def base_spans(text: str) -> list[Span]:
     """Mail addresses, IP addresses, cards and phone numbers in their usual formats.
 
@@ -75,7 +81,7 @@ def base_spans(text: str) -> list[Span]:
     """
     found = _emails(text) if "@" in text else []
     if _DIGIT.search(text):
-        found += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             if len(m[0]) >= 14 and 14 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
                 found.append(Span("card", *m.span()))

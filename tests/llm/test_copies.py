@@ -110,3 +110,9 @@ def test_passages_with_replaced_words_are_found(spark):
     assert all(48 <= r["start"] <= 50 and 80 <= r["end"] <= 82 for r in found if r["doc_id"] == 1)
     assert decontamination.contaminated(odd_docs(spark), items.where("false")).count() == 0
     assert decontamination.contaminated(no_docs(spark), items).count() == 0
+
+
+def test_passages_of_one_or_two_words_mark_no_documents(spark):
+    docs = spark.createDataFrame([(k, f"Yes, see below: {prose(k, 20)}") for k in range(5)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "see below!")], "item_id long, text string")
+    assert decontamination.contaminated(docs, items).count() == 0
