@@ -69,6 +69,29 @@ def surface_distance(squared_chord_m2: Column) -> Column:
     return F.lit(2 * MEAN_RADIUS) * F.asin(F.when(half > 1.0, F.lit(1.0)).otherwise(half))
 
 
+# Half the length of a meridian (m): no two points are farther apart.
+HALF_MERIDIAN = 20003931.4586
+# Up to this chord (m) a bent chord is precise.
+_SHORT_CHORD = 50_000.0
+
+
+def long_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column, squared_chord_m2: Column) -> Column:
+    """Geodesic metres between any two points, to one in 10,000 (and as :func:`surface_distance` up to 50 km).
+
+    Lambert's formula: the angle between the points on a sphere of reduced latitudes, corrected for
+    the flattening.
+    """
+    b1, b2 = (F.atan((1 - WGS84_F) * F.tan(F.radians(lat))) for lat in (lat1, lat2))
+    middle, half = (b1 + b2) / 2, (b2 - b1) / 2
+    h = F.sin(half) ** 2 + F.cos(b1) * F.cos(b2) * F.sin(F.radians(lon2 - lon1) / 2) ** 2
+    h = F.greatest(F.least(h, F.lit(1 - 1e-9)), F.lit(1e-12))
+    angle = 2 * F.asin(F.sqrt(h))
+    x = (angle - F.sin(angle)) * (F.sin(middle) * F.cos(half)) ** 2 / (1 - h)
+    y = (angle + F.sin(angle)) * (F.cos(middle) * F.sin(half)) ** 2 / h
+    far = F.least(WGS84_A * (angle - WGS84_F / 2 * (x + y)), F.lit(HALF_MERIDIAN))
+    return F.when(squared_chord_m2 <= _SHORT_CHORD**2, surface_distance(squared_chord_m2)).otherwise(far)
+
+
 def plain_decimal(c: Column) -> Column:
     """Decimal text of a double that reads back as the same double.
 

@@ -54,3 +54,8 @@ def integer_text_to_int(c: Column) -> Column:
     whole = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
     value = F.when(whole.rlike("[0-9]"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     return F.when(t.rlike(INTEGER_TEXT) & value.between(INT_MIN, INT_MAX), value.cast("int"))
+
+
+def content_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of the columns' texts that tells null from empty text."""
+    return F.xxhash64(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in columns])

@@ -292,6 +292,14 @@ def listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_scores(store)
 
 
+def nearest_rated_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every offered listing is from the nearest well-rated business of each category, however far away."""
+    scope = inputs.search_scope(spark, data_dir)
+    current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    qualifying = biz.qualifying_businesses(businesses, scope)
+    return scoring.nearest_rated(current, qualifying, scope, max_pairs_per_task=_pair_budget(spark))
+
+
 def category_scores_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero scores of every current listing for every category token."""
     current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))

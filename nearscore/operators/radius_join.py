@@ -16,7 +16,7 @@ appear twice.  Cartesian cells need no special case at the poles or across
 the antimeridian.  The join is an ordinary shuffle join on
 ``keys + cell``.  Dense city centres make some cells hot, and their work
 grows with the square of their rows; such cells are cut into blocks over several
-tasks (see :func:`_split_hot_cells`).
+tasks (see :func:`split_hot_cells`).
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from nearscore.functions import geo
 
-_CELL = ("_cx", "_cy", "_cz")
+CELL = ("_cx", "_cy", "_cz")
 
 # Distance tests one task may run for a single cell before the cell is split
 # across tasks (a few seconds of work per task).
@@ -63,7 +63,7 @@ def radius_join(
     Put the smaller side on the probe side: it is the one repeated per cell.
 
     ``max_pairs_per_task`` bounds the distance tests of one cell in one task
-    (see :func:`_split_hot_cells`); ``None`` leaves hot cells whole.
+    (see :func:`split_hot_cells`); ``None`` leaves hot cells whole.
     """
     if radius_m <= 0:
         raise ValueError("radius_m must be positive")
@@ -84,7 +84,7 @@ def radius_join(
     p = p.select("*", F.explode(F.array(*[F.lit(k) for k in range(8)])).alias("_corner"))
     step = {a: F.shiftright(F.col("_corner"), bit).bitwiseAND(F.lit(1)) for bit, a in enumerate("xyz")}
     p = p.select(
-        "*", *[(lo[a] + step[a]).alias(c) for a, c in zip("xyz", _CELL)]
+        "*", *[(lo[a] + step[a]).alias(c) for a, c in zip("xyz", CELL)]
     ).where(
         (F.col("_cx") <= hi["x"]) & (F.col("_cy") <= hi["y"]) & (F.col("_cz") <= hi["z"])
     ).drop("_corner")
@@ -97,20 +97,20 @@ def radius_join(
 
     salt: list[str] = []
     if max_pairs_per_task:
-        p, i = _split_hot_cells(p, i, keys, max_pairs_per_task)
+        p, i = split_hot_cells(p, i, keys, max_pairs_per_task)
         salt = ["_sp", "_si"]
 
     chord2 = geo.squared_chord(
         F.col("_px"), F.col("_py"), F.col("_pz"), F.col("_ix"), F.col("_iy"), F.col("_iz")
     )
     limit2 = geo.chord_for_distance(radius_m) ** 2
-    joined = p.join(i, on=keys + list(_CELL) + salt, how="inner").where(chord2 <= F.lit(limit2))
+    joined = p.join(i, on=keys + list(CELL) + salt, how="inner").where(chord2 <= F.lit(limit2))
     if distance_col:
         joined = joined.withColumn(distance_col, geo.surface_distance(chord2))
-    return joined.drop(*_CELL, *salt, "_px", "_py", "_pz", "_ix", "_iy", "_iz")
+    return joined.drop(*CELL, *salt, "_px", "_py", "_pz", "_ix", "_iy", "_iz")
 
 
-def _split_hot_cells(
+def split_hot_cells(
     p: DataFrame, i: DataFrame, keys: list[str], max_pairs_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
     """Split the cells whose pair work would overload one task.
@@ -127,7 +127,7 @@ def _split_hot_cells(
     Counting rows per cell is a map-side combined aggregate.  The hot cells are
     left to Spark's size checks: a few are broadcast, many are joined.
     """
-    cell_keys = keys + list(_CELL)
+    cell_keys = keys + list(CELL)
     # One aggregate counts both sides: probe rows in _np, indexed rows in _ni.
     sides = p.select(*cell_keys, F.lit(1).alias("_p1"), F.lit(0).alias("_i1")).unionByName(
         i.select(*cell_keys, F.lit(0).alias("_p1"), F.lit(1).alias("_i1"))

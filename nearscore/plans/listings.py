@@ -12,11 +12,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
 from nearscore import schemas
 from nearscore.functions.geo import is_located
-from nearscore.functions.text import decimal_text_to_double, integer_text_to_int
+from nearscore.functions.text import content_hash, decimal_text_to_double, integer_text_to_int
 from nearscore.operators.keyed import newest_per_key
 from nearscore.sources import files
 from nearscore.sources.store import TableStore, ensure_checkpoint_dir
@@ -37,6 +37,17 @@ _MERGE_STATE = StructType(
 REPORT_TABLE = "listing_file_report"
 
 FILE_KEY = ("src_city", "src_date", "loaded_at")
+# A delivered file, how many lines it had, and a number that changes with them.
+DELIVERED_FILES = StructType(
+    [
+        *(schemas.LISTING_ROWS[name] for name in FILE_KEY),
+        StructField("lines", LongType()),
+        StructField("content", DecimalType(38, 0)),
+    ]
+)
+LINES_TABLE = "delivered_lines"
+# Copies of one line that are numbered together.
+_COPIES = 100_000
 
 
 # Each typed listing column: the raw fields it reads and how it reads them.
@@ -60,6 +71,32 @@ def _listing_id() -> Column:
     return F.col("id").try_cast("bigint").alias("listing_id")
 
 
+def with_listing_ids(rows: DataFrame) -> DataFrame:
+    """Listing lines whose ``id`` is never null: lines without one get a number of their own.
+
+    The number is negative, unlike those in files, and made from the line's content, its file and, among equal
+    lines of the file, its place.  It is therefore the same whenever and next to whatever the file is loaded.
+    A text that is no number stays the id of one listing and becomes a number by itself.  Two of a
+    billion such numbers are equal with a probability of one in 20.
+    """
+    number, sign = F.col("id").try_cast("bigint"), F.lit(-(1 << 63))
+    unusable = rows.where(number.isNull())
+    if unusable.isEmpty():
+        return rows
+    nameless = F.coalesce(F.trim("id"), F.lit("")) == ""
+    named = rows.where(number.isNotNull() | ~nameless)
+    text = content_hash(["id"]).bitwiseOR(sign).cast("string")
+    named = named.withColumn("id", F.when(number.isNotNull(), F.col("id")).otherwise(text))
+    # Equal lines are counted, not gathered, and their copies numbered from the count.
+    fields = [c for c in rows.columns if c != "id"]
+    counted = rows.where(nameless).groupBy(*fields).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / _COPIES))).alias("_block")
+    copies = F.explode(F.sequence(F.col("_block") * _COPIES, F.least("_n", (F.col("_block") + 1) * _COPIES) - 1)).alias("_copy")
+    numbered = counted.select("*", blocks).select("*", copies)
+    own = content_hash([*sorted(fields), "_copy"]).bitwiseOR(sign).cast("string")
+    return named.unionByName(numbered.withColumn("id", own).select(*rows.columns))
+
+
 def typed_listings(rows: DataFrame) -> DataFrame:
     """One typed row per listing line; the city is the file's ``src_city``.
 
@@ -105,7 +142,26 @@ def load_listing_files(store: TableStore, manifest: DataFrame) -> DataFrame:
     """Load delivered listing CSV files (see :func:`files.read_listing_files`)
     into the listings table; the cities in the manifest are replaced."""
     rows = files.read_listing_files(store.spark, manifest)
-    return write_listings(store, typed_listings(rows))
+    return write_listings(store, typed_listings(with_listing_ids(rows)))
+
+
+def load_deliveries(store: TableStore, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Load delivered CSV files into the listings table, one part per file; returns the lines and the table.
+
+    A file loaded again replaces itself, so files may come in any order and repeatedly.
+    """
+    store.replace(files.read_listing_files(store.spark, manifest), LINES_TABLE)  # parsed once
+    lines = with_listing_ids(store.read(LINES_TABLE, schemas.LISTING_ROWS))
+    parts = ["city", "src_date", "loaded_at"]
+    store.replace_partitions(typed_listings(lines), LISTINGS_TABLE, parts, rebalance=True)
+    return lines, store.read(LISTINGS_TABLE, schemas.LISTINGS, parts)
+
+
+def delivered_files(rows: DataFrame) -> DataFrame:
+    """One row per delivered file of listing lines, see ``DELIVERED_FILES``."""
+    fields = [c for c in schemas.LISTING_FILE_FIELDS if c in rows.columns]
+    content = F.sum(content_hash(fields).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return rows.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("lines"), content.alias("content"))
 
 
 def read_listings(store: TableStore, city: str | None = None) -> DataFrame:
@@ -206,33 +262,35 @@ def upsert_current(store: TableStore, incoming: DataFrame) -> None:
     cities = [r[0] for r in touched.distinct().collect()]  # a short list
     if store.exists(CURRENT_TABLE):
         old = store.read(CURRENT_TABLE, schemas.CURRENT_LISTINGS, ["city"], {"city": cities})
-        merged = newest_per_key(old.unionByName(batch), ["listing_id"], MERGE_ORDER)
+        # Where a file was delivered again with other lines, the later delivery holds.
+        both = old.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        merged = newest_per_key(both, ["listing_id"], [*MERGE_ORDER, "_new"]).drop("_new")
     merge_id = uuid.uuid4().hex
     store.replace(merged, f"{MERGES}/{merge_id}")
     _record_merge_state(store, merge_id, "started", cities)
     _publish_merge(store, merge_id, cities)
+    store.discard(f"{MERGES}/{merge_id}")
 
 
 def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     """Upsert listing files into the stored current-listings table.
 
-    Files already merged (by ``src_city, src_date, loaded_at``) are skipped;
-    the rest are merged on ``listing_id`` into the cities they touch (see
-    :func:`upsert_current`).  A late file never replaces a newer snapshot,
-    and a listing missing from later files keeps its last values.  Returns
-    the stored table.
+    Files already merged are skipped, unless their lines have changed since; the rest are
+    merged on ``listing_id`` into the cities they touch (see :func:`upsert_current`).  A late
+    file never replaces a newer snapshot, and a listing missing from later files keeps
+    its last values.  A line without an id is a listing of its own.  Returns the stored table.
     """
-    files = rows.select(*FILE_KEY).distinct()
+    files = delivered_files(rows)
     if store.exists(MERGED_FILES_LOG) and store.exists(CURRENT_TABLE):
-        done = store.read(MERGED_FILES_LOG, files.schema)
-        pending_files = files.join(done, list(FILE_KEY), "left_anti").checkpoint()
+        done = store.read(MERGED_FILES_LOG, DELIVERED_FILES)
+        pending_files = files.join(done, DELIVERED_FILES.fieldNames(), "left_anti").checkpoint()
         _finish_stopped_merges(store)
         if pending_files.isEmpty():
             return read_current(store)
     else:
         pending_files = files
-    pending = rows.join(pending_files, list(FILE_KEY), "left_semi")
-    upsert_current(store, typed_listings(pending))
+    pending = rows.join(pending_files.select(*FILE_KEY), list(FILE_KEY), "left_semi")
+    upsert_current(store, typed_listings(with_listing_ids(pending)))
     store.append(pending_files, MERGED_FILES_LOG)
     return read_current(store)
 

@@ -11,8 +11,6 @@ from nearscore.plans import listings, scoring, search
 from nearscore.sources import files
 from nearscore.sources.store import TableStore
 
-LINES_TABLE = "delivered_lines"
-
 
 def refresh_from_files(
     store: TableStore,
@@ -28,12 +26,7 @@ def refresh_from_files(
     tables, the scores and the rankings.  Files may come in one run or in several, in any order
     and repeatedly: the tables end up the same.  Returns the scored listings with their details.
     """
-    # Parsed once: the typed table and the merge both read the lines.
-    store.replace(files.read_listing_files(store.spark, manifest), LINES_TABLE)
-    lines = store.read(LINES_TABLE, schemas.LISTING_ROWS)
-    store.replace_partitions(
-        listings.typed_listings(lines), listings.LISTINGS_TABLE, ["city", "src_date", "loaded_at"], rebalance=True
-    )
+    lines, _ = listings.load_deliveries(store, manifest)
     current = listings.merge_current_listings(store, lines)
 
     table = biz.normalise_businesses(store, files.read_business_json(store.spark, business_path))

@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from nearscore import schemas
-from nearscore.plans.listings import FILE_KEY, LISTINGS_TABLE, read_listings, typed_listings
+from nearscore.plans.listings import DELIVERED_FILES, LISTINGS_TABLE, delivered_files, read_listings, typed_listings, with_listing_ids
 from nearscore.functions.ratings import MIN_STARS
 from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK
 from nearscore.plans.scoring import (
@@ -37,13 +37,6 @@ from nearscore.sources.store import TableStore, ensure_checkpoint_dir
 LOADED_FILES_LOG = LISTINGS_TABLE + "_loaded_files"
 SCORED_PAIRS_LOG = SCORES_TABLE + "_scored_pairs"
 
-_FILES = StructType(
-    [
-        StructField("src_city", StringType()),
-        StructField("src_date", DateType()),
-        StructField("loaded_at", TimestampType()),
-    ]
-)
 _PAIRS = StructType([StructField("city", StringType()), StructField("category", StringType())])
 _SCORED = StructType([*_PAIRS.fields, StructField("inputs", StringType())])
 
@@ -61,23 +54,23 @@ def load_listings_resumable(
     cities_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Load every listing file not yet recorded, city by city; returns the table.
+    """Load every listing file that is new or has other lines than recorded, city by city; returns the table.
 
-    A city with any unrecorded file is loaded again from all of its files,
+    A city with any such file is loaded again from all of its files,
     replacing that city's partition.  ``max_batches`` stops the run early
     (the next run continues where it stopped).
     """
-    files = rows.select(*FILE_KEY).distinct()
+    files = delivered_files(rows)
     if store.exists(LOADED_FILES_LOG):
-        done = store.read(LOADED_FILES_LOG, _FILES)
-        files = files.join(done, list(FILE_KEY), "left_anti")
+        done = store.read(LOADED_FILES_LOG, DELIVERED_FILES)
+        files = files.join(done, DELIVERED_FILES.fieldNames(), "left_anti")
     cities = [r[0] for r in files.select("src_city").distinct().orderBy("src_city").collect()]
     for n, batch in enumerate(_batches(cities, cities_per_batch)):
         if max_batches is not None and n >= max_batches:
             break
         chosen = rows.where(F.col("src_city").isin(batch))
-        store.replace_partitions(typed_listings(chosen), LISTINGS_TABLE, ["city"], rebalance=True)
-        store.append(chosen.select(*FILE_KEY).distinct(), LOADED_FILES_LOG)
+        store.replace_partitions(typed_listings(with_listing_ids(chosen)), LISTINGS_TABLE, ["city"], rebalance=True)
+        store.append(delivered_files(chosen), LOADED_FILES_LOG)
     return read_listings(store)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from nearscore import schemas
 from nearscore.functions.categories import split_categories
 from nearscore.functions.ratings import BUCKET_WEIGHTS, MIN_STARS, above_min_stars, bucket_weight, rating_bucket
+from nearscore.operators.nearest_join import nearest_join
 from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK, radius_join
 from nearscore.sources.store import TableStore
 
@@ -233,6 +234,23 @@ def pair_within_radius(
     return pairs.select("listing_id", "business_id", "city", "distance_m")
 
 
+def nearest_rated(
+    listings: DataFrame, qualifying: DataFrame, scope: DataFrame, max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK
+) -> DataFrame:
+    """How far each listing of a scope city is from the nearest rated business of each category offered there.
+
+    ``qualifying``: the businesses that count, one row per category (see
+    :func:`nearscore.plans.businesses.qualifying_businesses`).  Business and distance are null where a listing has
+    no usable point, or its city no such business.
+    """
+    pairs = scope.select("city", "category").distinct()
+    rows = listings.select("listing_id", "city").join(pairs, "city")
+    in_scope = listings.join(pairs.select("city").distinct(), "city", "left_semi")
+    points = qualifying.select("business_id", "city", "category", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    found = nearest_join(in_scope, points, "city", ["category"], "listing_id", "business_id", max_pairs_per_task)
+    return rows.join(found, ["listing_id", "category"], "left").select("listing_id", "city", "category", "business_id", "distance_m")
+
+
 def score_matrix(scores: DataFrame, listings: DataFrame, categories: tuple[str, ...]) -> DataFrame:
     """Each scored listing with one score column per category, side by side.
 
@@ -314,6 +332,7 @@ def read_scores(store: TableStore, city: str | None = None, category: str | None
 __all__ = [
     "BUCKET_WEIGHTS",
     "RADIUS_M",
+    "nearest_rated",
     "pair_within_radius",
     "rated_tokens",
     "read_scores",

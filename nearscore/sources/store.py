@@ -97,6 +97,11 @@ class TableStore:
         """Write the whole table, replacing any earlier version."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def discard(self, name: str) -> None:
+        """Delete a table that the running job wrote for its own use."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     @staticmethod
     def _keyed(df: DataFrame, cols: list[str], rebalance: bool) -> DataFrame:
         keyed = df.select("*", *[F.col(c).cast("string").alias(PARTITION_PREFIX + c) for c in cols])

@@ -186,3 +186,8 @@ def test_files_with_two_header_layouts_and_a_plus_in_the_name(spark, tmp_path):
     rows = read_listing_files(spark, manifest).orderBy("id").collect()
     got = [(r["id"], r["name"], r["latitude"], r["longitude"], r["src_city"], r["price"]) for r in rows]
     assert got == [("1", "one", "10.5", "20.5", "A", None), ("2", "two", "30.5", "40.5", "B", None)]
+
+
+def test_a_manifest_without_files_gives_no_rows(spark):
+    manifest = spark.createDataFrame([], "path string, src_city string, src_date date")
+    assert files.read_listing_files(spark, manifest).count() == 0

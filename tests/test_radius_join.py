@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from nearscore.operators.radius_join import _CELL, _split_hot_cells, radius_join
+from nearscore.operators.radius_join import CELL, split_hot_cells, radius_join
 from tests.geodesic import vincenty_m
 
 
@@ -71,8 +71,8 @@ def test_hot_cells_are_split_on_both_sides(spark):
     for n_left, n_right in ((2000, 2000), (50_000, 1)):
         ldf = spark.range(n_left).selectExpr("id AS lid", "'c' AS city", "10.0D AS latitude", "10.0D + id * 1e-9D AS longitude")
         rdf = spark.range(n_right).selectExpr("id AS rid", "'c' AS city", "10.0D AS rlat", "10.0D + id * 1e-9D AS rlon")
-        cells = [F.lit(0).alias(c) for c in _CELL]
-        left, right = _split_hot_cells(ldf.select("*", *cells), rdf.select("*", *cells), ["city"], budget)
+        cells = [F.lit(0).alias(c) for c in CELL]
+        left, right = split_hot_cells(ldf.select("*", *cells), rdf.select("*", *cells), ["city"], budget)
         assert left.count() + right.count() <= 3 * n_left * n_right / budget**0.5 + n_left + n_right
-        pairs = left.join(right, ["city", *_CELL, "_sp", "_si"]).groupBy("_sp", "_si").count().agg(F.sum("count"), F.max("count")).first()
+        pairs = left.join(right, ["city", *CELL, "_sp", "_si"]).groupBy("_sp", "_si").count().agg(F.sum("count"), F.max("count")).first()
         assert pairs[0] == n_left * n_right and pairs[1] <= 3 * budget
