@@ -32,18 +32,22 @@ from pyspark.sql.types import StringType
 # Comments: "<!-->" and "<!--->" are empty comments; others run to "-->"
 # or "--!>", or to the end of an unclosed page.  "<!...", "<?..." and "</..." that
 # open nothing else are bogus comments that end at the first ">".
-_COMMENT = r"<!--(?:-?>|[\s\S]*?(?:--!?>|$))|<(?:[!?]|/[^A-Za-z])[^>]*+>"
+_COMMENT = r"<!--(?:-?>|[\s\S]*?(?:--!?>|$))|</>|<(?:[!?]|/[^A-Za-z>])[^>]*+>"
 # The attributes of a tag.  Quotes matter only right after "=", where a missing end quote
 # takes the rest of the page.  The quantifiers are possessive (never give back), so a tag
 # with a very long attribute value is read in a loop instead of one stack frame per character.
 _TAG_BODY = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|$)|'[^']*+(?:'|$)|[^\s>\"'][^\s>]*+)?+)*+"
 # Elements whose content is text, not markup, up to their own end tag.
+# A comment in a script can hold a script of its own, whose end tag does not end the outer one.
+_INNER_SCRIPT = r"<script[\s/>](?:[^<-]++|(?!-->|</script[\s/>])[\s\S])*+(?:</script(?=[\s/>]))?+"
+_SCRIPT_COMMENT = rf"<!--(?:-*+>|(?:[^<-]++|{_INNER_SCRIPT}|(?!-->|</script[\s/>])[\s\S])*+(?:-->)?+)"
+_SCRIPT = rf"<script(?=[\s/>]){_TAG_BODY}>(?:[^<]++|{_SCRIPT_COMMENT}|<(?!/script[\s/>]))*+(?:</script(?=[\s/>])|$)"
 _RAW_TEXT = (
-    r"<(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])" + _TAG_BODY + r">[\s\S]*?(?:</\1(?=[\s/>])|$)"
+    r"<(style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>])" + _TAG_BODY + r">[\s\S]*?(?:</\1(?=[\s/>])|$)"
 )
 # One piece of markup.  Group 2 is the name of a start tag, group 3 its attribute text;
 # both are empty for everything else.
-_MARKUP = rf"(?i){_COMMENT}|{_RAW_TEXT}|</[a-z]{_TAG_BODY}>|<([a-z][^\s/>]*+)({_TAG_BODY})>|<[a-z]{_TAG_BODY}$"
+_MARKUP = rf"(?i){_COMMENT}|{_SCRIPT}|{_RAW_TEXT}|</[a-z]{_TAG_BODY}>|<([a-z][^\s/>]*+)({_TAG_BODY})>|<[a-z]{_TAG_BODY}$"
 # One attribute: its name and, optionally, '=' and a value in double, single
 # or no quotes.
 _ATTRIBUTE = r"([^\s/>\"'=][^\s/>=]*+)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?"
@@ -95,7 +99,9 @@ def _decode_attribute_value(value: str) -> str:
         ref = m.group(1)
         if ref.startswith("#"):
             body = ref[1:].rstrip(";")
-            code = int(body[1:], 16) if body[:1] in ("x", "X") else int(body)
+            digits = body.lstrip("xX0") or "0"
+            # More digits than any character's number has; Python reads no numbers of thousands.
+            code = int(digits, 16 if body[0] in "xX" else 10) if len(digits) <= 7 else 0
             if code == 0 or code > 0x10FFFF or 0xD800 <= code <= 0xDFFF:
                 return "�"
             return chr(_NUMERIC_FIXES.get(code, code))

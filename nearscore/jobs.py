@@ -14,11 +14,12 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearscore import schemas
 from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK
 from nearscore.plans import businesses as biz
-from nearscore.plans import coverage, discovery, listings, scoring, search
+from nearscore.plans import coverage, discovery, listings, places, scoring, search
 from nearscore.plans.resumable import score_resumable
 from nearscore.sources import files, inputs
 from nearscore.sources.store import TableStore, ensure_checkpoint_dir
@@ -34,6 +35,9 @@ SCORE_CATEGORY = "Pubs"
 STORED_SEARCH = ("Vellmont", "Shopping")
 # Cities that the service may offer next.
 CHOSEN_CITIES = ("Brightwater", "Isfjord Landing", "Corran Falls", "Villanueva del Río")
+CANDIDATE_CITIES = ("Brightwater", "Isfjord Landing")
+# Places around which travellers look for a stay: name, latitude, longitude.
+VISITED_PLACES = (("harbour", 47.113, -121.934), ("date line", -17.61, 179.999), ("far north", 78.221, 15.612))
 
 # The listings table and its delivery report share one folder.
 LISTINGS_STORE = "listings"
@@ -274,6 +278,14 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select(*[c for c in schemas.CURRENT_LISTINGS.fieldNames() if c != "loaded_at"])
 
 
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each listing looked like from when to when, stored by city."""
+    store = _store(spark, data_dir, "listing_history")
+    history = listings.listing_history(inputs.listing_rows(spark, data_dir))
+    store.replace_all_partitions(history, listings.HISTORY_TABLE, ["city"], rebalance=True)
+    return store.read(listings.HISTORY_TABLE, schemas.LISTING_HISTORY, ["city"])
+
+
 # -- scoring ------------------------------------------------------------------
 
 
@@ -413,9 +425,61 @@ def city_spelling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.city_spelling_gaps(inputs.listing_rows(spark, data_dir), _scoring_businesses(spark, data_dir))
 
 
+def city_typing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that scoring misses because their city has a typing error, with the city probably meant."""
+    return coverage.city_typing_errors(inputs.listing_rows(spark, data_dir), inputs.business_rows(spark, data_dir))
+
+
+def city_set_categories(
+    spark: SparkSession, data_dir: str, candidates: tuple[str, ...] = CANDIDATE_CITIES, largest: str = SEARCH_CITY
+) -> DataFrame:
+    """How many different categories some sets of cities have, from one stored summary a city."""
+    store = _store(spark, data_dir, "city_set_categories")
+    coverage.write_category_sketches(store, inputs.business_rows(spark, data_dir))
+    offered = inputs.search_scope(spark, data_dir).select(F.lit("offered").alias("city_set"), "city")
+    named = spark.createDataFrame([*(("candidates", c) for c in candidates), ("largest", largest)], "city_set string, city string")
+    sets = offered.union(named)
+    both = sets.where("city_set <> 'largest'").select(F.lit("both").alias("city_set"), "city")
+    return coverage.categories_of(store, sets.union(both))
+
+
+def best_value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of each offered city and category that no other beats on both price and score."""
+    current, businesses = _cut(_current(spark, data_dir, [*NAMED_PLACE, "price"]), _scoring_businesses(spark, data_dir))
+    return coverage.best_values(_score(spark, current, businesses, inputs.search_scope(spark, data_dir)), current)
+
+
+def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What travellers search for and the service does not offer, with the listings that could serve them."""
+    current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))
+    requests, scope = inputs.search_requests(spark, data_dir), inputs.search_scope(spark, data_dir)
+    return coverage.unmet_demand(requests, scope, current, businesses, _pair_budget(spark))
+
+
+def discovered_city_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the catalogue to search results: the cities both sources cover, scored and ranked for every category."""
+    store = _store(spark, data_dir, "discovered_city_rankings")
+    shared = shared_cities(spark, data_dir).select(F.col("city").alias("_shared"))
+    cities = inputs.listing_rows(spark, data_dir).select(F.col("src_city").alias("city")).distinct()
+    store.replace(cities.join(shared, F.lower("city") == F.col("_shared"), "left_semi"), "discovered_cities")
+    found = store.read("discovered_cities", StructType([schemas.SEARCH_SCOPE["city"]]))
+    scope = found.select("city", F.explode(F.array(*map(F.lit, biz.OFFERED_CATEGORIES))).alias("category"))
+    with _kept(_current(spark, data_dir, NAMED_PLACE), _scoring_businesses(spark, data_dir)) as (current, businesses):
+        scoring.write_scores(store, _score(spark, current, businesses, scope), replace_all=True)
+        search.write_ranked(store, search.top_listings_all(scoring.read_scores(store), current))
+    return search.read_ranked(store)
+
+
 # -- search -------------------------------------------------------------------
 
 
+def place_search(spark: SparkSession, data_dir: str, near: tuple[tuple[str, float, float], ...] = VISITED_PLACES) -> DataFrame:
+    """The listings within 500 metres of places that a traveller will visit, from listings stored by place."""
+    store = _store(spark, data_dir, "place_search")
+    places.write_by_place(store, _current(spark, data_dir, schemas.CURRENT_LISTINGS.fieldNames()[1:]))
+    return places.search_places(store, near)
+
+
 def stored_score_search(
     spark: SparkSession, data_dir: str, city: str = STORED_SEARCH[0], category: str = STORED_SEARCH[1]
 ) -> DataFrame:

@@ -35,6 +35,7 @@ _MERGE_STATE = StructType(
     ]
 )
 REPORT_TABLE = "listing_file_report"
+HISTORY_TABLE = "listing_history"
 
 FILE_KEY = ("src_city", "src_date", "loaded_at")
 # A delivered file, how many lines it had, and a number that changes with them.
@@ -169,6 +170,12 @@ def read_listings(store: TableStore, city: str | None = None) -> DataFrame:
     return store.read(LISTINGS_TABLE, schemas.LISTINGS, ["city"], where)
 
 
+def typed_columns(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``listing_id`` and the named columns, read from the text fields of listing lines."""
+    readers = _TYPED | _FURTHER
+    return lines.select("listing_id", *[readers[name][1]().alias(name) for name in columns])
+
+
 def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The newest version of every listing.
 
@@ -186,7 +193,7 @@ def current_listings(rows: DataFrame, columns: list[str] | None = None) -> DataF
     readers = _TYPED | _FURTHER
     raw = list(dict.fromkeys([f for name in keep for f in readers[name][0]] + MERGE_ORDER))
     newest = newest_per_key(rows.select(_listing_id(), *raw), ["listing_id"], MERGE_ORDER)
-    return newest.select("listing_id", *[readers[name][1]().alias(name) for name in keep])
+    return typed_columns(newest, keep)
 
 
 def listings_as_of(rows: DataFrame, before: str, columns: list[str] | None = None) -> DataFrame:
@@ -295,6 +302,28 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
     return read_current(store)
 
 
+def listing_history(rows: DataFrame) -> DataFrame:
+    """What each listing looked like, from when to when, from the monthly snapshots of its city.
+
+    A row stands for successive snapshots that hold the listing with the same values; ``valid_to`` is the date of
+    the first snapshot without them, null while they last.  A snapshot that lacks the listing ends its row.
+    """
+    values = ["name", "latitude", "longitude", "price", "number_of_reviews"]
+    lines = with_listing_ids(rows).select(_listing_id(), "src_city", "src_date", "loaded_at", *values)
+    seen = typed_columns(newest_per_key(lines, ["listing_id", "src_city", "src_date"], ["loaded_at"]), ["city", "src_date", *values])
+    # Dates of a city are few, so numbering them takes no large window.
+    of_city = Window.partitionBy("city").orderBy("src_date")
+    snapshots = rows.select(F.col("src_city").alias("city"), "src_date").distinct()
+    snapshots = snapshots.select("*", F.row_number().over(of_city).alias("_n"), F.lead("src_date").over(of_city).alias("_next"))
+    own = Window.partitionBy("listing_id", "city").orderBy("src_date")
+    seen = seen.join(snapshots, ["city", "src_date"]).withColumn("_values", F.struct(*values))
+    follows = F.lag("_values").over(own).eqNullSafe(F.col("_values")) & (F.lag("_n").over(own) == F.col("_n") - 1)
+    seen = seen.withColumn("_starts", (~F.coalesce(follows, F.lit(False))).cast("int"))
+    runs = seen.withColumn("_run", F.sum("_starts").over(own)).groupBy("listing_id", "city", "_run")
+    runs = runs.agg(F.first("_values").alias("_values"), F.min("src_date").alias("valid_from"), F.max_by("_next", "src_date").alias("valid_to"))
+    return runs.select("listing_id", "city", "_values.*", "valid_from", "valid_to")
+
+
 def coordinate_casts(rows: DataFrame) -> DataFrame:
     """Each distinct coordinate text of the listing files and the number it reads as."""
     texts = rows.select(F.col("latitude").alias("text")).union(

@@ -96,6 +96,19 @@ CURRENT_LISTINGS = _struct(
     ("loaded_at", TimestampType()),
 )
 
+# What a listing looked like, from one snapshot up to another.
+LISTING_HISTORY = _struct(
+    ("listing_id", LongType()),
+    ("city", StringType()),
+    ("name", StringType()),
+    ("latitude", DoubleType()),
+    ("longitude", DoubleType()),
+    ("price", IntegerType()),
+    ("number_of_reviews", IntegerType()),
+    ("valid_from", DateType()),
+    ("valid_to", DateType()),
+)
+
 LISTING_SCORES = _struct(
     ("listing_id", LongType()),
     ("city", StringType()),

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from nearscore import jobs
-from nearscore.plans import coverage
+import random
+from datetime import date, datetime
+
+from pyspark.sql import functions as F
+
+from nearscore import jobs, schemas
+from nearscore.plans import coverage, listings
+from nearscore.sources.store import TableStore
 
 
 def test_price_quartiles(spark):
     # Prices made up for the test.
     rows = [("A", "Private room", 80), ("A", "Private room", 100), ("A", "Private room", None), ("A", None, None), ("B", "x", 1)]
-    listings = spark.createDataFrame(rows, "city string, room_type string, price int")
+    rentals = spark.createDataFrame(rows, "city string, room_type string, price int")
     scope = spark.createDataFrame([("A", "Pubs"), ("A", "Italian"), ("C", "Pubs")], "city string, category string")
-    got = sorted(map(tuple, coverage.price_summary(listings, scope).collect()), key=str)
+    got = sorted(map(tuple, coverage.price_summary(rentals, scope).collect()), key=str)
     assert got == [("A", "Private room", 3, 2, 85.0, 90.0, 95.0), ("A", None, 1, 0, None, None, None)]
 
 
 def test_coverage_of_a_small_city(spark):
     # One located listing that scores, one without a place; a city without listings.
-    listings = spark.createDataFrame(
+    rentals = spark.createDataFrame(
         [(1, "A", 10.0, 10.0), (2, "A", None, None)], "listing_id long, city string, latitude double, longitude double"
     )
     qualifying = spark.createDataFrame([("b", "A", "Pubs"), ("b", "A", "Pubs")], "business_id string, city string, category string")
     scores = spark.createDataFrame([(1, "A", "Pubs", 10), (2, "A", "Pubs", 0)], "listing_id long, city string, category string, score long")
     scope = spark.createDataFrame([("A", "Pubs"), ("A", "Italian"), ("C", "Pubs")], "city string, category string")
-    got = coverage.city_coverage(listings, qualifying, scores, scope, ("Pubs", "Italian", "Chinese"))
+    got = coverage.city_coverage(rentals, qualifying, scores, scope, ("Pubs", "Italian", "Chinese"))
     assert sorted(map(tuple, got.collect())) == [("A", 2, 1, 1, 0, None, 0.5), ("C", 0, 0, 0, None, None, None)]
 
 
@@ -56,3 +62,59 @@ def test_spellings_that_scoring_misses(spark):
 
 def test_spelling_gaps_of_the_input_tables(spark, odd_dir):
     assert jobs.city_spelling_gaps(spark, odd_dir).count() > 0
+
+
+def test_categories_of_city_sets(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    # Tokens made up for the test: 3,000 in A, 2,000 in B, half of them shared; C has only the empty token.
+    rows = [("A", f"t{k}, t{k + 1}") for k in range(0, 3000, 2)] + [("B", f"t{k}") for k in range(2000, 4000)] + [("C", ""), ("D", None), (None, "x")]
+    coverage.write_category_sketches(store, spark.createDataFrame(rows * 2, "city string, categories string"))
+    sets = [("a", "A"), ("both", "A"), ("both", "B"), ("both", "B"), ("c", "C"), ("none", "D"), ("none", "Z")]
+    found = {r[0]: r[1] for r in coverage.categories_of(store, spark.createDataFrame(sets, "city_set string, city string")).collect()}
+    for name, n in {"a": 3000, "both": 4000, "c": 1, "none": 0}.items():
+        assert abs(found[name] - n) <= 0.05 * n
+
+
+def test_best_values_equal_brute_force(spark):
+    rng = random.Random(8)
+    rows = [(k, rng.choice("AB"), rng.choice([None, *range(12)]), rng.randrange(10)) for k in range(150)]
+    scores = spark.createDataFrame([(k, city, "Pubs", s) for k, city, _, s in rows], "listing_id long, city string, category string, score long")
+    current = spark.createDataFrame([(k, c, f"n{k}", p) for k, c, p, _ in rows], "listing_id long, city string, name string, price int")
+    priced = [r for r in rows if r[2] is not None]
+    beats = lambda a, b: a[1] == b[1] and a[2] <= b[2] and a[3] >= b[3] and a[2:] != b[2:]
+    expected = {k for k, *rest in priced if not any(beats(o, (k, *rest)) for o in priced)}
+    found = [r["listing_id"] for r in coverage.best_values(scores, current).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
+def test_unmet_demand(spark):
+    requests = [(1, 5, "A", "Pubs"), (1, 5, "A", "Pubs"), (2, 9, "A", "Pubs"), (3, 1, "a", "Pubs"), (4, 1, "A", "Italian"), (5, 1, None, "Pubs"), (6, 1, "", "")]
+    requests = spark.createDataFrame(requests, "request_id long, requested_at long, city string, category string")
+    scope = spark.createDataFrame([("A", "Italian")], "city string, category string")
+    current = spark.createDataFrame([(1, "A", 1.0, 1.0), (2, "A", 2.0, 2.0), (3, "A", None, None)], "listing_id long, city string, latitude double, longitude double")
+    columns = "business_id string, city string, latitude double, longitude double, stars double, categories string"
+    businesses = spark.createDataFrame([("b", "A", 1.001, 1.0, 5.0, "Pubs, Pubs"), ("c", "A", 2.0, 2.0, 2.0, "Pubs")], columns)
+    found = sorted(map(tuple, coverage.unmet_demand(requests, scope, current, businesses).collect()))
+    assert found == [("", "", 1, 1, 0, 0), ("A", "Pubs", 2, 9, 3, 1), ("a", "Pubs", 1, 1, 0, 0)]
+
+
+def test_rankings_of_discovered_cities(spark, small_dir):
+    found = jobs.discovered_city_rankings(spark, small_dir)
+    shared = {r[0] for r in jobs.shared_cities(spark, small_dir).collect()}
+    cities = {r[0] for r in found.select("city").distinct().collect()}
+    assert cities and {c.lower() for c in cities} <= shared
+    names = ["city", "category", "rank", "listing_id", "score"]
+    offered = jobs.top_listings_all(spark, small_dir).where(F.col("city").isin(*cities)).select(*names)
+    assert offered.count() == offered.intersect(found.select(*names)).count()
+
+
+def test_listing_history(spark):
+    def line(listing, day, price, loaded=1, city="A"):
+        fields = {"id": listing, "name": "n", "price": price, "src_city": city, "src_date": date(2026, day, 1), "loaded_at": datetime(2026, day, loaded)}
+        return tuple(fields.get(c) for c in schemas.LISTING_ROWS.fieldNames())
+
+    # Listing 1 changes its price in month 3 and is missing in month 4; listing 2 is gone after month 1.
+    rows = [line("1", m, p) for m, p in ((1, "5"), (2, "5"), (3, "6"), (5, "6"))] + [line("2", 1, None), line("3", 4, "1"), line("3", 4, "2", 9), line("3", 4, "1")]
+    found = listings.listing_history(spark.createDataFrame(rows, schemas.LISTING_ROWS).repartition(3))
+    found = sorted((r["listing_id"], r["price"], r["valid_from"].month, r["valid_to"] and r["valid_to"].month) for r in found.collect())
+    assert found == [(1, 5, 1, 3), (1, 6, 3, 4), (1, 6, 5, None), (2, None, 1, 2), (3, 2, 4, 5)]

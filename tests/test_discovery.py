@@ -134,6 +134,12 @@ def test_markup_signs_inside_scripts_and_values_lose_no_link(spark):
         '<!-- <script> --><a href="two">': ["two"],
         '<a data-x="' + "y" * 300_000 + '" href=three>': ["three"],
         "</ a><a href = 'four>4'>": ["four>4"],
+        "</><a href=five>": ["five"],
+        "<script><!-- <script> </script> <a href=no> --></script><a href=six>": ["six"],
+        "<script><!-- <script> </script> <a href=no> </script><a href=seven>": ["seven"],
+        "<script><!--> <script> </script><a href=eight>": ["eight"],
+        "<script><!-- " + "<b>-" * 100_000 + "</script><a href=nine>": ["nine"],
+        f"<a href='&#{'0' * 5000}65;&#{'9' * 5000};&#x{'0' * 5000}42;'>": ["A\ufffdB"],
     }
     pages = [(k, f"{f}<a href=last>x</a>") for k, f in enumerate(fragments)]
     links = discovery.page_links(spark.createDataFrame(pages, "page_id long, html string")).collect()
