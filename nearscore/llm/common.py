@@ -53,7 +53,7 @@ def fold(id_column: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
-def text_slices(texts: pa.Array, limit: int = 1 << 22) -> Iterator[list[bytes]]:
+def text_slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes]]:
     """Texts as UTF-8 bytes (null: empty), in slices of about ``limit`` bytes of whole texts."""
     part, size = [], 0
     for text in texts.cast(pa.binary()).to_pylist():
