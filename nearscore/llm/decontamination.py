@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearscore.llm.common import read_table
+from nearscore.llm.common import read_table, stored
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11101011", "110100111")
@@ -151,7 +151,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Documents are searched for runs only if short passages have them.
     runs = {run_of(r["n"]) for r in items.where(F.col("n") < WINDOW_WORDS).select("n").distinct().collect()}
     found = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = found.mapInArrow(seeded(0, table.view(np.uint64), (*MASKS, *sorted(runs))), columns)
+    # Stored, so that no task needs a second Python worker for the comparison below.
+    found = stored(found.mapInArrow(seeded(0, table.view(np.uint64), (*MASKS, *sorted(runs))), columns))
     found = found.select("seed", F.col("id").alias("doc_id"), "at", "n", "around")
     items = items.select(
         "seed", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("n").alias("item_words"), F.col("around").alias("item_around")
