@@ -152,9 +152,17 @@ def load_deliveries(store: TableStore, manifest: DataFrame) -> tuple[DataFrame,
     A file loaded again replaces itself, so files may come in any order and repeatedly.
     """
     store.replace(files.read_listing_files(store.spark, manifest), LINES_TABLE)  # parsed once
-    lines = with_listing_ids(store.read(LINES_TABLE, schemas.LISTING_ROWS))
+    return store_deliveries(store, store.read(LINES_TABLE, schemas.LISTING_ROWS))
+
+
+def store_deliveries(store: TableStore, rows: DataFrame, emptied: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the lines of delivered files in the listings table, one part per file; returns the lines and the table.
+
+    ``emptied`` has the ``city, src_date, loaded_at`` of files without lines, as text.
+    """
+    lines = with_listing_ids(rows)
     parts = ["city", "src_date", "loaded_at"]
-    store.replace_partitions(typed_listings(lines), LISTINGS_TABLE, parts, rebalance=True)
+    store.replace_partitions(typed_listings(lines), LISTINGS_TABLE, parts, rebalance=True, emptied=emptied)
     return lines, store.read(LISTINGS_TABLE, schemas.LISTINGS, parts)
 
 
