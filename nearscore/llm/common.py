@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearscore.sources.inputs import table_path
+from nearscore.sources.store import warehouse_root
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,14 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A folder that the driver and all executors see, for intermediate results.
-
-    ``spark.checkpoint.dir`` names it on a cluster; a session without that setting
-    uses its warehouse folder.
-    """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    root = root or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
+    """A new folder for intermediate results, in the warehouse that the driver and all executors see."""
+    return f"{warehouse_root(spark)}/llm-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ PIECE = (
 
 # Windows whose stretches are put in order together.
 BLOCK_WINDOWS = 16
+# Blocks whose tokens are summed up together.
+RANGE_BLOCKS = 4096
 
 
 class Sequences:
@@ -83,13 +85,16 @@ def stretch_windows(totals: DataFrame, length: int, window: int, shares: Mapping
 def stretch_places(stretches: DataFrame) -> DataFrame:
     """``source, stretch, place``: where each stretch begins when windows follow each other."""
     stretches = stored(stretches.withColumn("block", F.floor(F.col("window") / BLOCK_WINDOWS)))
-    blocks, at = [], 0
-    for row in stretches.groupBy("block").agg(F.sum("n").alias("n")).orderBy("block").collect():
-        blocks.append((row["block"], at))
-        at += row["n"]
-    begins = stretches.sparkSession.createDataFrame(blocks, "block long, begin long")
-    before = Window.partitionBy("block").orderBy("window", "source", "stretch").rowsBetween(Window.unboundedPreceding, -1)
-    placed = stretches.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).join(F.broadcast(begins), "block")
+    so_far = lambda group, *order: F.coalesce(
+        F.sum("n").over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    # Blocks begin where those before them end, counted within ranges of blocks.  Ranges are few
+    # enough for one task: each stands for billions of tokens.
+    blocks = stretches.groupBy("block", F.floor(F.col("block") / RANGE_BLOCKS).alias("range")).agg(F.sum("n").alias("n"))
+    ranges = blocks.groupBy("range").agg(F.sum("n").alias("n")).select("range", so_far([], "range").alias("first"))
+    begins = blocks.select("block", "range", so_far(["range"], "block").alias("inside")).join(ranges, "range")
+    placed = stretches.withColumn("before", so_far(["block"], "window", "source", "stretch"))
+    placed = placed.join(begins.select("block", (F.col("first") + F.col("inside")).alias("begin")), "block")
     return placed.select("source", "stretch", (F.col("begin") + F.col("before")).alias("place"))
 
 

@@ -103,6 +103,18 @@ def test_documents_of_a_small_source_stay_together(spark):
     assert max(sum(p["doc_id"] == k for p in pieces) for k in (1000, 1001, 1002)) <= 4
 
 
+def test_stretches_follow_each_other_across_ranges_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_WINDOWS", 2)
+    monkeypatch.setattr(packing, "RANGE_BLOCKS", 3)
+    rows = [(source, k, 1 + (7 * k) % 5, k // 2 + shift) for source, shift in (("a", 0), ("b", 9)) for k in range(40)]
+    found = packing.stretch_places(spark.createDataFrame(rows, "source string, stretch long, n long, window long")).collect()
+    at, expected = 0, {}
+    for source, k, n, _ in sorted(rows, key=lambda r: (r[3], r[0], r[1])):
+        expected[source, k] = at
+        at += n
+    assert {(r["source"], r["stretch"]): r["place"] for r in found} == expected
+
+
 def test_packing_an_empty_table(spark):
     assert packing.pack(no_docs(spark), tokenizer("word_bpe_49k.json")).count() == 0
 
