@@ -2,7 +2,8 @@
 
 Mail addresses, IP addresses, payment cards and phone numbers in their usual formats are
 always found.  Generators with high recall propose more spans, which may overlap: spelt-out
-mail addresses, phone numbers without a country code, keys and tokens.  Gradient-boosted
+mail addresses, phone numbers without a country code, cards next to other numbers, keys and
+tokens.  Gradient-boosted
 trees judge each by its format and the words before it.  For every kind, a threshold
 calibrated on examples the trees have not seen decides what is taken.
 
@@ -99,13 +100,34 @@ MIN_SECRET = 12
 _SPELT_AT = re.compile(r"[\w.+-]{1,64} ?[(\[{]at[)\]}] ?[\w-]{1,63}(?: ?(?:\.|[(\[{]dot[)\]}]) ?[\w-]{1,63}){1,8}", re.IGNORECASE)
 _NUMBER = re.compile(r"(?<!\w)\(?[0-9]++(?:[ ().\/-]{1,2}[0-9]++)*+(?!\w)")
 _TOKEN = re.compile(r"[A-Za-z0-9_+/-]++={0,2}")
+# Cards are printed in groups of at least so many digits.
+MIN_CARD_GROUP = 3
 _CUES = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "whatsapp", "contact", "cell"),
     "secret": ("token", "key", "secret", "password", "passwd", "bearer", "credential", "auth"),
+    "card": ("card", "visa", "mastercard", "amex", "debit", "pay"),
     "other": ("order", "invoice", "version", "commit", "sha", "isbn", "price", "total", "page", "year", "ref", "item", "hash", "checksum"),
 }
 
 
+def _cards_between_numbers(text: str) -> list[Span]:
+    """Groups of digits that may be a card, in runs of groups that are none as a whole."""
+    found = []
+    for run in _CARD.finditer(text):
+        if len(run[0]) <= 14 or (len(_digits(run[0])) <= 19 and luhn(_digits(run[0]))):
+            continue
+        groups = [m.span() for m in re.finditer("[0-9]++", run[0])]
+        for k, (start, _) in enumerate(groups):
+            n = 0
+            for first, end in groups[k:]:
+                n += end - first
+                if n > 19 or end - first < MIN_CARD_GROUP:
+                    break
+                if n >= 14 and luhn(_digits(run[0][start:end])):
+                    found.append(Span("card", run.start() + start, run.start() + end))
+    return found
+
+
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal data or credentials: many more than are."""
     found = []
@@ -113,6 +135,7 @@ def candidates(text: str) -> list[Span]:
         found += [Span("email", *m.span()) for m in _SPELT_AT.finditer(text)]
     if _DIGIT.search(text):
         found += [Span("phone", *m.span()) for m in _NUMBER.finditer(text) if 7 <= len(m[0]) <= 24 and 7 <= len(_digits(m[0])) <= 15]
+        found += _cards_between_numbers(text)
         free, digit = 0, _DIGIT.search(text)
         while digit:
             start = digit.start()
@@ -143,6 +166,7 @@ def features(text: str, span: Span) -> list[float]:
         min(map(len, groups), default=0),
         -sum(c * math.log2(c) for c in counts),
         float(own[0] in "(+0"),
+        float(own[0] in "3456"),
         float(bool(groups) and len(groups[0]) == 4 and groups[0][:2] in ("19", "20")),
         *(float(any(cue in before for cue in cues)) for cues in _CUES.values()),
         float(before.rstrip()[-1:] in ("=", ":", '"', "'")),
@@ -160,11 +184,27 @@ def examples(count: int, seed: int = 11) -> list[tuple[list[float], int]]:
     code = lambda: pick(rng.choice(["0123456789abcdef", letters + letters.upper() + "0123456789"]), rng.randint(MIN_SECRET, 64)) + number(1)
     cue = lambda kind: rng.choice(_CUES[kind])
     local = lambda: rng.choice(["({}) {}-{}", "{} {} {}", "{}-{}-{}", "{}.{}.{}"]).format(number(3), number(3), number(4))
+    def card() -> str:
+        """A number with the first digit, the groups and the check digit of a card."""
+        sizes, sign = rng.choice([(4, 4, 4, 4), (4, 6, 5), (16,), (4, 4, 4, 4, 3)]), rng.choice([" ", "-"])
+        digits = rng.choice("3456") + number(sum(sizes) - 2)
+        digits += next(d for d in "0123456789" if luhn(digits + d))
+        ends = [sum(sizes[: k + 1]) for k in range(len(sizes))]
+        return sign.join(digits[end - n : end] for n, end in zip(sizes, ends))
+
+    def figures() -> str:
+        """A row of a table.  One in ten stretches of it has the check digit of a card by chance."""
+        longest = rng.randint(MIN_CARD_GROUP, 8)
+        return " ".join(number(rng.randint(MIN_CARD_GROUP, longest)) for _ in range(rng.randint(6, 30)))
+
     made = [
         ("email", 1, lambda: f"{word()} {word()}{rng.choice(['(at)', ' [at] ', ' (at) '])}{word()}{rng.choice(['.', ' [dot] ', '(dot)'])}{rng.choice(['com', 'org', 'net'])}"),
         ("phone", 1, lambda: f"{cue('phone')}{rng.choice([': ', ' ', ' me at '])}{local()}"),
         ("phone", 1, lambda: f"{cue('phone')}: 0{number(rng.randint(8, 10))}"),
         ("secret", 1, lambda: f"{rng.choice(['', 'api_', 'my '])}{cue('secret')}{rng.choice([' = ', ': ', '='])}{rng.choice(['', chr(34)])}{code()}{rng.choice([chr(34), ''])}"),
+        ("card", 1, lambda: f"{rng.choice([cue('card'), word()])}{rng.choice([' ', ': '])}{card()} {number(rng.randint(1, 6))}"),
+        ("card", 1, lambda: f"{rng.choice([cue('card'), word()])} {number(rng.randint(1, 6))} {card()}"),
+        ("card", 0, lambda: f"{rng.choice([cue('other'), word()])} {figures()}"),
         ("phone", 0, lambda: f"{cue('other')} {number(rng.randint(7, 15))}"),
         ("phone", 0, lambda: f"{word()} {number(rng.randint(7, 15))}"),
         ("phone", 0, lambda: f"{word()} {rng.choice(['19', '20'])}{number(2)}-{number(2)}-{number(2)}"),

@@ -57,6 +57,19 @@ def test_personal_data_is_replaced(spark, judge):
     assert pii.span_digests(no_docs(spark), judge).count() == 0
 
 
+def test_cards_next_to_other_numbers(judge):
+    # Made-up numbers with the check digit of a card.
+    for text, card in (
+        ("paid by card 4539 1488 0343 6467 12 times", "4539 1488 0343 6467"),
+        ("in 2024 4539148803436467 was charged", "4539148803436467"),
+        ("visa: 3782-822463-10005-250", "3782-822463-10005"),
+    ):
+        assert not [s for s in pii.base_spans(text) if s.kind == "card"]
+        assert [text[s.start : s.end] for s in judge.spans(text) if s.kind == "card"] == [card]
+    table = "rows 120 455 871 3920 1188 204 733 9120 445 812 630 118 and 1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6"
+    assert not [s for s in judge.spans(table) if s.kind == "card"]
+
+
 def test_spelt_out_addresses_in_capitals(judge):
     # The address is made up.
     text = "MAIL JOHN (AT) EXAMPLE.COM"
