@@ -5,9 +5,10 @@ parts stand for lists of about the wanted length; their means are the centroids.
 vector joins the list of its nearest centroid, and near a border also those of others that
 are hardly further, which it finds by a walk over a neighbour graph in memory.
 
-How many lists a query must read depends on the vectors and grows with their number.  It is
-measured: some queries are compared with every vector, and all queries read as many of the
-lists nearest to them as those needed to find the wanted share of their true neighbours.
+A query reads the lists whose centroids are not much further from it than the nearest.  How
+much further depends on the vectors, and is measured: some queries are compared with every
+vector, and the ratio of distances is set so that these find the wanted share of their true
+neighbours.  However many lists lie within that ratio, all of them are read.
 
 Lists are read as groups in Spark.  A list that grows long, say by copies of one vector, is
 read in blocks, each by a task of its own, so nothing is left out.
@@ -16,6 +17,7 @@ read in blocks, each by a task of its own, so nothing is left out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,9 @@ LIST_LENGTH = 256
 # A task reads a list in blocks of at most this many vectors.
 BLOCK = 4096
 GRAPH_DEGREE = 24
-BEAM = 48
+BEAM = 64
+# Numbers in the vectors that search the graph together.
+WALK_TOGETHER = 1 << 16
 NEAREST = 5
 QUERY_EVERY = 50
 # How much further than the nearest a centroid may be for a vector to join its list.
@@ -66,6 +70,19 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
 
 
+class Reach(NamedTuple):
+    """Which lists a query reads: those within ``ratio`` times the distance of its nearest centroid.
+
+    A query that is nearly a centroid itself is treated as if it were ``least`` away from it.
+    """
+
+    ratio: float
+    least: float
+
+    def limit(self, nearest: np.ndarray) -> np.ndarray:
+        return self.ratio * np.maximum(nearest, self.least) + 1e-6
+
+
 class CentroidGraph:
     """Unit centroids, each linked to its nearest others; a search walks along the links."""
 
@@ -81,30 +98,44 @@ class CentroidGraph:
         """The ``count`` nearest centroids found for each unit vector, nearest first, and their distances.
 
         All vectors walk at once: each keeps a beam of the best centroids and looks at the
-        neighbours of its best few until no beam gets better.
+        neighbours of its best few, until it has looked at those of the whole beam.
         """
         beam = min(max(count, BEAM // 2), len(self.centroids))
         near = vectors @ self.centroids[self.entries].T
-        nodes = np.broadcast_to(self.entries, near.shape)
-        before = -np.inf
+        nodes, new = np.broadcast_to(self.entries, near.shape), np.ones(near.shape, bool)
         while True:
             order = np.argsort(-near, axis=1, kind="stable")[:, :beam]
-            nodes, near = np.take_along_axis(nodes, order, axis=1), np.take_along_axis(near, order, axis=1)
-            full = near.shape[1] == beam and np.isfinite(near).all()
-            if full and near.sum() <= before + 1e-3:
+            nodes, near, new = (np.take_along_axis(x, order, axis=1) for x in (nodes, near, new))
+            new &= np.isfinite(near)
+            if not new.any():
                 return nodes[:, :count], np.sqrt(np.maximum(2 - 2 * near[:, :count], 0))
-            before = near.sum() if full else -np.inf
-            more = self.links[nodes[:, :8]].reshape(len(vectors), -1)
-            nodes = np.concatenate([nodes, more], axis=1)
-            near = np.concatenate([near, np.einsum("nkd,nd->nk", self.centroids[more], vectors)], axis=1)
-            # Each centroid counts once.
-            order = np.argsort(nodes, axis=1, kind="stable")
-            nodes, near = np.take_along_axis(nodes, order, axis=1), np.take_along_axis(near, order, axis=1)
+            few = np.argsort(~new, axis=1, kind="stable")[:, :8]
+            fresh = np.take_along_axis(new, few, axis=1)
+            np.put_along_axis(new, few, False, axis=1)
+            more = self.links[np.take_along_axis(nodes, few, axis=1)].reshape(len(vectors), -1)
+            found = np.einsum("nkd,nd->nk", self.centroids[more], vectors)
+            found[~np.repeat(fresh, self.links.shape[1], axis=1)] = -np.inf
+            nodes, near = np.concatenate([nodes, more], axis=1), np.concatenate([near, found], axis=1)
+            new = np.concatenate([new, np.isfinite(found)], axis=1)
+            # Each centroid counts once, and as looked at if it was.
+            order = np.argsort(nodes * 4 + 2 * ~np.isfinite(near) + new, axis=1, kind="stable")
+            nodes, near, new = (np.take_along_axis(x, order, axis=1) for x in (nodes, near, new))
             near[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = -np.inf
 
-    def ranked(self, vectors: np.ndarray) -> np.ndarray:
-        """All centroids for each unit vector, nearest first."""
-        return np.argsort(-(vectors @ self.centroids.T), axis=1, kind="stable")
+    def within(self, vectors: np.ndarray, reach: Reach) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids found within ``reach`` of each unit vector: the vector's place, and the centroid."""
+        rows, lists = [], []
+        todo, count = np.arange(len(vectors)), BEAM
+        while len(todo):
+            nodes, distances = self.nearest(vectors[todo], count)
+            inside = distances <= reach.limit(distances[:, :1])
+            # Where the last one found is still within reach, the search starts again with a longer beam.
+            done = ~inside[:, -1] | (count >= len(self.centroids))
+            row, column = np.nonzero(inside & done[:, None])
+            rows.append(todo[row])
+            lists.append(nodes[row, column])
+            todo, count = todo[~done], 2 * count
+        return np.concatenate(rows), np.concatenate(lists)
 
 
 def fit_centroids(vectors: DataFrame) -> CentroidGraph | None:
@@ -142,11 +173,11 @@ def best(found: DataFrame, count: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
-def lists_to_read(vectors: DataFrame, postings: DataFrame, graph: CentroidGraph, count: int) -> int:
-    """How many of its nearest lists a query reads to find ``RECALL`` of its ``count`` true neighbours."""
+def measured_reach(vectors: DataFrame, postings: DataFrame, graph: CentroidGraph, count: int) -> Reach:
+    """How far queries must reach to find ``RECALL`` of their ``count`` true neighbours."""
     trials = vectors.where("asks").orderBy(F.xxhash64("id"), "id").limit(TRIALS).select("id", "vector").toArrow()
     if not trials.num_rows:
-        return 1
+        return Reach(1.0, 0.0)
     ids, queries = trials["id"].to_numpy(), np.array(trials["vector"].to_pylist(), np.float64)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +192,11 @@ def lists_to_read(vectors: DataFrame, postings: DataFrame, graph: CentroidGraph,
     lists: dict[int, list[int]] = {}
     for r in postings.where(F.col("id").isin(list({v for _, v in true}))).select("id", "list").distinct().collect():
         lists.setdefault(r["id"], []).append(r["list"])
-    # The place of each list in the order of each query.
-    places = dict(zip(ids.tolist(), np.argsort(graph.ranked(unit(queries).astype(np.float32)), axis=1)))
-    needed = sorted(int(places[q][lists[v]].min()) + 1 for q, v in true)
-    return needed[int(np.ceil(RECALL * len(needed))) - 1] if needed else 1
+    distances = np.sqrt(np.maximum(2 - 2 * unit(queries) @ graph.centroids.T.astype(np.float64), 0))
+    nearest, places = distances.min(axis=1), {q: k for k, q in enumerate(ids.tolist())}
+    least = max(float(np.median(nearest)), 1e-6)
+    needed = sorted(distances[places[q], lists[v]].min() / max(nearest[places[q]], least) for q, v in true)
+    return Reach(max(1.0, float(needed[int(np.ceil(RECALL * len(needed))) - 1])) if needed else 1.0, least)
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEAREST, block: int = BLOCK) -> DataFrame:
@@ -183,13 +215,13 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEA
     if sizes is None:
         return spark.createDataFrame([], result)
     vectors = vectors.where(F.size("vector") == sizes["size"])
-    graph = fit_centroids(vectors)
+    graph, together = fit_centroids(vectors), max(1, WALK_TOGETHER // max(sizes["size"], 1))
 
     def in_lists(choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for first in range(0, whole.num_rows, 1024):
-                    batch = whole.slice(first, 1024)
+                for first in range(0, whole.num_rows, together):
+                    batch = whole.slice(first, together)
                     points = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1)
                     row, lists = choose(unit(points).astype(np.float32))
                     yield pa.RecordBatch.from_arrays(
@@ -205,13 +237,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, count: int = NEA
 
     columns = "list int, id long, vector array<double>"
     postings = stored(vectors.drop("asks").mapInArrow(in_lists(joined), columns))
-    most = lists_to_read(vectors, postings, graph, count) if graph else 1
-
-    def read(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists = graph.ranked(points)[:, :most]
-        return np.repeat(np.arange(len(lists)), lists.shape[1]), lists.ravel()
-
-    asked = stored(vectors.where("asks").drop("asks").mapInArrow(in_lists(read), columns))
+    reach = measured_reach(vectors, postings, graph, count)
+    asked = stored(vectors.where("asks").drop("asks").mapInArrow(in_lists(lambda points: graph.within(points, reach)), columns))
 
     # Long lists are read in blocks, and so are many queries for one list: every block of one meets every block of the other.
     lengths = postings.groupBy("list").agg(F.ceil(F.count("*") / block).alias("blocks"))
