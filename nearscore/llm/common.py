@@ -48,10 +48,15 @@ def fold(id_column: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds, F.lit(0)).cast("int")
 
 
+def values(column: pa.Array) -> Iterator:
+    """The values of a column as Python objects, one at a time: a batch of long texts is never held twice."""
+    return (x.as_py() for x in column)
+
+
 def text_slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes]]:
     """Texts as UTF-8 bytes (null: empty), in slices of about ``limit`` bytes of whole texts."""
     part, size = [], 0
-    for text in texts.cast(pa.binary()).to_pylist():
+    for text in values(texts.cast(pa.binary())):
         part.append(text or b"")
         size += len(part[-1])
         if size >= limit:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearscore.llm.common import read_table, stored
+from nearscore.llm.common import read_table, stored, values
 
 # 1: the word counts, 0: it is ignored.
 MASKS = ("11101011", "110100111")
@@ -108,7 +108,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = Words()
             for batch in batches:
-                for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+                for key, text in zip(values(batch["id"]), values(batch["text"])):
                     words = hashes.of(text)
                     if table is None and len(words) < LEAST_WORDS:
                         continue

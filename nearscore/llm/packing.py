@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearscore.llm.common import read_table, stored, tokenizer_text
+from nearscore.llm.common import read_table, stored, tokenizer_text, values
 from nearscore.llm.word_encoder import worker_encoder
 
 PIECE = (
@@ -121,7 +121,7 @@ def pack(
         part, sent = TaskContext.get().partitionId(), {}
         for batch in batches:
             rows, size = [], 0
-            for doc_id, source, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "text"))):
+            for doc_id, source, text in zip(*(values(batch[c]) for c in ("doc_id", "source", "text"))):
                 ids = encoder.encode(text or "") + end
                 first = sent.get(source, 0)
                 sent[source] = first + len(ids) // 4
@@ -158,7 +158,7 @@ def pack(
         made = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         for batch in batches:
             rows, size = [], 0
-            for doc_id, source, first, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "first", "ids"))):
+            for doc_id, source, first, ids in zip(*(values(batch[c]) for c in ("doc_id", "source", "first", "ids"))):
                 n, at = len(ids) // 4, 0
                 while at < n:
                     stretch, inside = divmod(first + at, length)
@@ -175,7 +175,7 @@ def pack(
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
         for batch in batches:
             rows = []
-            for doc_id, source, start, n, at, ids in zip(*(batch[c].to_pylist() for c in ("doc_id", "source", "start", "doc_tokens", "place", "ids"))):
+            for doc_id, source, start, n, at, ids in zip(*(values(batch[c]) for c in ("doc_id", "source", "start", "doc_tokens", "place", "ids"))):
                 done = 0
                 for size, sequence, offset in sequences.pieces(at, len(ids) // 4):
                     crc = zlib.crc32(memoryview(ids)[4 * done : 4 * (done + size)])

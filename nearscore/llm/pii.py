@@ -19,13 +19,16 @@ from bisect import bisect_left
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearscore.llm.common import read_table
+from nearscore.llm.common import read_table, values
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE_KINDS = KINDS[:4]
+# Characters of redacted text that are kept as Python objects.
+AT_ONCE = 1 << 20
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile("[0-9]")
@@ -307,17 +310,21 @@ def personal_data(text: Column, judge: Judge) -> Column:
 def redacted(text: Column, judge: Judge) -> Column:
     """The text with every span replaced by its kind in brackets; null stays null."""
 
-    def redact(texts: pd.Series) -> pd.Series:
-        out = []
-        for t in texts:
+    def redact(texts: pa.Array) -> pa.Array:
+        done, out, size = [], [], 0
+        for t in values(texts):
             parts, at = [], 0
             for span in _merged(judge.spans(t)) if t else []:
                 parts += [t[at : span.start], f"[{span.kind}]"]
                 at = span.end
             out.append("".join(parts) + t[at:] if parts else t)
-        return pd.Series(out, dtype=object)
+            size += len(t or "")
+            if size > AT_ONCE:
+                done.append(pa.array(out, pa.string()))
+                out, size = [], 0
+        return pa.concat_arrays([*done, pa.array(out, pa.string())])
 
-    return F.pandas_udf(redact, "string")(text)
+    return F.arrow_udf(redact, "string")(text)
 
 
 def span_digests(docs: DataFrame, judge: Judge) -> DataFrame:

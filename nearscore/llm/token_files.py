@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearscore.llm.common import read_table, shared_folder, tokenizer_text
+from nearscore.llm.common import read_table, shared_folder, tokenizer_text, values
 from nearscore.llm.word_encoder import worker_encoder
 
 ROW = "part int, doc_id long, part_start long, n_tokens int, ids array<int>"
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         for batch in batches:
             doc_ids, ids, size = [], [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, text in zip(values(batch["doc_id"]), values(batch["text"])):
                 doc_ids.append(doc_id)
                 ids.append(encoder.encode(text or "") + end)
                 size += len(ids[-1]) // 4
