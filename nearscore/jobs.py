@@ -336,6 +336,19 @@ def listing_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_matrix(scores, current, biz.OFFERED_CATEGORIES)
 
 
+def stored_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five scores side by side, from score and listing tables stored by listing.
+
+    Both tables are bucketed by the listing's id, so whoever reads them joins and groups by
+    listing without a shuffle, however large they are.
+    """
+    store = _store(spark, data_dir, "stored_score_matrix")
+    with _kept(_current(spark, data_dir, NAMED_PLACE), _scoring_businesses(spark, data_dir)) as (current, businesses):
+        scores = _score(spark, current, businesses, inputs.search_scope(spark, data_dir))
+        scoring.store_by_listing(store, scores, current)
+    return scoring.stored_matrix(store, biz.OFFERED_CATEGORIES)
+
+
 def city_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offered city and category: listings, listings with a non-zero score, max and mean score."""
     current, businesses = _cut(_current(spark, data_dir), _scoring_businesses(spark, data_dir))

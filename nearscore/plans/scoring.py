@@ -266,6 +266,18 @@ def score_matrix(scores: DataFrame, listings: DataFrame, categories: tuple[str,
     )
 
 
+def store_by_listing(store: TableStore, scores: DataFrame, listings: DataFrame) -> None:
+    """Store scores and listing names so that they can be joined by listing without a shuffle."""
+    store.replace_bucketed(scores.select(*schemas.LISTING_SCORES.fieldNames()), "scores", "listing_id")
+    store.replace_bucketed(listings.select(*schemas.LISTING_NAMES.fieldNames()), "names", "listing_id")
+
+
+def stored_matrix(store: TableStore, categories: tuple[str, ...]) -> DataFrame:
+    """The :func:`score_matrix` of the tables that :func:`store_by_listing` wrote."""
+    scores = store.read_bucketed("scores", schemas.LISTING_SCORES, "listing_id")
+    return score_matrix(scores, store.read_bucketed("names", schemas.LISTING_NAMES, "listing_id"), categories)
+
+
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Listing scores that differ between two score tables.
 
@@ -344,5 +356,7 @@ __all__ = [
     "score_matrix",
     "scored_pairs",
     "sparse_scores",
+    "store_by_listing",
+    "stored_matrix",
     "write_scores",
 ]

@@ -42,6 +42,7 @@ def reference_sql() -> dict[str, str]:
         "category_scores_sparse": s.CATEGORY_SCORES_SPARSE_SQL,
         "city_category_scores": s.CITY_CATEGORY_SCORES_SQL,
         "listing_score_matrix": s.LISTING_SCORE_MATRIX_SQL,
+        "stored_score_matrix": s.LISTING_SCORE_MATRIX_SQL,
         "top_listings": s.TOP_LISTINGS_SQL,
         "top_listings_all": s.TOP_LISTINGS_ALL_SQL,
         "top_listing_businesses": s.TOP_LISTING_BUSINESSES_SQL,

@@ -116,6 +116,8 @@ LISTING_SCORES = _struct(
     ("score", LongType()),
 )
 
+LISTING_NAMES = _struct(("listing_id", LongType()), ("name", StringType()))
+
 RANKED_LISTINGS = _struct(
     ("city", StringType()),
     ("category", StringType()),

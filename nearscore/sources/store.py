@@ -29,6 +29,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 WAREHOUSE_SETTING = "spark.nearscore.warehouse.dir"
 PARTITION_PREFIX = "p_"
+# Files of a bucketed table.  Two tables join without a shuffle if they have equally many; raise
+# it for tables so large that a task should not sort one part in so many of them.
+BUCKETS = 64
 
 
 def _setting(spark: SparkSession, key: str) -> str | None:
@@ -163,6 +166,37 @@ class TableStore:
             writer = writer.partitionBy(*[PARTITION_PREFIX + c for c in cols])
         writer.parquet(self.path(name))
 
+    # -- bucketed tables ---------------------------------------------------
+
+    def _bucketed(self, name: str, schema: StructType, key: str, buckets: int) -> str:
+        """The name under which this session's catalogue knows a bucketed table.
+
+        The catalogue tells Spark how the files are laid out.  Their folder is named for it, so
+        a reader that expects another layout finds no table instead of wrong rows.
+        """
+        path = self.path(f"{name}-by-{key}-{buckets}")
+        table = "nearscore_" + hashlib.sha1(f"{path} {schema.simpleString()}".encode()).hexdigest()
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return table
+
+    def replace_bucketed(self, df: DataFrame, name: str, key: str, buckets: int = BUCKETS) -> None:
+        """Write the whole table in ``buckets`` files by the hash of ``key``, replacing any earlier version."""
+        table = self._bucketed(name, df.schema, key, buckets)
+        df.repartition(buckets, key).sortWithinPartitions(key).write.insertInto(table, overwrite=True)
+
+    def read_bucketed(self, name: str, schema: StructType, key: str, buckets: int = BUCKETS) -> DataFrame:
+        """Read a bucketed table; joins and groups on ``key`` need no shuffle."""
+        if not self.exists(f"{name}-by-{key}-{buckets}"):
+            raise ValueError(f"no table {name} in {buckets} buckets by {key} under {self.root}")
+        table = self._bucketed(name, schema, key, buckets)
+        self.spark.catalog.refreshTable(table)  # another session may have replaced it
+        return self.spark.table(table)
+
     # -- reading -----------------------------------------------------------
 
     def read(
