@@ -100,7 +100,7 @@ class CentroidGraph:
         All vectors walk at once: each keeps a beam of the best centroids and looks at the
         neighbours of its best few, until it has looked at those of the whole beam.
         """
-        beam = min(max(count, BEAM // 2), len(self.centroids))
+        beam = min(max(count, BEAM // 4), len(self.centroids))
         near = vectors @ self.centroids[self.entries].T
         nodes, new = np.broadcast_to(self.entries, near.shape), np.ones(near.shape, bool)
         while True:
