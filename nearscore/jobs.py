@@ -365,13 +365,14 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = inputs.listing_rows(spark, data_dir)
     months = listings.latest_snapshot_months(rows, 2)
-    (businesses,) = _cut(_scoring_businesses(spark, data_dir))
+    current, businesses = _cut(listings.current_listings(rows, PLACE), _scoring_businesses(spark, data_dir))
     scope = inputs.search_scope(spark, data_dir)
-    after = _score(spark, listings.current_listings(rows, PLACE), businesses, scope)
+    after = _score(spark, current, businesses, scope)
     if len(months) < 2:
         before = spark.createDataFrame([], schemas.LISTING_SCORES)
     else:
-        before = _score(spark, listings.listings_as_of(rows, months[0], PLACE), businesses, scope)
+        (earlier,) = _cut(listings.listings_as_of(rows, months[0], PLACE))
+        before = _score(spark, earlier, businesses, scope)
     return scoring.score_changes(before, after)
 
 

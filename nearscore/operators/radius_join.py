@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearscore.functions import geo
@@ -43,6 +43,19 @@ def with_cartesian(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
     )
 
 
+def in_every_cell(df: DataFrame, low: dict[str, Column], high: dict[str, Column]) -> DataFrame:
+    """Each row once for every cell from ``low`` to ``high``, which differ by one at most on each axis.
+
+    Lists the eight corner combinations (bit 0: x, bit 1: y, bit 2: z) and keeps those that stay
+    inside the span; plain arithmetic keeps this step in generated code.
+    """
+    df = df.select("*", F.explode(F.array(*[F.lit(k) for k in range(8)])).alias("_corner"))
+    step = {a: F.shiftright(F.col("_corner"), bit).bitwiseAND(F.lit(1)) for bit, a in enumerate("xyz")}
+    return df.select("*", *[(low[a] + step[a]).alias(c) for a, c in zip("xyz", CELL)]).where(
+        (F.col("_cx") <= high["x"]) & (F.col("_cy") <= high["y"]) & (F.col("_cz") <= high["z"])
+    ).drop("_corner")
+
+
 def radius_join(
     probe: DataFrame,
     indexed: DataFrame,
@@ -75,19 +88,12 @@ def radius_join(
     p = with_cartesian(probe, *probe_point, prefix="_p")
     i = with_cartesian(indexed, *indexed_point, prefix="_i")
 
-    # The ball around a probe point spans one or two cells per axis.  List
-    # the eight corner combinations (bit 0: x, bit 1: y, bit 2: z) and keep
-    # those that stay inside the span; plain arithmetic keeps this step in
-    # generated code.
-    lo = {a: F.floor((F.col("_p" + a) - reach) / edge) for a in "xyz"}
-    hi = {a: F.floor((F.col("_p" + a) + reach) / edge) for a in "xyz"}
-    p = p.select("*", F.explode(F.array(*[F.lit(k) for k in range(8)])).alias("_corner"))
-    step = {a: F.shiftright(F.col("_corner"), bit).bitwiseAND(F.lit(1)) for bit, a in enumerate("xyz")}
-    p = p.select(
-        "*", *[(lo[a] + step[a]).alias(c) for a, c in zip("xyz", CELL)]
-    ).where(
-        (F.col("_cx") <= hi["x"]) & (F.col("_cy") <= hi["y"]) & (F.col("_cz") <= hi["z"])
-    ).drop("_corner")
+    # The ball around a probe point spans one or two cells per axis.
+    p = in_every_cell(
+        p,
+        {x: F.floor((F.col("_p" + x) - reach) / edge) for x in "xyz"},
+        {x: F.floor((F.col("_p" + x) + reach) / edge) for x in "xyz"},
+    )
     i = i.select(
         "*",
         F.floor(F.col("_ix") / edge).alias("_cx"),
@@ -111,7 +117,7 @@ def radius_join(
 
 
 def split_hot_cells(
-    p: DataFrame, i: DataFrame, keys: list[str], max_pairs_per_task: int
+    p: DataFrame, i: DataFrame, keys: list[str], max_pairs_per_task: int, size: str = "1"
 ) -> tuple[DataFrame, DataFrame]:
     """Split the cells whose pair work would overload one task.
 
@@ -125,12 +131,13 @@ def split_hot_cells(
     (probe rows) x (indexed rows) / sqrt(``max_pairs_per_task``) instead of the product.
 
     Counting rows per cell is a map-side combined aggregate.  The hot cells are
-    left to Spark's size checks: a few are broadcast, many are joined.
+    left to Spark's size checks: a few are broadcast, many are joined.  Where a row stands for
+    several points, the expression ``size`` says for how many.
     """
     cell_keys = keys + list(CELL)
     # One aggregate counts both sides: probe rows in _np, indexed rows in _ni.
-    sides = p.select(*cell_keys, F.lit(1).alias("_p1"), F.lit(0).alias("_i1")).unionByName(
-        i.select(*cell_keys, F.lit(0).alias("_p1"), F.lit(1).alias("_i1"))
+    sides = p.select(*cell_keys, F.expr(size).alias("_p1"), F.lit(0).alias("_i1")).unionByName(
+        i.select(*cell_keys, F.lit(0).alias("_p1"), F.expr(size).alias("_i1"))
     )
     counts = sides.groupBy(*cell_keys).agg(F.sum("_p1").alias("_np"), F.sum("_i1").alias("_ni"))
     n_p, n_i, budget = F.col("_np").cast("double"), F.col("_ni").cast("double"), float(max_pairs_per_task)

@@ -8,9 +8,9 @@
 Weights come from half-star buckets (5 stars: 1000, 4.5: 100, 4: 10,
 3.5: 1).  A listing with no point, or with no such business, scores 0.
 
-The whole table is one lazy plan: the radius join finds the pairs, a single
-hash aggregate sums them, and listings without any pair get their zero rows
-from the same aggregate (they are unioned in as zero contributions), so the
+The whole table is one lazy plan: the radius sums add up the businesses near
+each listing, and listings without any pair get their zero rows
+from the last aggregate (they are unioned in as zero contributions), so the
 zero-filling costs no extra join.
 """
 
@@ -24,6 +24,7 @@ from nearscore.functions.categories import split_categories
 from nearscore.functions.ratings import BUCKET_WEIGHTS, MIN_STARS, above_min_stars, bucket_weight, rating_bucket
 from nearscore.operators.nearest_join import nearest_join
 from nearscore.operators.radius_join import MAX_PAIRS_PER_TASK, radius_join
+from nearscore.operators.radius_sums import radius_sums
 from nearscore.sources.store import TableStore
 
 RADIUS_M = 500.0
@@ -63,30 +64,21 @@ def scored_pairs(
     probe: str = "listings",
     max_pairs_per_task: int | None = MAX_PAIRS_PER_TASK,
 ) -> DataFrame:
-    """(listing_id, city, category, weight) for every listing near a rated token.
+    """(listing_id, city, category, weight) for every listing near rated tokens.
 
+    The weights of a listing and category add up to its score; they come in two rows at most.
     ``probe`` names the side that is listed under every grid cell its radius
     touches (up to eight rows per point); pick the smaller one.
-    ``max_pairs_per_task`` is passed to :func:`radius_join`.
+    ``max_pairs_per_task`` is passed to :func:`radius_sums`.
     """
     if probe not in ("listings", "tokens"):
         raise ValueError("probe must be 'listings' or 'tokens'")
-    places = listings.select("listing_id", "city", "latitude", "longitude")
-    # Businesses at one point count as one with their summed weight.
-    rated = tokens.groupBy("city", F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"), "category").agg(
-        F.sum("weight").alias("weight")
+    near = radius_sums(
+        listings.select("listing_id", "city", "latitude", "longitude"), tokens.select("city", "latitude", "longitude", "category", "weight"),
+        radius_m, ["city"], "category", "weight", repeated="points" if probe == "listings" else "valued",
+        max_pairs_per_task=max_pairs_per_task,
     )
-    if probe == "listings":
-        pairs = radius_join(
-            places, rated, radius_m, on=["city"], indexed_point=("b_lat", "b_lon"), distance_col=None,
-            max_pairs_per_task=max_pairs_per_task,
-        )
-    else:
-        pairs = radius_join(
-            rated, places, radius_m, on=["city"], probe_point=("b_lat", "b_lon"), distance_col=None,
-            max_pairs_per_task=max_pairs_per_task,
-        )
-    return pairs.select("listing_id", "city", "category", F.col("weight").cast("bigint").alias("weight"))
+    return near.select("listing_id", "city", "category", "weight")
 
 
 def score_listings(
