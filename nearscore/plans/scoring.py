@@ -66,7 +66,7 @@ def scored_pairs(
 ) -> DataFrame:
     """(listing_id, city, category, weight) for every listing near rated tokens.
 
-    The weights of a listing and category add up to its score; they come in two rows at most.
+    The weights of a listing and category add up to its score; they come in three rows at most.
     ``probe`` names the side that is listed under every grid cell its radius
     touches (up to eight rows per point); pick the smaller one.
     ``max_pairs_per_task`` is passed to :func:`radius_sums`.
