@@ -46,6 +46,7 @@ DELIVERED_FILES = StructType(
         StructField("content", DecimalType(38, 0)),
     ]
 )
+MANIFEST_TABLE = "delivered_manifest"
 LINES_TABLE = "delivered_lines"
 # Copies of one line that are numbered together.
 _COPIES = 100_000
@@ -146,11 +147,22 @@ def load_listing_files(store: TableStore, manifest: DataFrame) -> DataFrame:
     return write_listings(store, typed_listings(with_listing_ids(rows)))
 
 
+def stored_manifest(store: TableStore, manifest: DataFrame) -> DataFrame:
+    """The manifest of delivered files as a stored table.
+
+    A load needs it several times, and making it may take a look through all the files.  Spark knows the
+    size of the stored one, so that a short manifest joins the lines without a shuffle of them.
+    """
+    store.replace(manifest, MANIFEST_TABLE)
+    return store.read(MANIFEST_TABLE, manifest.schema)
+
+
 def load_deliveries(store: TableStore, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load delivered CSV files into the listings table, one part per file; returns the lines and the table.
 
     A file loaded again replaces itself, so files may come in any order and repeatedly.
     """
+    manifest = stored_manifest(store, manifest)
     store.replace(files.read_listing_files(store.spark, manifest), LINES_TABLE)  # parsed once
     return store_deliveries(store, store.read(LINES_TABLE, schemas.LISTING_ROWS))
 
@@ -302,9 +314,11 @@ def merge_current_listings(store: TableStore, rows: DataFrame) -> DataFrame:
         _finish_stopped_merges(store)
         if pending_files.isEmpty():
             return read_current(store)
+        pending = rows.join(pending_files.select(*FILE_KEY), list(FILE_KEY), "left_semi")
     else:
+        # All files are new.  Lines that lack a part of their file's key belong to none, as in the join above.
         pending_files = files
-    pending = rows.join(pending_files.select(*FILE_KEY), list(FILE_KEY), "left_semi")
+        pending = rows.where(" and ".join(f"{c} is not null" for c in FILE_KEY))
     upsert_current(store, typed_listings(with_listing_ids(pending)))
     store.append(pending_files, MERGED_FILES_LOG)
     return read_current(store)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from nearscore.plans import search
+from nearscore.plans.listings import load_deliveries
 from nearscore.plans.refresh import refresh_from_files
 from nearscore.sources.store import TableStore
 
@@ -33,3 +36,15 @@ def test_files_in_one_run_or_several_give_the_same_tables(spark, tmp_path):
     expected = ([(1, 1000, 'New, "big"', 10.0, 90), (2, 0, "Far", 11.0, None)], 3, 2)
     assert run("once", made) == expected
     assert run("newest-first", made[1:], made[:1], made[:1]) == expected
+
+
+def test_a_load_makes_its_manifest_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,One\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("name,id\nTwo,2\n", encoding="utf-8")
+    made = spark.sparkContext.accumulator(0)
+    look = F.udf(lambda path: made.add(1) or path)
+    delivered = [(str(tmp_path / f"{f}.csv"), f, dt.date(2026, 1, 1), dt.datetime(2026, 1, 2)) for f in "ab"]
+    manifest = spark.createDataFrame(delivered, "path string, src_city string, src_date date, loaded_at timestamp")
+    _, table = load_deliveries(TableStore(spark, str(tmp_path / "store")), manifest.withColumn("path", look("path")))
+    assert sorted((r["listing_id"], r["name"], r["city"]) for r in table.collect()) == [(1, "One", "a"), (2, "Two", "b")]
+    assert made.value == 2

@@ -96,3 +96,18 @@ def test_merges_keep_lines_without_ids_and_lines_that_come_later(spark, tmp_path
     assert listings.merge_current_listings(store, frame([*lines, line("late")])).count() == 4
     prepared = tmp_path / listings.MERGES
     assert not prepared.exists() or not any(prepared.iterdir())
+
+
+def test_first_merges_do_not_join_the_lines_with_themselves(spark, tmp_path, monkeypatch):
+    plans, upsert = [], listings.upsert_current
+    explained = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(listings, "upsert_current", lambda store, rows: plans.append(explained(rows)) or upsert(store, rows))
+    # Lines made up for the test: two are copies, and one belongs to no known file.
+    lost = (*line("lost", id="3")[:-3], None, *line("lost")[-2:])
+    lines = [line("a", id="1"), line("a", id="1"), line("b", id="2"), lost]
+    for name, batches in (("once", [lines]), ("twice", [lines[:2], lines])):
+        store = TableStore(spark, str(tmp_path / name))
+        for batch in batches:
+            table = listings.merge_current_listings(store, spark.createDataFrame(batch, schemas.LISTING_ROWS))
+        assert rows_of(table, "listing_id", "name") == [(1, "a"), (2, "b")]
+    assert ["Join" in plan for plan in plans] == [False, False, True]
