delivery_quarantine: make the list of files once for the whole load

Symptom: a checked load looked through all delivered files again in each step that used their manifest: parsing, finding files without intact lines, and counting.
Evidence: for 1.03 million listing lines, these three steps read 10.9 million rows, of which 6.2 million only made the manifest again.
Fix: the load stores its manifest first and uses the stored one; files without intact lines are found among the distinct keys of files instead of all lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1550 -> 1325 s, shuffle 4.05 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 9.44 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 504 -> 268 MB; at 6 GB of input CPU 6950 -> 5636 s, shuffle 24.41 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 84.39 -> 57.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1907 -> 1283 s, shuffle 4.02 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 9.38 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 504 -> 268 MB.

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from nearscore import schemas
 from nearscore.plans.businesses import normalise_businesses
-from nearscore.plans.listings import FILE_KEY, store_deliveries
+from nearscore.plans.listings import FILE_KEY, store_deliveries, stored_manifest
 from nearscore.sources import files
 from nearscore.sources.store import TableStore
 
@@ -38,6 +38,7 @@ def load_checked_files(store: TableStore, manifest: DataFrame, business_path: st
     closed makes one broken record of all that follows it in its file.
     """
     spark = store.spark
+    manifest = stored_manifest(store, manifest)
     store.replace(files.read_listing_files(spark, manifest, broken="_broken"), "checked_listing_lines")
     store.replace(files.read_checked_business_json(spark, business_path, "_broken"), "checked_business_lines")
     listings = store.read("checked_listing_lines", StructType([*schemas.LISTING_ROWS, *_CHECKS]))
@@ -45,7 +46,7 @@ def load_checked_files(store: TableStore, manifest: DataFrame, business_path: st
 
     intact = listings.where("_broken is null").select(*schemas.LISTING_ROWS.fieldNames())
     delivered = manifest.select(*[F.col(c).cast(schemas.LISTING_ROWS[c].dataType) for c in FILE_KEY])
-    silent = delivered.join(intact.select(*FILE_KEY), list(FILE_KEY), "left_anti")
+    silent = delivered.join(intact.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_anti")
     store_deliveries(store, intact, silent.select(*[F.col(c).cast("string") for c in FILE_KEY]).withColumnRenamed("src_city", "city"))
     normalise_businesses(store, businesses.where("_broken is null").select(*schemas.BUSINESS_ROWS.fieldNames()))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from nearscore import schemas
 from nearscore.plans import quarantine
 from nearscore.plans.listings import LISTINGS_TABLE
@@ -54,3 +56,17 @@ def test_no_files_and_no_broken_lines(spark, tmp_path):
     manifest = spark.createDataFrame([], "path string, src_city string, src_date date, loaded_at timestamp")
     store = TableStore(spark, str(tmp_path / "store"))
     assert quarantine.load_checked_files(store, manifest, str(business)).count() == 0
+
+
+def test_a_checked_load_makes_its_manifest_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,One\n2\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("id,name\n3\n", encoding="utf-8")
+    (tmp_path / "business.json").write_text("", encoding="utf-8")
+    made = spark.sparkContext.accumulator(0)
+    look = F.udf(lambda path: made.add(1) or path)
+    delivered = [(str(tmp_path / f"{f}.csv"), f, dt.date(2026, 1, 1), dt.datetime(2026, 1, 2)) for f in "ab"]
+    manifest = spark.createDataFrame(delivered, "path string, src_city string, src_date date, loaded_at timestamp")
+    store = TableStore(spark, str(tmp_path / "store"))
+    broken = quarantine.load_checked_files(store, manifest.withColumn("path", look("path")), str(tmp_path / "business.json"))
+    assert sorted(r["line"] for r in broken.collect()) == ["2", "3"]
+    assert made.value == 2
