keyless_listing_load: do not read stored lines again in search of ids that none of them has

Symptom: giving keys to lines without ids read the stored lines twice, once for the lines that do have an id, even if no line has one.
Evidence: the load of all files, with 102,994 lines, read 205,988 rows to write the listings table.
Fix: lines with an id are looked for with a plain not-null condition, so that Parquet skips stored parts in which all ids are null; the rows found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1821 -> 1218 s, shuffle 5.82 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 6.99 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 7458 -> 6006 s, shuffle 35.95 -> 24.58 GB, spill 5.86 -> 0.19 GB, read 55.53 -> 42.25 GB, longest task 58 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1354 -> 1327 s, shuffle 5.72 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 6.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -86,7 +86,8 @@ def with_listing_ids(rows: DataFrame) -> DataFrame:
     if unusable.isEmpty():
         return rows
     nameless = F.coalesce(F.trim("id"), F.lit("")) == ""
-    named = rows.where(number.isNotNull() | ~nameless)
+    # The first condition follows from the second, but only it lets a scan skip stored parts that have no ids at all.
+    named = rows.where(F.col("id").isNotNull() & (number.isNotNull() | ~nameless))
     text = content_hash(["id"]).bitwiseOR(sign).cast("string")
     named = named.withColumn("id", F.when(number.isNotNull(), F.col("id")).otherwise(text))
     # Equal lines are counted, not gathered, and their copies numbered from the count.

@@ -111,3 +111,11 @@ def test_first_merges_do_not_join_the_lines_with_themselves(spark, tmp_path, mon
             table = listings.merge_current_listings(store, spark.createDataFrame(batch, schemas.LISTING_ROWS))
         assert rows_of(table, "listing_id", "name") == [(1, "a"), (2, "b")]
     assert ["Join" in plan for plan in plans] == [False, False, True]
+
+
+def test_stored_lines_without_ids_are_not_searched_for_ids(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([line("a"), line("a"), line(None)], schemas.LISTING_ROWS).write.parquet(path)
+    found = listings.with_listing_ids(spark.read.schema(schemas.LISTING_ROWS).parquet(path))
+    assert len({r["id"] for r in found.collect()}) == 3
+    assert "PushedFilters: [IsNotNull(id)]" in found._jdf.queryExecution().executedPlan().toString()
